@@ -2,10 +2,14 @@
 
 Jobs ask a ``PlanRun`` for the stages they need (ledger, item master,
 monthly series, eligibility, features, ...).  Each stage is a lazy
-DataFrame built on first use; the stages that many jobs reuse and that
-are expensive to recompute (the per-item document table, the item master,
-the dense series, the clustering input) are persisted so a session that
-runs several jobs scans and shuffles the raw documents once.
+DataFrame built on first use.  The stages that many jobs reuse (the
+per-item document table, the item master, the dense series, features,
+scaled features, segments, forecasts) are written once as Parquet stage
+tables in the session's shared folder and read back.  That cuts the
+lineage: later jobs plan against a short scan instead of the whole
+upstream plan, a lost executor recomputes from the stage table rather
+than from the raw documents, and scans of the stage tables still get
+column pruning and filter pushdown.
 """
 
 from __future__ import annotations
@@ -13,16 +17,22 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import threading
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.config import DEFAULT, PlanConfig
+from stockwise.operators import clustering as cl
+from stockwise.operators import evaluation as ev
+from stockwise.operators import features as feat
+from stockwise.operators import forecast as fc
 from stockwise.operators import items as it
 from stockwise.operators import ledger as lg
 from stockwise.operators import policy as pol
+from stockwise.operators import preprocessing as pre
 from stockwise.operators import series as ser
+from stockwise.sources import storage
 from stockwise.sources.tables import Sources
 
 _LOCK = threading.Lock()
@@ -43,10 +53,6 @@ def stage(fn):
     return property(wrapper)
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class PlanRun:
     def __init__(self, spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT):
         self.spark = spark
@@ -55,6 +61,17 @@ class PlanRun:
         self.src = Sources(spark, data_dir)
         self._stages: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
+        self._workdir: str | None = None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage table once and continue from the written copy."""
+        if self._workdir is None:
+            self._workdir = storage.work_path(
+                self.spark, "runs", f"{self.cfg.as_of}-{uuid.uuid4().hex[:12]}"
+            )
+        path = f"{self._workdir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ---- documents -------------------------------------------------------
     @stage
@@ -69,7 +86,7 @@ class PlanRun:
 
     @stage
     def sales_item_docs(self) -> DataFrame:
-        return _keep(lg.item_documents(self.sales_ledger, lg.SALES_PARTIES))
+        return self._keep(lg.item_documents(self.sales_ledger, lg.SALES_PARTIES), "sales_item_docs")
 
     @stage
     def purchase_ledger(self) -> DataFrame:
@@ -127,7 +144,7 @@ class PlanRun:
     # ---- item master and policy -----------------------------------------
     @stage
     def item_master(self) -> DataFrame:
-        return _keep(
+        return self._keep(
             it.item_master(
                 self.src.articles,
                 self.active_stocked_items,
@@ -139,7 +156,8 @@ class PlanRun:
                 self.purchase_metrics,
                 self.top_customers,
                 self.price_list_pivot,
-            )
+            ),
+            "item_master",
         )
 
     @stage
@@ -148,7 +166,7 @@ class PlanRun:
 
     @stage
     def monthly_net_sales(self) -> DataFrame:
-        return _keep(ser.monthly_net_sales(self.sales_item_docs, self.cfg))
+        return self._keep(ser.monthly_net_sales(self.sales_item_docs, self.cfg), "monthly_net_sales")
 
     @stage
     def monthly_totals(self) -> DataFrame:
@@ -156,7 +174,10 @@ class PlanRun:
 
     @stage
     def dense_series(self) -> DataFrame:
-        return _keep(ser.densify(self.item_master.select("item_id"), self.monthly_totals, self.cfg))
+        return self._keep(
+            ser.densify(self.item_master.select("item_id"), self.monthly_totals, self.cfg),
+            "dense_series",
+        )
 
     @stage
     def estimated_sales_value(self) -> DataFrame:
@@ -186,16 +207,188 @@ class PlanRun:
 
     @stage
     def forecast_eligibility(self) -> DataFrame:
-        return _keep(
-            pol.forecast_eligibility(
-                self.item_master, self.supply_type, self.stock_cover, self.cfg
-            )
+        return self._keep(
+            pol.forecast_eligibility(self.item_master, self.supply_type, self.stock_cover, self.cfg),
+            "forecast_eligibility",
         )
 
     @stage
     def eligible_items(self) -> DataFrame:
         return self.forecast_eligibility.filter("eligible").select("item_id")
 
+    # ---- demand features -------------------------------------------------
+    @stage
+    def window_series(self) -> DataFrame:
+        """Eligible items' last 24 calendar months, t re-based to 0..23."""
+        first = len(self.cfg.history_months) - self.cfg.window_months
+        return (
+            self.dense_series.join(self.eligible_items, "item_id", "left_semi")
+            .filter(F.col("t") >= first)
+            .withColumn("t", F.col("t") - F.lit(first))
+        )
+
+    @stage
+    def demand_features(self) -> DataFrame:
+        base = feat.demand_features(self.window_series, self.cfg.window_months)
+        extra = self.item_master.select("item_id", "units_window", "net_invoices").join(
+            self.recent_sales_ratio.select("item_id", "recent_ratio"), "item_id", "left"
+        )
+        return self._keep(base.join(extra, "item_id", "left"), "demand_features")
+
+    @stage
+    def pattern_classes(self) -> DataFrame:
+        return feat.pattern_classes(self.demand_features)
+
+    @stage
+    def clustering_input(self) -> DataFrame:
+        """The eight clustering features, laid out deterministically.
+
+        A fixed hash partitioning and an in-partition sort by item make
+        the seeded K-Means fits repeatable between sessions.
+        """
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions", "8"))
+        return self._keep(
+            feat.clustering_input(self.demand_features)
+            .repartition(parts, "item_id")
+            .sortWithinPartitions("item_id"),
+            "clustering_input",
+        )
+
+    # ---- preprocessing -----------------------------------------------------
+    @stage
+    def input_diagnostics(self) -> DataFrame:
+        return self._keep(
+            pre.distribution_diagnostics(self.clustering_input, feat.CLUSTER_FEATURES),
+            "input_diagnostics",
+        )
+
+    @property
+    def winsor_bounds(self) -> dict:
+        with self._lock:
+            if "_winsor" not in self._stages:
+                self._stages["_winsor"] = pre.fit_winsor_bounds(
+                    self.input_diagnostics, self.cfg.winsor_factor
+                )
+            return self._stages["_winsor"]
+
+    @stage
+    def winsorized(self) -> DataFrame:
+        return pre.apply_clip(self.clustering_input, self.winsor_bounds)
+
+    @stage
+    def transform_plan(self) -> DataFrame:
+        return self._keep(pre.transform_plan(self.winsorized, feat.CLUSTER_FEATURES), "transform_plan")
+
+    @property
+    def plan_and_lambdas(self) -> tuple[dict, dict]:
+        with self._lock:
+            if "_plan" not in self._stages:
+                plan = {r["variable"]: r["transform"] for r in self.transform_plan.collect()}
+                yj = sorted(c for c, t in plan.items() if t == "yeo_johnson")
+                fits = pre.fit_yeo_johnson(self.winsorized, yj)
+                self._stages["_plan"] = (plan, fits)
+            return self._stages["_plan"]
+
+    @stage
+    def transformed(self) -> DataFrame:
+        plan, fits = self.plan_and_lambdas
+        return pre.apply_transforms(self.winsorized, plan, {c: v[0] for c, v in fits.items()})
+
+    @property
+    def scale_params(self) -> dict:
+        with self._lock:
+            if "_scale" not in self._stages:
+                self._stages["_scale"] = pre.fit_robust_scale(self.transformed, feat.CLUSTER_FEATURES)
+            return self._stages["_scale"]
+
+    @stage
+    def scaled(self) -> DataFrame:
+        return self._keep(pre.apply_robust_scale(self.transformed, self.scale_params), "scaled")
+
+    # ---- segmentation --------------------------------------------------------
+    @property
+    def centers(self):
+        with self._lock:
+            if "_centers" not in self._stages:
+                self._stages["_centers"] = cl.fit_kmeans(
+                    self.scaled, feat.CLUSTER_FEATURES, self.cfg.n_clusters,
+                    self.cfg.kmeans_restarts, self.cfg.kmeans_seed,
+                )
+            return self._stages["_centers"]
+
+    @stage
+    def segments(self) -> DataFrame:
+        """Scaled features with cluster label and distance to the centroid."""
+        return self._keep(
+            cl.assign_nearest(self.scaled, feat.CLUSTER_FEATURES, self.centers), "segments"
+        )
+
+    @stage
+    def labels(self) -> DataFrame:
+        return self.segments.select("item_id", "cluster")
+
+    # ---- forecasting -----------------------------------------------------------
+    @stage
+    def forecast_series(self) -> DataFrame:
+        """Eligible items' dense history with negative months clipped to 0."""
+        return self.dense_series.join(self.eligible_items, "item_id", "left_semi").withColumn(
+            "qty", F.greatest(F.col("qty"), F.lit(0.0))
+        )
+
+    @stage
+    def item_arrays(self) -> DataFrame:
+        return self._keep(
+            fc.item_arrays(
+                self.forecast_series, max(self.cfg.train_months), min(self.cfg.test_months)
+            ),
+            "item_arrays",
+        )
+
+    @stage
+    def demand_parts(self) -> DataFrame:
+        return fc.with_demand_parts(self.item_arrays)
+
+    @stage
+    def baselines(self) -> DataFrame:
+        return fc.fixed_origin_baselines(self.item_arrays, self.cfg.holdout)
+
+    @stage
+    def croston(self) -> DataFrame:
+        return fc.croston_family(self.demand_parts, self.cfg.holdout)
+
+    @stage
+    def croston_optimized(self) -> DataFrame:
+        return fc.croston_optimized(self.demand_parts, self.cfg.holdout)
+
+    @stage
+    def imapa(self) -> DataFrame:
+        return fc.imapa(self.demand_parts, self.cfg.holdout)
+
+    @stage
+    def all_forecasts(self) -> DataFrame:
+        cols = ["item_id", "model", "monthly_forecast", "horizon_total"]
+        return self._keep(
+            self.baselines.select(*cols)
+            .unionByName(self.croston.select(*cols))
+            .unionByName(self.croston_optimized.select(
+                "item_id", F.lit("croston_optimized").alias("model"), "monthly_forecast", "horizon_total"))
+            .unionByName(self.imapa.select(
+                "item_id", F.lit("imapa").alias("model"), "monthly_forecast", "horizon_total")),
+            "all_forecasts",
+        )
+
+    @stage
+    def horizon_errors(self) -> DataFrame:
+        return self._keep(ev.horizon_errors(self.all_forecasts, self.item_arrays), "horizon_errors")
+
+    @stage
+    def month_metrics(self) -> DataFrame:
+        return ev.month_metrics(self.all_forecasts, self.item_arrays)
+
+    @stage
+    def ranking_metrics(self) -> DataFrame:
+        return self._keep(ev.ranking_metrics(self.month_metrics), "ranking_metrics")
+
 
 def plan_run(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> PlanRun:
     """The run for this session, extract and configuration (created once)."""
@@ -212,13 +405,10 @@ def at(as_of: dt.date) -> PlanConfig:
 
 
 def release(spark: SparkSession | None = None) -> None:
-    """Unpersist and forget the cached runs (of one session, or all)."""
+    """Forget the runs (of one session, or all) so the next job rebuilds its stages."""
     with _LOCK:
         for key in list(_RUNS):
             if spark is None or key[0] == spark.sparkContext.applicationId:
-                for df in _RUNS[key]._stages.values():
-                    if isinstance(df, DataFrame):
-                        df.unpersist()
                 del _RUNS[key]
 
 
