@@ -28,14 +28,12 @@ def row_fingerprint(df: DataFrame, cols: list[str] | None = None):
     return F.struct(F.xxhash64(*cols, mask).alias("h1"), F.hash(*cols, mask).alias("h2"))
 
 
-def header_state(headers: DataFrame) -> DataFrame:
-    """Current state of every document from a table of header revisions.
+def revision_aggregate(headers: DataFrame) -> DataFrame:
+    """Per document: the winning revision ``s`` and the fingerprints ``fps`` of its distinct rows.
 
-    Per ``(doc_kind, doc_id)`` the row with the latest ``updated_at`` wins;
-    among differing rows with the same stamp a cancelled one wins.
-    ``versions`` counts distinct rows of the document.  One shuffle on the
-    document key with map-side partial aggregation; the set of row
-    fingerprints per document is bounded by its number of revisions.
+    The winner has the latest ``updated_at``; among differing rows with
+    the same stamp a cancelled one wins (then the fingerprint decides, so
+    the choice is deterministic).  Works on batch and streaming input.
     """
     cols = headers.columns
     payload = [c for c in cols if c not in DOC_KEY]
@@ -43,17 +41,28 @@ def header_state(headers: DataFrame) -> DataFrame:
     order = F.struct(
         F.col("updated_at"), flag_is("cancelled", "Y").alias("is_cancelled"), fp.alias("fp")
     )
-    return (
-        headers.groupBy(*DOC_KEY)
-        .agg(
-            F.max_by(F.struct(*payload), order).alias("s"),
-            F.size(F.collect_set(fp)).cast("long").alias("versions"),
-        )
-        .select(*DOC_KEY, "s.*", "versions")
-        .withColumn("cancelled", flag_is("cancelled", "Y"))
+    return headers.groupBy(*DOC_KEY).agg(
+        F.max_by(F.struct(*payload), order).alias("s"),
+        F.collect_set(fp).alias("fps"),
     )
 
 
+def finish_revisions(state: DataFrame) -> DataFrame:
+    return state.select(
+        *DOC_KEY, "s.*", F.size("fps").cast("long").alias("versions")
+    ).withColumn("cancelled", flag_is("cancelled", "Y"))
+
+
+def header_state(headers: DataFrame) -> DataFrame:
+    """Current state of every document from a table of header revisions.
+
+    ``versions`` counts the distinct rows of the document.  One shuffle on
+    the document key with map-side partial aggregation; the set of row
+    fingerprints per document is bounded by its number of revisions.
+    """
+    return finish_revisions(revision_aggregate(headers))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop exact repeats of document lines.
 
