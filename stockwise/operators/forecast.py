@@ -180,7 +180,9 @@ def imapa(parts: DataFrame, h: int) -> DataFrame:
     """IMAPA: mean over k = 1..K of optimised SES on k-month block sums / k."""
     train = F.col("train")
     n = F.size(train)
-    mean_interval = F.aggregate("intervals", F.lit(0.0), lambda a, x: a + x) / F.size("intervals")
+    mean_interval = F.try_divide(
+        F.aggregate("intervals", F.lit(0.0), lambda a, x: a + x), F.size("intervals")
+    )
     levels = F.greatest(F.coalesce(F.rint(mean_interval).cast("int"), F.lit(1)), F.lit(1))
     has = F.size("sizes") > 0
     step = parts.select(
