@@ -1,20 +1,17 @@
 """Demand segmentation: K-Means, quality indices, profiles and projection.
 
-Fitting uses MLlib's K-Means (k-means|| seeding, Lloyd iterations) once
-per seed and keeps the lowest within-cluster sum of squares; restarts run
-as concurrent Spark jobs.  A final Lloyd pass in DataFrame form makes the
-returned labels a fixed point: every item sits with its nearest centroid
-and every centroid is its members' mean.  Only the k centroids reach the
-driver.
+K-Means runs k-means++ seeding and Lloyd iterations for all restarts at
+once, one distributed aggregation per step, and keeps the restart with
+the lowest within-cluster sum of squares.  Only centroids and per-cluster
+sums reach the driver.  PCA uses MLlib.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,57 +42,138 @@ def assign_nearest(df: DataFrame, cols: list[str], centers: np.ndarray) -> DataF
     )
 
 
-def _centroids(labeled: DataFrame, cols: list[str], k: int) -> np.ndarray:
-    rows = labeled.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    out = np.full((k, len(cols)), np.nan)
-    for r in rows:
-        out[r["cluster"]] = [r[c] for c in cols]
-    return out
+def _uniform(seed: int, restart: int, step: int) -> F.Column:
+    """A per-row uniform number in (0, 1) from a hash of the item key."""
+    h = F.xxhash64(F.col("item_id"), F.lit(seed), F.lit(restart), F.lit(step))
+    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
 
 
-def lloyd_polish(df: DataFrame, cols: list[str], centers: np.ndarray, max_iter: int = 50):
-    """Lloyd iterations from ``centers`` until the centroids stop moving."""
-    k = len(centers)
-    for _ in range(max_iter):
-        labeled = assign_nearest(df, cols, centers)
-        new = _centroids(labeled, cols, k)
-        empty = np.isnan(new).any(axis=1)
-        new[empty] = centers[empty]
-        if np.array_equal(new, centers):
-            break
-        centers = new
-    return centers
+def _vec(cols: list[str]) -> F.Column:
+    return F.array(*[F.col(c).cast("double") for c in cols])
+
+
+def _dist2(x: F.Column, c: F.Column) -> F.Column:
+    """Squared Euclidean distance of two equal-length arrays."""
+    return F.aggregate(F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+
+
+def _nearest(x: F.Column, centers: F.Column) -> F.Column:
+    """Struct (d2, c) of the nearest centre in an array of centres (ties to the lower index)."""
+    return F.array_min(
+        F.transform(centers, lambda c, i: F.struct(_dist2(x, c).alias("d2"), i.alias("c")))
+    )
+
+
+def _lit_centres(centers: list[np.ndarray]) -> F.Column:
+    """Per-restart centre lists as one constant nested array.
 
+    Passed as one JSON text literal that the optimizer folds once, which
+    keeps the plan small however many restarts, clusters and features.
+    """
+    text = json.dumps([[[float(v) for v in row] for row in c] for c in centers])
+    return F.from_json(F.lit(text), "array<array<array<double>>>")
 
-def _fit_one(data: DataFrame, k: int, seed: int, max_iter: int):
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=1e-9, initMode="k-means||",
-        featuresCol="features",
-    ).fit(data)
-    return model.summary.trainingCost, np.array(model.clusterCenters())
+
+def _seed_plus_plus(df: DataFrame, cols: list[str], k: int, restarts: int, seed: int) -> list[np.ndarray]:
+    """k-means++ seeding for all restarts at once: one aggregation per centre.
+
+    The first centre is drawn uniformly and each next one with probability
+    proportional to the squared distance to the nearest chosen centre,
+    using the exponential-key form of weighted sampling (the row with the
+    largest ``log(u) / d2`` wins), so each step is one ``max_by`` per
+    restart over rows expanded by restart.
+    """
+    base = df.select("item_id", _vec(cols).alias("x"))
+    chosen: list[list[np.ndarray]] = [[] for _ in range(restarts)]
+    for step in range(k):
+        keys = []
+        if step == 0:
+            for r in range(restarts):
+                keys.append(F.struct(F.lit(r).alias("r"), _uniform(seed, r, 0).alias("key")))
+            expanded = base.select("x", F.inline(F.array(*keys)))
+        else:
+            cents = _lit_centres([np.vstack(c) for c in chosen])
+            for r in range(restarts):
+                keys.append(F.struct(F.lit(r).alias("r"), _uniform(seed, r, step).alias("u")))
+            expanded = base.select("x", F.inline(F.array(*keys))).select(
+                "x", "r",
+                F.when(
+                    _nearest(F.col("x"), F.element_at(cents, F.col("r") + 1))["d2"] > 0,
+                    F.log("u") / _nearest(F.col("x"), F.element_at(cents, F.col("r") + 1))["d2"],
+                ).alias("key"),
+            )
+        picks = expanded.groupBy("r").agg(F.max_by("x", "key").alias("p")).collect()
+        got = {row["r"]: row["p"] for row in picks}
+        for r in range(restarts):
+            pick = got.get(r)
+            if pick is None:
+                # Every point coincides with a chosen centre: repeat the last one.
+                chosen[r].append(chosen[r][-1])
+            else:
+                chosen[r].append(np.array(list(pick), dtype=float))
+    return [np.vstack(c) for c in chosen]
+
+
+def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_iter: int):
+    """Lloyd iterations for every restart together: one aggregation per iteration.
+
+    Rows are expanded by restart with their nearest centre (array
+    higher-order functions keep the expression size independent of k and
+    the number of features), then summed per (restart, cluster).
+    """
+    restarts, d = len(centers), len(cols)
+    base = df.select(_vec(cols).alias("x")).persist()
+    inertia = [None] * restarts
+    for _ in range(max_iter + 1):
+        cents = _lit_centres(centers)
+        best = F.transform(cents, lambda cr, r: F.struct(r.alias("r"), _nearest(F.col("x"), cr).alias("b")))
+        sums = (
+            base.select("x", F.inline(best))
+            .select("r", F.col("b.c").alias("c"), F.col("b.d2").alias("d2"), "x")
+            .groupBy("r", "c")
+            .agg(
+                F.count(F.lit(1)).alias("n"), F.sum("d2").alias("w"),
+                *[F.sum(F.col("x")[j]).alias(f"s{j}") for j in range(d)],
+            )
+            .collect()
+        )
+        new_centers = [c.copy() for c in centers]
+        inertia = [0.0] * restarts
+        for row in sums:
+            r, c, n = row["r"], row["c"], row["n"]
+            inertia[r] += row["w"]
+            new_centers[r][c] = [row[f"s{j}"] / n for j in range(d)]
+        # Sums may be combined in a different order between iterations, so
+        # "unchanged" allows for the last bits of floating-point noise.
+        shift = max(float(np.max(np.abs(a - b))) for a, b in zip(new_centers, centers))
+        centers = new_centers
+        if shift <= 1e-10:
+            break
+    base.unpersist()
+    return centers, inertia
 
 
 def fit_kmeans(
     df: DataFrame, cols: list[str], k: int, restarts: int = 10, seed: int = 42,
-    max_iter: int = 300, parallel: int = 4,
+    max_iter: int = 300,
 ) -> np.ndarray:
-    """Centroids of the best of ``restarts`` seeded K-Means fits, renumbered.
-
-    Clusters are numbered by ascending centroid coordinate on the first
-    column, so labels do not depend on the seed that won.
+    """Centroids of the best of ``restarts`` k-means++ / Lloyd runs, renumbered.
+
+    All restarts advance together, so each Lloyd iteration is a single
+    distributed aggregation over the items (MLlib's estimator fits one
+    start per job sequence and has no restarts).  Random draws are hashes
+    of the item key, so the result does not depend on partitioning or
+    row order.  The winner is a Lloyd fixed point: every item is nearest
+    to its own centroid and each centroid is its members' mean.  Clusters
+    are numbered by ascending centroid coordinate on the first column.
     """
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(df).select("features")
-    data = data.persist()
-    try:
-        seeds = [seed + i for i in range(restarts)]
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, restarts))) as pool:
-            fits = list(pool.map(lambda s: _fit_one(data, k, s, max_iter), seeds))
-    finally:
-        data.unpersist()
-    cost, centers = min(fits, key=lambda f: f[0])
-    centers = lloyd_polish(df, cols, centers)
-    order = np.lexsort(centers.T[::-1])
-    return centers[order]
+    data = df.select("item_id", *cols)
+    seeds = _seed_plus_plus(data, cols, k, restarts, seed)
+    centers, inertia = _lloyd_all(data, cols, seeds, max_iter)
+    best = int(np.argmin([w if w is not None else np.inf for w in inertia]))
+    winner = centers[best]
+    order = np.lexsort(winner.T[::-1])
+    return winner[order]
 
 
 def inertia_and_indices(labeled: DataFrame, cols: list[str], centers: np.ndarray) -> dict:

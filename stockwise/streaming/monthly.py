@@ -1,13 +1,18 @@
 """Item-month net sales kept current from streams of lines and header revisions.
 
-Lines and header revisions are unioned into one event stream keyed by
-document.  A stateful operator (``applyInPandasWithState``) keeps, per
-document, its winning header revision and its distinct lines, and emits
-the change of the document's contribution to each item-month since the
-last time it was seen: a late cancellation emits the negation of what
-the document added, a header arriving after its lines emits the lines'
-contribution then.  State is per document, so a best-selling item or a
-large customer does not concentrate state in one key.
+Lines and header revisions are unioned into one event stream.  A stateful
+operator (``applyInPandasWithState``) keeps, per document, its winning
+header revision and its distinct lines, and emits the change of the
+document's contribution to each item-month since the last time it was
+seen: a late cancellation emits the negation of what the document added,
+a header arriving after its lines emits the lines' contribution then.
+
+The operator is keyed by a hash bucket of the document key rather than by
+the document itself: one Python call then serves all documents of a
+bucket that changed in the batch, instead of one call per document.
+Buckets spread evenly whatever the skew of items or customers (state is
+per document, never per item), and the bucket count is a parameter to be
+sized with the number of open documents, so a bucket's state stays small.
 
 Each micro-batch's deltas are summed per item-month and merged into the
 monthly table as a new version numbered by the batch id (the version
@@ -23,7 +28,6 @@ import json
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockwise.config import PlanConfig
@@ -32,57 +36,47 @@ from stockwise.operators.ledger import DOC_KEY, row_fingerprint
 from stockwise.sources import snapshots
 from stockwise.sources.tables import SCHEMAS
 
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("doc_kind", T.StringType()),
-        T.StructField("doc_id", T.LongType()),
-        T.StructField("rec", T.StringType()),
-        T.StructField("updated_at", T.TimestampNTZType()),
-        T.StructField("is_cancelled", T.BooleanType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("doc_date", T.DateType()),
-        T.StructField("item_id", T.StringType()),
-        T.StructField("qty", T.DoubleType()),
-        T.StructField("h1", T.LongType()),
-        T.StructField("h2", T.IntegerType()),
-    ]
-)
 DELTA_SCHEMA = "item_id string, month date, dqty double, dlines long"
 STATE_SCHEMA = "payload string"
+EVENT_COLUMNS = ["rec", "stamp", "is_cancelled", "h1", "h2", "doc_date", "month", "item_id", "qty"]
+_STAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def header_events(headers: DataFrame) -> DataFrame:
+    """Header revisions as events; stamps and dates as fixed-width sortable text."""
+    fp = row_fingerprint(headers)
     return headers.select(
-        "doc_kind", "doc_id", F.lit("H").alias("rec"), "updated_at",
+        "doc_kind", "doc_id", F.lit("H").alias("rec"),
+        F.date_format("updated_at", _STAMP).alias("stamp"),
         flag_is("cancelled", "Y").alias("is_cancelled"),
-        F.last_day("doc_date").alias("month"), "doc_date",
+        fp["h1"].alias("h1"), fp["h2"].alias("h2"),
+        F.date_format("doc_date", "yyyy-MM-dd").alias("doc_date"),
+        F.date_format(F.last_day("doc_date"), "yyyy-MM-dd").alias("month"),
         F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("double").alias("qty"),
-        row_fingerprint(headers)["h1"].alias("h1"), row_fingerprint(headers)["h2"].alias("h2"),
     )
 
 
 def line_events(lines: DataFrame) -> DataFrame:
+    fp = row_fingerprint(lines)
     return lines.select(
         "doc_kind", "doc_id", F.lit("L").alias("rec"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
-        F.lit(None).cast("boolean").alias("is_cancelled"),
-        F.lit(None).cast("date").alias("month"), F.lit(None).cast("date").alias("doc_date"),
+        F.lit(None).cast("string").alias("stamp"), F.lit(None).cast("boolean").alias("is_cancelled"),
+        fp["h1"].alias("h1"), fp["h2"].alias("h2"),
+        F.lit(None).cast("string").alias("doc_date"), F.lit(None).cast("string").alias("month"),
         clean_key("item_id").alias("item_id"), "qty",
-        row_fingerprint(lines)["h1"].alias("h1"), row_fingerprint(lines)["h2"].alias("h2"),
     )
 
 
-def _contribution(doc_kind: str, state: dict, start: dt.date, end: dt.date) -> dict:
+def _contribution(doc_kind: str, state: dict, start: str, end: str) -> dict:
     h = state.get("h")
     if not h or h[1]:
         return {}
-    doc_date = dt.date.fromisoformat(h[3])
-    if not (start <= doc_date <= end):
+    if not (start <= h[4] <= end):
         return {}
     sign = -1.0 if doc_kind == "credit_note" else 1.0
     out: dict[str, list] = {}
     for item, qty in state["lines"].values():
-        k = f"{item}|{h[4]}"
+        k = f"{item}|{h[5]}"
         cur = out.setdefault(k, [0.0, 0])
         cur[0] += sign * qty
         cur[1] += 1
@@ -90,40 +84,37 @@ def _contribution(doc_kind: str, state: dict, start: dt.date, end: dt.date) -> d
 
 
 def document_deltas(cfg: PlanConfig):
-    start, end = cfg.history_start, cfg.as_of
+    start, end = cfg.history_start.isoformat(), cfg.as_of.isoformat()
 
     def fn(key, pdfs, group_state):
-        doc_kind = key[0]
-        state = (
-            json.loads(group_state.get[0])
-            if group_state.exists
-            else {"h": None, "lines": {}, "out": {}}
-        )
+        docs = json.loads(group_state.get[0]) if group_state.exists else {}
+        touched = set()
         for pdf in pdfs:
-            for row in pdf.itertuples(index=False):
-                if row.rec == "H":
+            cols = [pdf[c].tolist() for c in ["doc_kind", "doc_id", *EVENT_COLUMNS]]
+            for kind, doc_id, rec, stamp, canc, h1, h2, doc_date, month, item, qty in zip(*cols):
+                dk = f"{kind}|{doc_id}"
+                state = docs.setdefault(dk, {"h": None, "lines": {}, "out": {}})
+                touched.add(dk)
+                if rec == "H":
                     # Same order as the batch header state: stamp, cancelled, fingerprint.
-                    cand = [
-                        pd.Timestamp(row.updated_at).isoformat(), bool(row.is_cancelled),
-                        [int(row.h1), int(row.h2)],
-                        pd.Timestamp(row.doc_date).date().isoformat(),
-                        pd.Timestamp(row.month).date().isoformat(),
-                    ]
-                    if state["h"] is None or cand[:3] > state["h"][:3]:
+                    cand = [stamp, bool(canc), int(h1), int(h2), doc_date, month]
+                    if state["h"] is None or cand[:4] > state["h"][:4]:
                         state["h"] = cand
                 else:
-                    state["lines"][f"{int(row.h1)}:{int(row.h2)}"] = [row.item_id, float(row.qty)]
-        new = _contribution(doc_kind, state, start, end)
-        old = state["out"]
+                    state["lines"][f"{int(h1)}:{int(h2)}"] = [item, float(qty)]
         rows = []
-        for k in set(new) | set(old):
-            nq, nl = new.get(k, [0.0, 0])
-            oq, ol = old.get(k, [0.0, 0])
-            if nq != oq or nl != ol:
-                item, month = k.split("|")
-                rows.append((item, dt.date.fromisoformat(month), nq - oq, nl - ol))
-        state["out"] = new
-        group_state.update((json.dumps(state),))
+        for dk in touched:
+            state = docs[dk]
+            new = _contribution(dk.split("|", 1)[0], state, start, end)
+            old = state["out"]
+            for k in set(new) | set(old):
+                nq, nl = new.get(k, [0.0, 0])
+                oq, ol = old.get(k, [0.0, 0])
+                if nq != oq or nl != ol:
+                    item, month = k.split("|")
+                    rows.append((item, dt.date.fromisoformat(month), nq - oq, nl - ol))
+            state["out"] = new
+        group_state.update((json.dumps(docs),))
         if rows:
             yield pd.DataFrame(rows, columns=["item_id", "month", "dqty", "dlines"])
 
@@ -154,7 +145,8 @@ def merge_deltas(current: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 
 def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, table_dir: str,
-                        checkpoint_dir: str, cfg: PlanConfig, files_per_trigger: int = 1):
+                        checkpoint_dir: str, cfg: PlanConfig, files_per_trigger: int = 1,
+                        buckets: int = 512):
     lines = (
         spark.readStream.schema(SCHEMAS["billing_lines"])
         .option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
@@ -163,8 +155,10 @@ def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, t
         spark.readStream.schema(SCHEMAS["billing_headers"])
         .option("maxFilesPerTrigger", files_per_trigger).parquet(headers_dir)
     )
-    events = line_events(lines).unionByName(header_events(headers))
-    deltas = events.groupBy(*DOC_KEY).applyInPandasWithState(
+    events = line_events(lines).unionByName(header_events(headers)).withColumn(
+        "bucket", F.pmod(F.xxhash64(*DOC_KEY), F.lit(buckets)).cast("int")
+    )
+    deltas = events.groupBy("bucket").applyInPandasWithState(
         document_deltas(cfg), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
