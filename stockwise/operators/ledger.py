@@ -28,13 +28,21 @@ def row_fingerprint(df: DataFrame, cols: list[str] | None = None):
     return F.struct(F.xxhash64(*cols, mask).alias("h1"), F.hash(*cols, mask).alias("h2"))
 
 
-def revision_aggregate(headers: DataFrame) -> DataFrame:
+LEDGER_HEADER_COLUMNS = ["doc_date", "cancelled", "customer_id", "customer_name", "salesperson_id", "updated_at"]
+
+
+def revision_aggregate(headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per document: the winning revision ``s`` and the fingerprints ``fps`` of its distinct rows.
 
     The winner has the latest ``updated_at``; among differing rows with
     the same stamp a cancelled one wins (then the fingerprint decides, so
-    the choice is deterministic).  Works on batch and streaming input.
+    the choice is deterministic).  ``columns`` limits the revision to the
+    fields a caller needs, so wide free-text columns are never scanned
+    for it; rows are then compared on those fields only.  Works on batch
+    and streaming input.
     """
+    if columns is not None:
+        headers = headers.select(*DOC_KEY, *columns)
     cols = headers.columns
     payload = [c for c in cols if c not in DOC_KEY]
     fp = row_fingerprint(headers, cols)
@@ -53,14 +61,14 @@ def finish_revisions(state: DataFrame) -> DataFrame:
     ).withColumn("cancelled", flag_is("cancelled", "Y"))
 
 
-def header_state(headers: DataFrame) -> DataFrame:
+def header_state(headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current state of every document from a table of header revisions.
 
     ``versions`` counts the distinct rows of the document.  One shuffle on
     the document key with map-side partial aggregation; the set of row
     fingerprints per document is bounded by its number of revisions.
     """
-    return finish_revisions(revision_aggregate(headers))
+    return finish_revisions(revision_aggregate(headers, columns))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def sales_ledger(
 ) -> DataFrame:
     """Signed sales ledger: one row per kept invoice or credit-note line."""
     docs = (
-        header_state(headers)
+        header_state(headers, LEDGER_HEADER_COLUMNS)
         .filter(~F.col("cancelled") & _in_history(cfg))
         .select(*DOC_KEY, "doc_date", "customer_id", "customer_name", "salesperson_id")
     )

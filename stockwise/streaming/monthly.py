@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockwise.config import PlanConfig
 from stockwise.functions import clean_key, flag_is
-from stockwise.operators.ledger import DOC_KEY, row_fingerprint
+from stockwise.operators.ledger import DOC_KEY, LEDGER_HEADER_COLUMNS, row_fingerprint
 from stockwise.sources import snapshots
 from stockwise.sources.tables import SCHEMAS
 
@@ -43,7 +43,12 @@ _STAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def header_events(headers: DataFrame) -> DataFrame:
-    """Header revisions as events; stamps and dates as fixed-width sortable text."""
+    """Header revisions as events; stamps and dates as fixed-width sortable text.
+
+    Revisions are compared on the ledger's header fields, as in the batch
+    ledger, so stream and batch pick the same winner.
+    """
+    headers = headers.select(*DOC_KEY, *LEDGER_HEADER_COLUMNS)
     fp = row_fingerprint(headers)
     return headers.select(
         "doc_kind", "doc_id", F.lit("H").alias("rec"),
