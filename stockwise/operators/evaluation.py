@@ -182,8 +182,9 @@ def total_fit_metrics(errors: DataFrame) -> DataFrame:
 
 
 def largest_errors(errors: DataFrame, n: int = 30) -> DataFrame:
-    top = errors.orderBy(F.desc("abs_error"), F.asc("item_id"), F.asc("model")).limit(n)
-    w = Window.orderBy(F.desc("abs_error"), F.asc("item_id"), F.asc("model"))
+    key = [rint_round(F.col("abs_error"), 9).desc(), F.asc("item_id"), F.asc("model")]
+    top = errors.orderBy(*key).limit(n)
+    w = Window.orderBy(*key)
     return top.select(
         F.row_number().over(w).alias("position"),
         "item_id", "model", "actual_total", "forecast_total", "abs_error",

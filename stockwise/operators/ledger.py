@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.config import PlanConfig
-from stockwise.functions import clean_key, flag_is, safe_div, strip_ws
+from stockwise.functions import clean_key, flag_is, round9, strip_ws
 from stockwise.sources.broadcast import bounded_broadcast
 
 DOC_KEY = ["doc_kind", "doc_id"]
@@ -240,8 +240,9 @@ def salesperson_ranking(item_docs: DataFrame, cfg: PlanConfig) -> DataFrame:
         )
     )
     item_w = Window.partitionBy("item_id")
+    # Quantities are compared at 9 decimals so float noise cannot reorder ties.
     rank_w = item_w.orderBy(
-        F.desc("net_qty"), F.desc("net_docs"), F.desc("last_date"),
+        round9(F.col("net_qty")).desc(), F.desc("net_docs"), F.desc("last_date"),
         F.asc_nulls_last("salesperson_id"),
     )
     total = F.sum("net_qty").over(item_w)
@@ -290,7 +291,7 @@ def customer_ranking(item_docs: DataFrame, cfg: PlanConfig) -> DataFrame:
         )
     )
     w = Window.partitionBy("item_id").orderBy(
-        F.desc("net_qty"), F.desc("net_docs"), F.desc("last_date"),
+        round9(F.col("net_qty")).desc(), F.desc("net_docs"), F.desc("last_date"),
         F.asc("customer_id"), F.asc("customer_name"),
     )
     return grouped.withColumn("rank", F.row_number().over(w))

@@ -250,6 +250,104 @@ FROM decided
 """
 
 
+MONTHLY_CTE = f"""
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS month
+  FROM generate_series(DATE '2024-01-01', DATE '2026-07-01', INTERVAL 1 MONTH) t(m)
+),
+sparse AS (
+  SELECT item_id, CAST(last_day(doc_date) AS DATE) AS month, sum(qty) AS qty
+  FROM ledger GROUP BY 1, 2
+),
+monthly AS (
+  SELECT i.item_id, m.month, coalesce(s.qty, 0.0) AS qty
+  FROM (SELECT DISTINCT item_id FROM ledger) i CROSS JOIN months m
+  LEFT JOIN sparse s ON s.item_id = i.item_id AND s.month = m.month
+)"""
+
+MONTHLY_NET_SALES_SQL = f"""
+WITH {SALES_LEDGER_CTE}, {MONTHLY_CTE}
+SELECT * FROM monthly
+"""
+
+SALESPERSON_RANKING_SQL = f"""
+WITH {SALES_LEDGER_CTE},
+g AS (
+  SELECT item_id, salesperson_id, max(salesperson) AS salesperson, sum(qty) AS net_qty,
+         count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'invoice')
+           - count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'credit_note') AS net_docs,
+         max(doc_date) AS last_date
+  FROM ledger WHERE doc_date BETWEEN {WINDOW_START} AND {AS_OF}
+  GROUP BY item_id, salesperson_id
+)
+SELECT item_id, salesperson_id, salesperson, net_qty, net_docs, last_date,
+       CASE WHEN sum(net_qty) OVER (PARTITION BY item_id) <> 0
+            THEN net_qty / sum(net_qty) OVER (PARTITION BY item_id) END AS share,
+       CAST(row_number() OVER (PARTITION BY item_id
+            ORDER BY round(net_qty, 9) DESC, net_docs DESC, last_date DESC, salesperson_id ASC NULLS LAST)
+            AS INTEGER) AS rank
+FROM g
+"""
+
+CUSTOMER_RANKING_SQL = f"""
+WITH {SALES_LEDGER_CTE},
+g AS (
+  SELECT item_id, customer_id, customer_name, sum(qty) AS net_qty,
+         count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'invoice')
+           - count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'credit_note') AS net_docs,
+         max(doc_date) AS last_date
+  FROM ledger WHERE doc_date BETWEEN {WINDOW_START} AND {AS_OF}
+  GROUP BY 1, 2, 3
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY item_id
+          ORDER BY round(net_qty, 9) DESC, net_docs DESC, last_date DESC, customer_id, customer_name)
+          AS INTEGER) AS rank
+FROM g
+"""
+
+ELIGIBILITY_SQL = f"""
+WITH {SALES_LEDGER_CTE}, {SALES_METRICS_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE},
+{MONTHLY_CTE},
+master AS (
+  SELECT a.item_id, s.on_hand, coalesce(m.units_window, 0) AS units_window,
+         art.last_purchase_date, art.last_purchase_price
+  FROM active_stocked a JOIN stock s USING (item_id)
+  LEFT JOIN sales m USING (item_id)
+  LEFT JOIN (SELECT {_clean('item_id')} AS item_id, last_purchase_date, last_purchase_price
+             FROM articles) art USING (item_id)
+),
+cal AS (
+  SELECT item_id, count(*) FILTER (WHERE qty > 0) AS months_with_sales
+  FROM monthly WHERE month BETWEEN DATE '2024-08-31' AND DATE '2026-07-31' GROUP BY item_id
+),
+feat AS (
+  SELECT m.item_id, m.units_window AS units,
+         coalesce(c.months_with_sales, 0) AS months_with_sales,
+         round_even(100.0 * coalesce(c.months_with_sales, 0) / 24, 2) AS frequency_pct,
+         m.units_window / 24.0 AS d,
+         CASE WHEN m.units_window > 0 THEN m.on_hand / (m.units_window / 24.0) ELSE 0.0 END AS cover,
+         CASE WHEN m.units_window > 0 THEN 'normal'
+              WHEN m.units_window = 0 AND m.last_purchase_date >= DATE '2025-07-31' THEN 'infinite_new'
+              WHEN m.units_window = 0 THEN 'infinite' END AS cover_class
+  FROM master m LEFT JOIN cal c USING (item_id)
+)
+SELECT item_id, units, months_with_sales, frequency_pct, d, cover,
+       coalesce(units > 0 AND months_with_sales >= 6 AND frequency_pct >= 25 AND round(d, 9) >= 0.5
+                AND round(cover, 9) <= 12 AND coalesce(cover_class <> 'infinite', true), false) AS eligible,
+       CASE WHEN units <= 0 THEN 'no_sales'
+            WHEN months_with_sales < 6 THEN 'few_months'
+            WHEN frequency_pct < 25 THEN 'low_frequency'
+            WHEN round(d, 9) < 0.5 THEN 'low_demand'
+            WHEN round(cover, 9) > 12 THEN 'excess_cover'
+            WHEN cover_class = 'infinite' THEN 'infinite'
+            WHEN cover_class = 'infinite_new' THEN 'infinite_new'
+            WHEN units > 0 AND months_with_sales >= 6 AND frequency_pct >= 25 AND round(d, 9) >= 0.5
+                 AND round(cover, 9) <= 12 THEN 'eligible'
+            ELSE 'review' END AS reason
+FROM feat
+"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "brand_item_counts": BRAND_ITEM_COUNTS_SQL,
@@ -262,4 +360,8 @@ def reference_sql() -> dict[str, str]:
         "lead_time_stats": LEAD_TIME_STATS_SQL,
         "customer_name_conflicts": CUSTOMER_NAME_CONFLICTS_SQL,
         "purchase_advice": PURCHASE_ADVICE_SQL,
+        "monthly_net_sales": MONTHLY_NET_SALES_SQL,
+        "salesperson_ranking": SALESPERSON_RANKING_SQL,
+        "customer_ranking": CUSTOMER_RANKING_SQL,
+        "forecast_eligibility": ELIGIBILITY_SQL,
     }

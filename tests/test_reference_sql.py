@@ -22,6 +22,10 @@ JOBS = {
     "lead_time_stats": (replenishment.lead_time_stats, ["item_id"]),
     "customer_name_conflicts": (quality.customer_name_conflicts, ["customer_id"]),
     "purchase_advice": (replenishment.purchase_advice, ["item_id"]),
+    "monthly_net_sales": (replenishment.monthly_net_sales, ["item_id", "month"]),
+    "salesperson_ranking": (replenishment.salesperson_ranking, ["item_id", "salesperson_id"]),
+    "customer_ranking": (replenishment.customer_ranking, ["item_id", "customer_id", "customer_name"]),
+    "forecast_eligibility": (replenishment.forecast_eligibility, ["item_id"]),
 }
 
 
