@@ -17,17 +17,27 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared working folder, set up once if missing."""
+    """The session's shared working folder (``spark.checkpoint.dir``).
+
+    The configured value itself is used, not the per-application folder
+    Spark creates under it, so published tables keep their place across
+    runs.  Without a setting, a local session gets a fresh local folder;
+    any other session must configure one.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if not configured:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {_CONF} to a folder on a shared file system; "
+                "stage tables and published versions must outlive any one executor"
+            )
         configured = tempfile.mkdtemp(prefix="stockwise-")
         spark.conf.set(_CONF, configured)
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    return configured.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
