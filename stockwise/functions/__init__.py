@@ -5,8 +5,10 @@ from stockwise.functions.columns import (
     finite_or_null,
     first_match,
     flag_is,
+    fold_accents,
     has_text,
     month_key,
+    normalize_key,
     rint_round,
     round9,
     safe_div,
@@ -19,8 +21,10 @@ __all__ = [
     "finite_or_null",
     "first_match",
     "flag_is",
+    "fold_accents",
     "has_text",
     "month_key",
+    "normalize_key",
     "rint_round",
     "round9",
     "safe_div",

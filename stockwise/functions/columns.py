@@ -81,3 +81,22 @@ def first_match(rules: Iterable[tuple[Column, str]], default=None) -> Column:
 def month_key(col) -> Column:
     """Month key of a date: its last day."""
     return F.last_day(_c(col))
+
+
+# Accented letters and their plain forms, paired position by position
+# (Spanish and Portuguese letters seen in catalogue text and sheet headers).
+ACCENTED = "áéíóúàèìòùâêîôûäëïöüãõñçÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜÃÕÑÇ"
+PLAIN = "aeiouaeiouaeiouaeiouaoncAEIOUAEIOUAEIOUAEIOUAONC"
+
+
+def fold_accents(col) -> Column:
+    """Replace accented letters by their plain forms."""
+    return F.translate(_c(col), ACCENTED, PLAIN)
+
+
+def normalize_key(col, case: str = "upper", accents: bool = False) -> Column:
+    """Trimmed key in upper or lower case, optionally without accents."""
+    c = strip_ws(col)
+    if accents:
+        c = fold_accents(c)
+    return F.upper(c) if case == "upper" else F.lower(c)

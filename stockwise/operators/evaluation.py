@@ -189,3 +189,18 @@ def largest_errors(errors: DataFrame, n: int = 30) -> DataFrame:
         F.row_number().over(w).alias("position"),
         "item_id", "model", "actual_total", "forecast_total", "abs_error",
     )
+
+
+def backtest_table(forecasts: DataFrame, arrays: DataFrame, test_months) -> DataFrame:
+    """Long back-test table: one row per item, test month and model with actual and forecast."""
+    months = F.array(*[F.lit(m) for m in test_months])
+    actual = arrays.select(
+        "item_id", F.inline(F.arrays_zip(months.alias("month"), F.col("test").alias("actual")))
+    )
+    return forecasts.select("item_id", "model", F.col("monthly_forecast").alias("forecast")).join(
+        actual, "item_id"
+    ).select(
+        "item_id", "month", "model",
+        F.coalesce("actual", F.lit(0.0)).alias("actual"),
+        F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
+    )

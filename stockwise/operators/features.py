@@ -62,6 +62,15 @@ def _longest_zero_run(y):
     return F.aggregate(y, init, step)["best"]
 
 
+def _array_quantile(sorted_arr, q: float):
+    """Linearly interpolated quantile of a sorted array (position (n-1)q, as NumPy)."""
+    pos = (F.size(sorted_arr) - 1).cast("double") * F.lit(q)
+    lo = F.floor(pos).cast("int")
+    hi = F.ceil(pos).cast("int")
+    a, b = F.get(sorted_arr, lo), F.get(sorted_arr, hi)
+    return a + (b - a) * (pos - lo)
+
+
 def demand_features(window_series: DataFrame, months: int = 24) -> DataFrame:
     """Per-item features of a dense window ``(item_id, t, qty)`` with t = 0..months-1."""
     q, t = F.col("qty"), F.col("t")
@@ -82,6 +91,7 @@ def demand_features(window_series: DataFrame, months: int = 24) -> DataFrame:
     n = float(months)
     mean, std = F.col("mean"), F.col("std")
     top3 = F.slice(F.sort_array(y, asc=False), 1, 3)
+    ys = F.sort_array(y)
     return g.select(
         "item_id",
         mean.alias("mean"),
@@ -110,6 +120,10 @@ def demand_features(window_series: DataFrame, months: int = 24) -> DataFrame:
         .otherwise(F.lit(0.0))
         .alias("concentration"),
         F.col("positive").alias("positive_months"),
+        F.array_max(y).alias("max"),
+        _array_quantile(ys, 0.5).alias("median"),
+        (_array_quantile(ys, 0.75) - _array_quantile(ys, 0.25)).alias("iqr"),
+        F.when(mean > 0, F.array_max(y) / mean).otherwise(F.lit(0.0)).alias("peak_ratio"),
     )
 
 

@@ -149,3 +149,27 @@ def customer_name_conflicts(headers: DataFrame) -> DataFrame:
     return names.join(docs, "customer_id").select(
         "customer_id", "names", "documents", "first_date", "last_date"
     )
+
+
+def coerce_columns(df: DataFrame, numeric: list[str], dates: list[str] | None = None,
+                   fill: float = 0.0, fill_infinite: bool = False) -> DataFrame:
+    """Parse loosely typed columns: bad or missing numbers become ``fill``; bad dates NULL.
+
+    Text such as ``"1.5"`` is parsed, NaN and (optionally) infinities are
+    replaced, and unparseable dates become NULL rather than failing the job.
+    """
+    cols = {}
+    for c in numeric:
+        v = F.col(c).cast("string").try_cast("double")
+        v = F.when(F.isnan(v), F.lit(None)).otherwise(v)
+        if fill_infinite:
+            v = F.when(F.abs(v) == F.lit(float("inf")), F.lit(None)).otherwise(v)
+        cols[c] = F.coalesce(v, F.lit(float(fill)))
+    for c in dates or []:
+        cols[c] = F.col(c).cast("string").try_cast("date")
+    return df.withColumns(cols)
+
+
+def unmatched_keys(df: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct keys of ``df`` that have no row in ``lookup``."""
+    return df.select(*key).distinct().join(lookup.select(*key).distinct(), key, "left_anti")

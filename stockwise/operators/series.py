@@ -196,3 +196,23 @@ def holdout_split(series: DataFrame, h: int) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
     )
     return per_item.filter((F.lit(h) > 0) & (F.lit(h) < F.col("n"))).drop("n")
+
+
+def item_trace(results: DataFrame, attributes: DataFrame, attrs: list[str]) -> DataFrame:
+    """Attach item attributes to results, flagging items whose attributes disagree.
+
+    ``attributes`` may hold several rows per item (for example the master
+    and the segment table); ``conflict`` is true when an attribute has more
+    than one distinct value for the item, and the attached value is then
+    the smallest one.
+    """
+    per_item = attributes.groupBy("item_id").agg(
+        *[F.min(a).alias(a) for a in attrs],
+        *[F.count_distinct(a).alias(f"_n_{a}") for a in attrs],
+    )
+    conflict = None
+    for a in attrs:
+        e = F.col(f"_n_{a}") > 1
+        conflict = e if conflict is None else conflict | e
+    traced = per_item.select("item_id", *attrs, conflict.alias("conflict"))
+    return results.join(traced, "item_id", "left")

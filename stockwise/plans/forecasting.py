@@ -165,9 +165,8 @@ def intermittent_model_selection(spark: SparkSession, data_dir: str) -> DataFram
     ranked = r.ranking_metrics.filter(F.col("model").isin(*SELECTION_MODELS))
     winners = ev.best_per_item(ranked)
     base = storage.work_path(spark, "model_selection", str(r.cfg.as_of))
-    months = F.array(*[F.lit(m) for m in r.cfg.test_months])
-    r.all_forecasts.filter(F.col("model").isin(*SELECTION_MODELS)).select(
-        "item_id", "model", F.explode(months).alias("month"), F.col("monthly_forecast").alias("forecast")
+    ev.backtest_table(
+        r.all_forecasts.filter(F.col("model").isin(*SELECTION_MODELS)), r.item_arrays, r.cfg.test_months
     ).write.mode("overwrite").parquet(f"{base}/forecasts")
     ev.winner_summary(winners).write.mode("overwrite").parquet(f"{base}/winner_summary")
     winners.write.mode("overwrite").parquet(f"{base}/winners")

@@ -9,10 +9,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwise.operators import items as it
-from stockwise.operators import ledger as lg
 from stockwise.operators import policy as pol
 from stockwise.operators import series as ser
 from stockwise.plans.run import plan_run

@@ -106,3 +106,16 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def read_parameters(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a hand-kept parameter sheet with its declared schema.
+
+    Sheets exported as semicolon-separated text (``.csv`` or ``.txt``) and
+    Parquet folders are both accepted.
+    """
+    if path.endswith((".csv", ".txt")):
+        from stockwise.sources.delimited import read_delimited
+
+        return read_delimited(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

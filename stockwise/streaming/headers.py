@@ -13,7 +13,6 @@ own, so the table never loses or repeats a change.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwise.operators.ledger import DOC_KEY, finish_revisions, revision_aggregate
 from stockwise.sources import snapshots

@@ -158,3 +158,13 @@ def test_pattern_classes_thresholds(spark):
     assert (b["frequency_class"], b["seasonality_class"], b["intermittency_class"]) == ("sporadic", "weak", "critical")
     assert (b["recency_class"], b["variability_class"], b["active_variability_class"]) == ("very_old", "high", "extreme")
     assert (b["trend_class"], b["concentration_class"]) == ("falling", "high")
+
+
+@pytest.mark.parametrize("name", sorted(SERIES))
+def test_quantile_features_match_numpy(features, name):
+    y = np.array(SERIES[name], dtype=float)
+    r = features[name]
+    assert r["max"] == pytest.approx(y.max())
+    assert r["median"] == pytest.approx(np.percentile(y, 50))
+    assert r["iqr"] == pytest.approx(np.percentile(y, 75) - np.percentile(y, 25))
+    assert r["peak_ratio"] == pytest.approx(y.max() / y.mean() if y.mean() > 0 else 0.0)
