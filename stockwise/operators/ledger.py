@@ -74,11 +74,12 @@ def header_state(headers: DataFrame, columns: list[str] | None = None) -> DataFr
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop exact repeats of document lines.
 
-    The lines are first hash-partitioned by the document key; the
-    de-duplication and the following join to headers then reuse that
-    partitioning instead of shuffling on all columns.
+    The de-duplication is keyed on the whole row, with map-side partial
+    aggregation, so one very large document cannot concentrate the work
+    in one task; the following join on the document key then gets AQE's
+    skew-join splitting if a document is hot.
     """
-    return lines.repartition(*DOC_KEY).dropDuplicates()
+    return lines.dropDuplicates()
 
 
 def _in_history(cfg: PlanConfig):
