@@ -348,6 +348,80 @@ FROM feat
 """
 
 
+YEARLY_NET_SALES_SQL = f"""
+WITH {SALES_LEDGER_CTE}, {MONTHLY_CTE}
+SELECT item_id, CAST(year(month) AS INTEGER) AS year, sum(qty) AS qty FROM monthly GROUP BY 1, 2
+UNION ALL
+SELECT item_id, CAST(NULL AS INTEGER) AS year, sum(qty) AS qty FROM monthly GROUP BY 1
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+WITH {SALES_LEDGER_CTE},
+g AS (
+  SELECT item_id, customer_id, customer_name, sum(qty) AS net_qty,
+         count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'invoice')
+           - count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'credit_note') AS net_docs,
+         max(doc_date) AS last_date
+  FROM ledger WHERE doc_date BETWEEN {WINDOW_START} AND {AS_OF}
+  GROUP BY 1, 2, 3
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id
+         ORDER BY round(net_qty, 9) DESC, net_docs DESC, last_date DESC, customer_id, customer_name) AS rk
+  FROM g
+)
+SELECT item_id,
+       max(customer_id || ' - ' || customer_name) FILTER (WHERE rk = 1) AS customer_1,
+       max(customer_id || ' - ' || customer_name) FILTER (WHERE rk = 2) AS customer_2,
+       max(customer_id || ' - ' || customer_name) FILTER (WHERE rk = 3) AS customer_3,
+       max(customer_id || ' - ' || customer_name) FILTER (WHERE rk = 4) AS customer_4,
+       max(customer_id || ' - ' || customer_name) FILTER (WHERE rk = 5) AS customer_5
+FROM r GROUP BY item_id
+"""
+
+COVERAGE_TARGETS_SQL = f"""
+WITH {SALES_LEDGER_CTE}, {SALES_METRICS_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE},
+params AS (
+  SELECT {_clean('brand')} AS brand, max(coverage_months) AS cover FROM brand_params GROUP BY 1
+)
+SELECT a.item_id, a.brand,
+       CASE WHEN coalesce(m.units_window, 0) = 0 THEN 0.0 ELSE coalesce(p.cover, 0.0) END
+         AS coverage_months,
+       p.brand IS NULL AS review
+FROM active_stocked a JOIN stock s USING (item_id)
+LEFT JOIN sales m USING (item_id)
+LEFT JOIN params p ON p.brand = a.brand
+"""
+
+ESTIMATED_SALES_VALUE_SQL = f"""
+WITH {SALES_LEDGER_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE},
+cal AS (
+  SELECT item_id, sum(qty) AS units FROM ledger
+  WHERE doc_date BETWEEN DATE '2024-08-01' AND {AS_OF} GROUP BY item_id
+)
+SELECT a.item_id, coalesce(c.units, 0.0) AS units_calendar,
+       round_even(coalesce(c.units, 0.0) * coalesce(art.last_purchase_price, 0.0), 0) AS value
+FROM active_stocked a JOIN stock s USING (item_id)
+LEFT JOIN cal c USING (item_id)
+LEFT JOIN (SELECT {_clean('item_id')} AS item_id, last_purchase_price FROM articles) art USING (item_id)
+"""
+
+DENSE_MONTHLY_SERIES_SQL = f"""
+WITH {SALES_LEDGER_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE},
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS month,
+         CAST(row_number() OVER (ORDER BY m) - 1 AS INTEGER) AS t
+  FROM generate_series(DATE '2024-01-01', DATE '2026-07-01', INTERVAL 1 MONTH) g(m)
+),
+sparse AS (
+  SELECT item_id, CAST(last_day(doc_date) AS DATE) AS month, sum(qty) AS qty FROM ledger GROUP BY 1, 2
+)
+SELECT a.item_id, m.month, m.t, coalesce(x.qty, 0.0) AS qty
+FROM active_stocked a JOIN stock s USING (item_id) CROSS JOIN months m
+LEFT JOIN sparse x ON x.item_id = a.item_id AND x.month = m.month
+"""
+
+
 def reference_sql() -> dict[str, str]:
     return {
         "brand_item_counts": BRAND_ITEM_COUNTS_SQL,
@@ -364,4 +438,9 @@ def reference_sql() -> dict[str, str]:
         "salesperson_ranking": SALESPERSON_RANKING_SQL,
         "customer_ranking": CUSTOMER_RANKING_SQL,
         "forecast_eligibility": ELIGIBILITY_SQL,
+        "yearly_net_sales": YEARLY_NET_SALES_SQL,
+        "top_customers": TOP_CUSTOMERS_SQL,
+        "coverage_targets": COVERAGE_TARGETS_SQL,
+        "estimated_sales_value": ESTIMATED_SALES_VALUE_SQL,
+        "dense_monthly_series": DENSE_MONTHLY_SERIES_SQL,
     }

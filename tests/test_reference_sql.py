@@ -26,6 +26,11 @@ JOBS = {
     "salesperson_ranking": (replenishment.salesperson_ranking, ["item_id", "salesperson_id"]),
     "customer_ranking": (replenishment.customer_ranking, ["item_id", "customer_id", "customer_name"]),
     "forecast_eligibility": (replenishment.forecast_eligibility, ["item_id"]),
+    "yearly_net_sales": (replenishment.yearly_net_sales, ["item_id", "year"]),
+    "top_customers": (replenishment.top_customers, ["item_id"]),
+    "coverage_targets": (replenishment.coverage_targets, ["item_id"]),
+    "estimated_sales_value": (replenishment.estimated_sales_value, ["item_id"]),
+    "dense_monthly_series": (replenishment.dense_monthly_series, ["item_id", "month"]),
 }
 
 
