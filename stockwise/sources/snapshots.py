@@ -48,12 +48,12 @@ def nullify_non_finite(df: DataFrame) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
+def committed_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
     out = []
     for name in storage.list_dirs(spark, path):
         if name.startswith("version="):
             v = int(name.split("=", 1)[1])
-            if storage.exists(spark, f"{path}/{name}/_SUCCESS"):
+            if storage.exists(spark, f"{path}/{name}/{marker}"):
                 out.append(v)
     return sorted(out)
 
@@ -100,3 +100,73 @@ def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: list[s
     written = spark.read.parquet(f"{path}/version={version}")
     counts = {r["origin"]: r["n"] for r in written.groupBy("origin").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {"version": version, **{k: counts.get(k, 0) for k in ("inserted", "updated", "kept")}}
+
+
+def key_bucket(key: list[str], buckets: int) -> F.Column:
+    """Stable hash bucket of a key, for tables rewritten bucket by bucket."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+# A bucket-versioned write is complete only when this marker exists: it is
+# written after the data and after the empty folders of emptied buckets.
+BUCKETS_DONE = "_BUCKETS_DONE"
+
+
+def _latest_bucket_dirs(spark: SparkSession, path: str, before: int | None) -> dict[int, str]:
+    latest: dict[int, str] = {}
+    for v in committed_versions(spark, path, BUCKETS_DONE):
+        if before is not None and v >= before:
+            continue
+        for name in storage.list_dirs(spark, f"{path}/version={v}"):
+            if name.startswith("bucket="):
+                latest[int(name.split("=", 1)[1])] = f"{path}/version={v}/{name}"
+    return latest
+
+
+def read_bucketed(spark: SparkSession, path: str, before: int | None = None,
+                  buckets: list[int] | None = None) -> DataFrame | None:
+    """Current rows of a bucket-versioned table (optionally only some buckets).
+
+    Each bucket's current content is its folder in the newest committed
+    version that rewrote it; versions at or after ``before`` are ignored,
+    which is what a replayed write must see.
+    """
+    latest = _latest_bucket_dirs(spark, path, before)
+    paths = [p for b, p in sorted(latest.items()) if buckets is None or b in buckets]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
+
+
+def upsert_bucketed(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
+                    version: int, buckets: int, merge=None) -> None:
+    """Write ``version`` of a bucket-versioned table, rewriting only touched buckets.
+
+    ``merge(current, updates)`` combines the touched buckets' current rows
+    with the updates (default: updates replace rows with the same key).
+    Rewriting the same version again gives the same table, so a replayed
+    micro-batch is harmless.  Untouched buckets are neither read nor
+    written, so the cost follows the size of the change, not of the table.
+    """
+    tagged = updates.withColumn("bucket", key_bucket(key, buckets))
+    touched = [r[0] for r in tagged.select("bucket").distinct().collect()]
+    current = read_bucketed(spark, path, before=version, buckets=touched) if touched else None
+    fresh = tagged.drop("bucket")
+    if merge is not None:
+        merged = merge(current, fresh)
+    elif current is None:
+        merged = fresh
+    else:
+        merged = fresh.unionByName(current.join(fresh.select(*key), key, "left_anti"))
+    target = f"{path}/version={version}"
+    merged.withColumn("bucket", key_bucket(key, buckets)).write.mode("overwrite").partitionBy(
+        "bucket"
+    ).parquet(target)
+    # A touched bucket whose rows all went away still needs a (empty) folder
+    # in this version, or readers would fall back to its older content.
+    written = {
+        int(n.split("=", 1)[1]) for n in storage.list_dirs(spark, target) if n.startswith("bucket=")
+    }
+    for b in sorted(set(touched) - written):
+        spark.createDataFrame([], merged.schema).write.mode("overwrite").parquet(f"{target}/bucket={b}")
+    storage.write_text(spark, f"{target}/{BUCKETS_DONE}", "")

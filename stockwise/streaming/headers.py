@@ -21,15 +21,8 @@ from stockwise.sources.tables import SCHEMAS
 STATE_COLUMNS = ["doc_kind", "doc_id", "doc_date", "cancelled", "customer_id", "updated_at", "versions"]
 
 
-def _version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    versions = [v for v in snapshots.committed_versions(spark, path) if v < batch_id]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
-
-
 def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
-                       checkpoint_dir: str, files_per_trigger: int = 1):
+                       checkpoint_dir: str, files_per_trigger: int = 1, buckets: int = 64):
     stream = (
         spark.readStream.schema(SCHEMAS["billing_headers"])
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -38,10 +31,9 @@ def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
     changed = revision_aggregate(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = finish_revisions(batch)
-        current = _version_before(spark, table_dir, batch_id)
-        merged = snapshots.upsert_by_key(current, updates, DOC_KEY).drop("origin")
-        merged.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        snapshots.upsert_bucketed(
+            spark, table_dir, finish_revisions(batch), DOC_KEY, batch_id, buckets
+        )
 
     return (
         changed.writeStream.outputMode("update")
@@ -53,5 +45,4 @@ def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_header_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = snapshots.read_current(spark, table_dir)
-    return current.select(*STATE_COLUMNS)
+    return snapshots.read_bucketed(spark, table_dir).select(*STATE_COLUMNS)

@@ -15,9 +15,10 @@ per document, never per item), and the bucket count is a parameter to be
 sized with the number of open documents, so a bucket's state stays small.
 
 Each micro-batch's deltas are summed per item-month and merged into the
-monthly table as a new version numbered by the batch id (the version
-before it plus the deltas), so a replayed batch rewrites its own version
-and the table never double counts.
+monthly table as a new version numbered by the batch id; the table is
+split into hash buckets of (item, month) and a version rewrites only the
+buckets it touches.  A replayed batch rewrites its own version from the
+versions before it, so the table never double counts.
 """
 
 from __future__ import annotations
@@ -126,18 +127,8 @@ def document_deltas(cfg: PlanConfig):
     return fn
 
 
-def _version_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    versions = [v for v in snapshots.committed_versions(spark, path) if v < batch_id]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
-
-
-def merge_deltas(current: DataFrame | None, deltas: DataFrame) -> DataFrame:
+def merge_deltas(current: DataFrame | None, summed: DataFrame) -> DataFrame:
     """Add per item-month deltas to the monthly table; rows without lines drop out."""
-    summed = deltas.groupBy("item_id", "month").agg(
-        F.sum("dqty").alias("dqty"), F.sum("dlines").alias("dlines")
-    )
     if current is None:
         merged = summed.select("item_id", "month", F.col("dqty").alias("qty"), F.col("dlines").alias("lines"))
     else:
@@ -151,7 +142,7 @@ def merge_deltas(current: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, table_dir: str,
                         checkpoint_dir: str, cfg: PlanConfig, files_per_trigger: int = 1,
-                        buckets: int = 512):
+                        buckets: int = 512, table_buckets: int = 64):
     lines = (
         spark.readStream.schema(SCHEMAS["billing_lines"])
         .option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
@@ -168,8 +159,12 @@ def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, t
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = _version_before(spark, table_dir, batch_id)
-        merge_deltas(current, batch).write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        summed = batch.groupBy("item_id", "month").agg(
+            F.sum("dqty").alias("dqty"), F.sum("dlines").alias("dlines")
+        )
+        snapshots.upsert_bucketed(
+            spark, table_dir, summed, ["item_id", "month"], batch_id, table_buckets, merge_deltas
+        )
 
     return (
         deltas.writeStream.outputMode("append")
@@ -181,5 +176,5 @@ def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, t
 
 
 def read_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = snapshots.read_current(spark, table_dir)
+    current = snapshots.read_bucketed(spark, table_dir)
     return current.select("item_id", "month", "qty", F.col("lines").cast("long").alias("lines"))

@@ -1,0 +1,39 @@
+"""Versioned tables: bucket rewrites, emptied buckets and replayed versions."""
+
+from pyspark.sql import functions as F
+
+from stockwise.sources import snapshots
+
+
+def _merge_add(current, updates):
+    if current is None:
+        merged = updates
+    else:
+        merged = current.join(updates.withColumnRenamed("n", "dn"), "k", "full_outer").select(
+            "k", (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n")
+        )
+    return merged.filter(F.col("n") > 0)
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    rows = [(f"k{i}", 1) for i in range(40)]
+    snapshots.upsert_bucketed(spark, scratch_dir, spark.createDataFrame(rows, "k string, n int"),
+                              ["k"], 0, 8, _merge_add)
+    # Remove every row of the bucket holding k0, add to k1.
+    b0 = spark.createDataFrame([("k0", 0)], "k string, n int").select(
+        snapshots.key_bucket(["k"], 8)).first()[0]
+    same_bucket = [r for r in rows if spark.createDataFrame([r], "k string, n int").select(
+        snapshots.key_bucket(["k"], 8)).first()[0] == b0]
+    change = [(k, -1) for k, _ in same_bucket] + [("k1", 2)]
+    upd = spark.createDataFrame(change, "k string, n int")
+    snapshots.upsert_bucketed(spark, scratch_dir, upd, ["k"], 1, 8, _merge_add)
+    snapshots.upsert_bucketed(spark, scratch_dir, upd, ["k"], 1, 8, _merge_add)  # replayed
+    got = {r["k"]: r["n"] for r in snapshots.read_bucketed(spark, scratch_dir).collect()}
+    expected = {k: 1 for k, _ in rows}
+    for k, _ in same_bucket:
+        expected.pop(k)
+    if "k1" in expected:
+        expected["k1"] += 2
+    else:
+        expected["k1"] = 2
+    assert got == expected
