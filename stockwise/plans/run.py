@@ -241,18 +241,8 @@ class PlanRun:
 
     @stage
     def clustering_input(self) -> DataFrame:
-        """The eight clustering features, laid out deterministically.
-
-        A fixed hash partitioning and an in-partition sort by item make
-        the seeded K-Means fits repeatable between sessions.
-        """
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions", "8"))
-        return self._keep(
-            feat.clustering_input(self.demand_features)
-            .repartition(parts, "item_id")
-            .sortWithinPartitions("item_id"),
-            "clustering_input",
-        )
+        """The eight clustering features of the eligible items."""
+        return self._keep(feat.clustering_input(self.demand_features), "clustering_input")
 
     # ---- preprocessing -----------------------------------------------------
     @stage
