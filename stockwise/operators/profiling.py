@@ -56,7 +56,12 @@ def approx_percentiles(df: DataFrame, cols: list[str], qs=(0.25, 0.5, 0.75, 0.9,
     )
 
 
-def class_distribution(df: DataFrame, cols: list[str]) -> DataFrame:
+def class_distribution(df: DataFrame, cols: list[str], joint: bool = False) -> DataFrame:
+    """Items per value of each column (stacked), or per combination of values (joint)."""
+    if joint:
+        counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("items"))
+        total = F.sum("items").over(Window.partitionBy(F.lit(1)))
+        return counts.withColumn("pct", rint_round(F.lit(100.0) * F.col("items") / total, 2))
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], cols, "variable", "value"
     )

@@ -173,3 +173,15 @@ def coerce_columns(df: DataFrame, numeric: list[str], dates: list[str] | None =
 def unmatched_keys(df: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
     """Distinct keys of ``df`` that have no row in ``lookup``."""
     return df.select(*key).distinct().join(lookup.select(*key).distinct(), key, "left_anti")
+
+
+def require_columns(df: DataFrame, required: list[str]) -> None:
+    """Fail early, naming the columns a source lacks."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
+def many_to_one_violations(df: DataFrame, key: list[str]) -> DataFrame:
+    """Keys that occur on more than one row of a table that must be unique by key."""
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)

@@ -216,3 +216,41 @@ def item_trace(results: DataFrame, attributes: DataFrame, attrs: list[str]) -> D
         conflict = e if conflict is None else conflict | e
     traced = per_item.select("item_id", *attrs, conflict.alias("conflict"))
     return results.join(traced, "item_id", "left")
+
+
+def trailing_months(series: DataFrame, n: int, by_rows: bool = False) -> DataFrame:
+    """The last ``n`` months of a monthly series.
+
+    By calendar (default): months within ``n`` of the table's latest month.
+    By rows: each item's own last ``n`` rows, for series that end at
+    different months.
+    """
+    if by_rows:
+        w = Window.partitionBy("item_id").orderBy(F.desc("month"))
+        return series.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
+    last = series.agg(F.max("month").alias("m")).first()["m"]
+    if last is None:
+        return series
+    start = F.last_day(F.add_months(F.lit(last), -(n - 1)))
+    return series.filter(F.col("month") >= start)
+
+
+def series_split(series: DataFrame, h: int | None = 6, fraction: float | None = None) -> DataFrame:
+    """Mark each item's months as train or test.
+
+    With ``h``: the item's last ``h`` months are test (items need more
+    than ``h`` months).  With ``fraction``: the first ``floor(fraction*n)``
+    months are train, the rest test.
+    """
+    w = Window.partitionBy("item_id").orderBy("month")
+    counted = series.withColumns(
+        {"_i": F.row_number().over(w), "_n": F.count(F.lit(1)).over(Window.partitionBy("item_id"))}
+    )
+    if fraction is not None:
+        train = F.col("_i") <= F.floor(F.col("_n") * F.lit(fraction))
+        return counted.withColumn("is_train", train).drop("_i", "_n")
+    return (
+        counted.filter(F.col("_n") > F.lit(h))
+        .withColumn("is_train", F.col("_i") <= F.col("_n") - F.lit(h))
+        .drop("_i", "_n")
+    )
