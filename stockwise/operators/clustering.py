@@ -115,17 +115,23 @@ def _seed_plus_plus(df: DataFrame, cols: list[str], k: int, restarts: int, seed:
 
 
 def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_iter: int):
-    """Lloyd iterations for every restart together: one aggregation per iteration.
+    """Lloyd iterations for many runs together: one aggregation per iteration.
 
-    Rows are expanded by restart with their nearest centre (array
-    higher-order functions keep the expression size independent of k and
-    the number of features), then summed per (restart, cluster).
+    Rows are expanded by run with their nearest centre (array higher-order
+    functions keep the expression size independent of k and the number of
+    features), then summed per (run, cluster).  A run that has converged
+    is frozen and leaves the expansion, so late iterations only carry the
+    runs still moving.
     """
-    restarts, d = len(centers), len(cols)
+    d = len(cols)
+    centers = [c.copy() for c in centers]
+    inertia: list[float | None] = [None] * len(centers)
+    active = list(range(len(centers)))
     base = df.select(_vec(cols).alias("x")).persist()
-    inertia = [None] * restarts
     for _ in range(max_iter + 1):
-        cents = _lit_centres(centers)
+        if not active:
+            break
+        cents = _lit_centres([centers[i] for i in active])
         best = F.transform(cents, lambda cr, r: F.struct(r.alias("r"), _nearest(F.col("x"), cr).alias("b")))
         sums = (
             base.select("x", F.inline(best))
@@ -137,43 +143,61 @@ def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_it
             )
             .collect()
         )
-        new_centers = [c.copy() for c in centers]
-        inertia = [0.0] * restarts
+        moved = {i: centers[i].copy() for i in active}
+        w = {i: 0.0 for i in active}
         for row in sums:
-            r, c, n = row["r"], row["c"], row["n"]
-            inertia[r] += row["w"]
-            new_centers[r][c] = [row[f"s{j}"] / n for j in range(d)]
-        # Sums may be combined in a different order between iterations, so
-        # "unchanged" allows for the last bits of floating-point noise.
-        shift = max(float(np.max(np.abs(a - b))) for a, b in zip(new_centers, centers))
-        centers = new_centers
-        if shift <= 1e-10:
-            break
+            i = active[row["r"]]
+            w[i] += row["w"]
+            moved[i][row["c"]] = [row[f"s{j}"] / row["n"] for j in range(d)]
+        still = []
+        for i in active:
+            inertia[i] = w[i]
+            # Sums may be combined in a different order between iterations, so
+            # "unchanged" allows for the last bits of floating-point noise.
+            if float(np.max(np.abs(moved[i] - centers[i]))) > 1e-10:
+                still.append(i)
+            centers[i] = moved[i]
+        active = still
     base.unpersist()
     return centers, inertia
 
 
+def fit_kmeans_many(
+    df: DataFrame, cols: list[str], ks: list[int], restarts: int = 10, seed: int = 42,
+    max_iter: int = 300,
+) -> dict[int, np.ndarray]:
+    """Best-of-``restarts`` K-Means centroids for several k at once.
+
+    k-means++ seeding draws centres one at a time from hash-based random
+    numbers that depend only on the restart and the step, so the seeds for
+    a smaller k are a prefix of those for the largest k: one seeding pass
+    serves every k.  All (k, restart) runs then advance together, one
+    distributed aggregation per Lloyd iteration, and MLlib's estimator
+    (one start per job sequence, no restarts) is not needed.  Results do
+    not depend on partitioning or row order, and the same k and seed give
+    the same centroids whether fitted alone or in a sweep.  Each winner is
+    a Lloyd fixed point; clusters are numbered by ascending centroid
+    coordinate on the first column.
+    """
+    data = df.select("item_id", *cols)
+    seeds = _seed_plus_plus(data, cols, max(ks), restarts, seed)
+    runs = [(k, r) for k in ks for r in range(restarts)]
+    centers, inertia = _lloyd_all(data, cols, [seeds[r][:k] for k, r in runs], max_iter)
+    out = {}
+    for k in ks:
+        idx = [i for i, (kk, _) in enumerate(runs) if kk == k]
+        best = min(idx, key=lambda i: inertia[i] if inertia[i] is not None else np.inf)
+        winner = centers[best]
+        out[k] = winner[np.lexsort(winner.T[::-1])]
+    return out
+
+
 def fit_kmeans(
     df: DataFrame, cols: list[str], k: int, restarts: int = 10, seed: int = 42,
     max_iter: int = 300,
 ) -> np.ndarray:
-    """Centroids of the best of ``restarts`` k-means++ / Lloyd runs, renumbered.
-
-    All restarts advance together, so each Lloyd iteration is a single
-    distributed aggregation over the items (MLlib's estimator fits one
-    start per job sequence and has no restarts).  Random draws are hashes
-    of the item key, so the result does not depend on partitioning or
-    row order.  The winner is a Lloyd fixed point: every item is nearest
-    to its own centroid and each centroid is its members' mean.  Clusters
-    are numbered by ascending centroid coordinate on the first column.
-    """
-    data = df.select("item_id", *cols)
-    seeds = _seed_plus_plus(data, cols, k, restarts, seed)
-    centers, inertia = _lloyd_all(data, cols, seeds, max_iter)
-    best = int(np.argmin([w if w is not None else np.inf for w in inertia]))
-    winner = centers[best]
-    order = np.lexsort(winner.T[::-1])
-    return winner[order]
+    """Centroids of the best of ``restarts`` k-means++ / Lloyd runs for one k."""
+    return fit_kmeans_many(df, cols, [k], restarts, seed, max_iter)[k]
 
 
 def inertia_and_indices(labeled: DataFrame, cols: list[str], centers: np.ndarray) -> dict:

@@ -69,8 +69,9 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 10)) -> DataFra
     """Quality indices for k = 2..9; the labels of every k are written for inspection."""
     r = plan_run(spark, data_dir)
     rows, labels = [], None
+    fitted = cl.fit_kmeans_many(r.scaled, COLS, list(ks), r.cfg.kmeans_restarts, r.cfg.kmeans_seed)
     for k in ks:
-        centers = cl.fit_kmeans(r.scaled, COLS, k, r.cfg.kmeans_restarts, r.cfg.kmeans_seed)
+        centers = fitted[k]
         labeled = cl.assign_nearest(r.scaled, COLS, centers).persist()
         idx = cl.inertia_and_indices(labeled, COLS, centers)
         sil = cl.silhouette(labeled, COLS).agg(F.avg("s")).first()[0]
