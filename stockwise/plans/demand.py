@@ -13,7 +13,7 @@ from stockwise.operators import features as feat
 from stockwise.operators import preprocessing as pre
 from stockwise.operators import profiling as prof
 from stockwise.plans.run import plan_run
-from stockwise.sources import snapshots, storage
+from stockwise.sources import snapshots
 
 FEATURE_TABLE_COLUMNS = [*feat.FEATURE_COLUMNS, "frequency_class", "seasonality_class"]
 
@@ -28,7 +28,7 @@ def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features and two pattern classes per eligible item, written as a dated snapshot."""
     r = plan_run(spark, data_dir)
     table = _features_with_classes(r).select("item_id", *FEATURE_TABLE_COLUMNS)
-    path = storage.work_path(spark, "snapshots", "demand_features")
+    path = r.store("snapshots", "demand_features")
     snapshots.write_snapshot(table, path, r.cfg.as_of)
     return snapshots.read_snapshot(spark, path, r.cfg.as_of).drop("as_of")
 

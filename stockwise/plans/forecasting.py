@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockwise.operators import evaluation as ev
 from stockwise.operators import forecast as fc
 from stockwise.plans.run import plan_run
-from stockwise.sources import storage
 from stockwise.sources.broadcast import bounded_broadcast
 
 BASELINES = ["naive", "mean_3", "mean_6", "mean_12", "mean_24"]
@@ -108,7 +107,7 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     best = ev.best_by_wape(by_model, F.lit("all")).unionByName(
         ev.best_by_wape(by_cluster, F.col("cluster").cast("string"))
     )
-    base = storage.work_path(spark, "backtest", str(r.cfg.as_of))
+    base = r.store("backtest", str(r.cfg.as_of))
     by_cluster.write.mode("overwrite").parquet(f"{base}/accuracy_by_cluster")
     best.write.mode("overwrite").parquet(f"{base}/best_model")
     by_model.write.mode("overwrite").parquet(f"{base}/accuracy_by_model")
@@ -164,7 +163,7 @@ def intermittent_model_selection(spark: SparkSession, data_dir: str) -> DataFram
     r = plan_run(spark, data_dir)
     ranked = r.ranking_metrics.filter(F.col("model").isin(*SELECTION_MODELS))
     winners = ev.best_per_item(ranked)
-    base = storage.work_path(spark, "model_selection", str(r.cfg.as_of))
+    base = r.store("model_selection", str(r.cfg.as_of))
     ev.backtest_table(
         r.all_forecasts.filter(F.col("model").isin(*SELECTION_MODELS)), r.item_arrays, r.cfg.test_months
     ).write.mode("overwrite").parquet(f"{base}/forecasts")

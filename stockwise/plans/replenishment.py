@@ -14,7 +14,7 @@ from stockwise.operators import items as it
 from stockwise.operators import policy as pol
 from stockwise.operators import series as ser
 from stockwise.plans.run import plan_run
-from stockwise.sources import delimited, snapshots, storage
+from stockwise.sources import delimited, snapshots
 
 
 def _run(spark, data_dir, as_of=None):
@@ -104,7 +104,7 @@ def stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item master, also written as the dated item-master snapshot."""
     r = _run(spark, data_dir)
-    path = storage.work_path(spark, "snapshots", "item_master")
+    path = r.store("snapshots", "item_master")
     snapshots.write_snapshot(r.item_master, path, r.cfg.as_of)
     return snapshots.read_snapshot(spark, path, r.cfg.as_of).select(*it.ITEM_MASTER_COLUMNS)
 
@@ -184,16 +184,16 @@ def purchase_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     r = _run(spark, data_dir)
     as_of = r.cfg.as_of
-    master_path = storage.work_path(spark, "snapshots", "item_master")
+    master_path = r.store("snapshots", "item_master")
     snapshots.write_snapshot(r.item_master, master_path, as_of)
-    advice_path = storage.work_path(spark, "snapshots", "purchase_advice")
+    advice_path = r.store("snapshots", "purchase_advice")
     advice = snapshots.nullify_non_finite(
         r.purchase_advice.select(*pol.ADVICE_COLUMNS, *[c for c in pol.RISK_COLUMNS if c not in pol.ADVICE_COLUMNS])
     )
     snapshots.write_snapshot(advice, advice_path, as_of)
     written = snapshots.read_snapshot(spark, advice_path, as_of).drop("as_of")
-    snapshots.upsert_table(spark, storage.work_path(spark, "published", "purchase_advice"), written, ["item_id"])
-    delimited.write_delimited(written, storage.work_path(spark, "exports", f"purchase_advice_{as_of}"))
+    snapshots.upsert_table(spark, r.store("published", "purchase_advice"), written, ["item_id"])
+    delimited.write_delimited(written, r.store("exports", f"purchase_advice_{as_of}"))
     return written.select(*pol.ADVICE_COLUMNS)
 
 
@@ -205,7 +205,7 @@ def brand_purchase_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligibility per item, also written as the dated eligibility snapshot."""
     r = _run(spark, data_dir)
-    path = storage.work_path(spark, "snapshots", "forecast_eligibility")
+    path = r.store("snapshots", "forecast_eligibility")
     snapshots.write_snapshot(r.forecast_eligibility, path, r.cfg.as_of)
     return snapshots.read_snapshot(spark, path, r.cfg.as_of).drop("as_of")
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import hashlib
 import threading
 import uuid
 
@@ -63,6 +64,17 @@ class PlanRun:
         self._lock = threading.RLock()
         self._workdir: str | None = None
 
+    @property
+    def extract_key(self) -> str:
+        """Folder name of this extract: its base name and a short hash of its path."""
+        path = self.data_dir.rstrip("/")
+        digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
+        return f"{path.rsplit('/', 1)[-1]}-{digest}"
+
+    def store(self, *parts: str) -> str:
+        """Location of a written table (snapshot, published version, export) of this extract."""
+        return storage.work_path(self.spark, "extracts", self.extract_key, *parts)
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write a stage table once and continue from the written copy."""
         if self._workdir is None:

@@ -9,7 +9,7 @@ from stockwise.functions import rint_round
 from stockwise.operators import clustering as cl
 from stockwise.operators import features as feat
 from stockwise.plans.run import plan_run
-from stockwise.sources import snapshots, storage
+from stockwise.sources import snapshots
 from stockwise.sources.broadcast import bounded_broadcast
 
 COLS = feat.CLUSTER_FEATURES
@@ -44,25 +44,25 @@ def demand_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = segments_with_catalog(spark, data_dir).select(
         "item_id", "cluster", "description", "candidate_models", "distance"
     )
-    snapshots.write_snapshot(out, storage.work_path(spark, "snapshots", "segments"), as_of)
+    snapshots.write_snapshot(out, r.store("snapshots", "segments"), as_of)
     snapshots.write_snapshot(
         demand.preprocessing_report(spark, data_dir),
-        storage.work_path(spark, "snapshots", "preprocessing_report"), as_of,
+        r.store("snapshots", "preprocessing_report"), as_of,
     )
     centers = spark.createDataFrame(
         [(i, *[float(v) for v in c]) for i, c in enumerate(r.centers)],
         ", ".join(["cluster int", *[f"{c} double" for c in COLS]]),
     )
-    snapshots.write_snapshot(centers, storage.work_path(spark, "snapshots", "centroids"), as_of)
+    snapshots.write_snapshot(centers, r.store("snapshots", "centroids"), as_of)
     snapshots.write_snapshot(
         cluster_relative_profile(spark, data_dir),
-        storage.work_path(spark, "snapshots", "cluster_profile"), as_of,
+        r.store("snapshots", "cluster_profile"), as_of,
     )
     snapshots.write_snapshot(
         attach_segments(spark, data_dir),
-        storage.work_path(spark, "snapshots", "item_master_segments"), as_of,
+        r.store("snapshots", "item_master_segments"), as_of,
     )
-    return snapshots.read_snapshot(spark, storage.work_path(spark, "snapshots", "segments"), as_of).drop("as_of")
+    return snapshots.read_snapshot(spark, r.store("snapshots", "segments"), as_of).drop("as_of")
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 10)) -> DataFrame:
@@ -79,7 +79,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 10)) -> DataFra
         part = labeled.select(F.lit(k).alias("k"), "item_id", "cluster")
         labels = part if labels is None else labels.unionByName(part)
         labeled.unpersist()
-    labels.write.mode("overwrite").parquet(storage.work_path(spark, "kmeans_sweep_labels", str(r.cfg.as_of)))
+    labels.write.mode("overwrite").parquet(r.store("kmeans_sweep_labels", str(r.cfg.as_of)))
     df = spark.createDataFrame(
         rows, "k int, inertia double, silhouette double, calinski_harabasz double, davies_bouldin double"
     )
