@@ -34,15 +34,18 @@ def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency, seasonality, intermittency, recency, variability, trend and concentration classes."""
     return plan_run(spark, data_dir).pattern_classes
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact percentiles of every numeric demand feature."""
     r = plan_run(spark, data_dir)
     return prof.describe_columns(r.demand_features, feat.FEATURE_COLUMNS)
 
 
 def approx_demand_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of every numeric demand feature (bounded memory)."""
     r = plan_run(spark, data_dir)
     return prof.approx_percentiles(r.demand_features, feat.FEATURE_COLUMNS)
 
@@ -65,6 +68,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of demand features, flagging strong pairs."""
     r = plan_run(spark, data_dir)
     return prof.correlations(
         r.demand_features, feat.FEATURE_COLUMNS, r.cfg.correlation_threshold
@@ -72,12 +76,14 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which demand features to keep, dropping any strongly correlated with an earlier one."""
     r = plan_run(spark, data_dir)
     corr = prof.correlations(r.demand_features, feat.FEATURE_COLUMNS, r.cfg.correlation_threshold)
     return prof.prune_correlated(corr, feat.FEATURE_COLUMNS)
 
 
 def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustering features profiled within each demand-frequency class."""
     r = plan_run(spark, data_dir)
     grouped = r.clustering_input.join(
         r.pattern_classes.select("item_id", "frequency_class"), "item_id"
@@ -86,22 +92,27 @@ def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items in 30 equal-width bins per clustering feature."""
     return prof.histogram(plan_run(spark, data_dir).clustering_input, feat.CLUSTER_FEATURES, 30)
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts per clustering feature."""
     return prof.box_summary(plan_run(spark, data_dir).clustering_input, feat.CLUSTER_FEATURES)
 
 
 def distribution_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape diagnostics per clustering feature: corrected skewness, kurtosis, tail ratios."""
     return plan_run(spark, data_dir).input_diagnostics
 
 
 def winsorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clustering features with heavy tails clipped at two interquartile ranges."""
     return plan_run(spark, data_dir).winsorized.select("item_id", *feat.CLUSTER_FEATURES)
 
 
 def transform_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log1p, Yeo-Johnson or no transform per clustering feature, from its clipped shape."""
     return plan_run(spark, data_dir).transform_plan
 
 
@@ -114,10 +125,12 @@ def yeo_johnson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transformed clustering features scaled by median and interquartile range."""
     return plan_run(spark, data_dir).scaled.select("item_id", *feat.CLUSTER_FEATURES)
 
 
 def scale_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled features whose spread could dominate distance-based clustering."""
     return pre.scale_dominance(plan_run(spark, data_dir).scaled, feat.CLUSTER_FEATURES)
 
 

@@ -46,37 +46,45 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-step-ahead naive and moving-average forecasts for each holdout month."""
     r = plan_run(spark, data_dir)
     return fc.rolling_baselines(r.forecast_series, r.cfg.test_months)
 
 
 def fixed_origin_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat baseline forecasts from the end of training (last value, trailing means)."""
     return plan_run(spark, data_dir).baselines
 
 
 def croston_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Croston, Syntetos-Boylan and TSB forecasts per item, flat over the holdout."""
     return plan_run(spark, data_dir).croston
 
 
 def croston_optimized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Croston forecast with smoothing constants chosen per item by one-step squared error."""
     return plan_run(spark, data_dir).croston_optimized
 
 
 def imapa_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IMAPA forecast per item over several temporal aggregation levels."""
     return plan_run(spark, data_dir).imapa
 
 
 def operational_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model forecasts as whole non-negative units per holdout month."""
     r = plan_run(spark, data_dir)
     models = r.all_forecasts.filter(F.col("model").isin(*SELECTION_MODELS))
     return fc.operational_units(models, r.cfg.test_months)
 
 
 def horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and model: holdout actual and forecast totals with errors and direction."""
     return plan_run(spark, data_dir).horizon_errors
 
 
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE, WAPE and bias of every fixed-origin model on six-month totals."""
     return ev.accuracy(plan_run(spark, data_dir).horizon_errors, ["model"])
 
 
@@ -85,10 +93,12 @@ def _clustered_errors(r) -> DataFrame:
 
 
 def accuracy_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy measures per demand segment and model."""
     return ev.accuracy(_clustered_errors(plan_run(spark, data_dir)), ["cluster", "model"])
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest-WAPE model overall and within each demand segment."""
     r = plan_run(spark, data_dir)
     overall = ev.best_by_wape(ev.accuracy(r.horizon_errors, ["model"]), F.lit("all"))
     per = ev.best_by_wape(
@@ -115,32 +125,39 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirty item-model pairs with the largest absolute six-month error."""
     return ev.largest_errors(plan_run(spark, data_dir).horizon_errors, 30)
 
 
 def item_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and model: monthly MSE, RMSE, MAE and MAPE over the holdout."""
     return ev.item_accuracy(plan_run(spark, data_dir).month_metrics)
 
 
 def total_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit of six-month totals per model across items: MAE, RMSE, MAPE and R squared."""
     return ev.total_fit_metrics(plan_run(spark, data_dir).horizon_errors)
 
 
 def item_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and model ranking metrics, with a ranking WAPE that handles zero demand."""
     return plan_run(spark, data_dir).ranking_metrics
 
 
 def best_model_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One winning model per item from its holdout ranking metrics."""
     return ev.best_per_item(plan_run(spark, data_dir).ranking_metrics).select(
         "item_id", "model", "ranking_wape", "abs_error_total", "rmse", "forecast_total"
     )
 
 
 def winner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model wins and how well its winners do."""
     return ev.winner_summary(ev.best_per_item(plan_run(spark, data_dir).ranking_metrics))
 
 
 def rolling_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the rolling one-step baselines, kept apart from fixed-origin models."""
     r = plan_run(spark, data_dir)
     rolled = fc.rolling_baselines(r.forecast_series, r.cfg.test_months)
     totals = rolled.groupBy("item_id", "model").agg(

@@ -24,6 +24,7 @@ ADVICE_DECIMALS = {
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per catalogue column, only columns that have any."""
     return q.null_profile(plan_run(spark, data_dir).src.articles)
 
 
@@ -60,10 +61,12 @@ def _advice(spark, data_dir):
 
 
 def decimal_overflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice columns whose values do not fit their target decimal type."""
     return q.decimal_overflow_report(_advice(spark, data_dir), ADVICE_DECIMALS)
 
 
 def decimal_overflow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst rows of each advice column that overflows its decimal type."""
     return q.decimal_overflow_rows(_advice(spark, data_dir), ADVICE_DECIMALS, "item_id", 20)
 
 
@@ -76,9 +79,11 @@ def negative_demand_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: months with ledger rows, net total, positive months and gaps."""
     return q.series_completeness(plan_run(spark, data_dir).monthly_totals)
 
 
 def customer_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer codes written under more than one exact name."""
     return q.customer_name_conflicts(plan_run(spark, data_dir).src.billing_headers)
 

@@ -27,6 +27,7 @@ def _catalog(r) -> DataFrame:
 
 
 def segments_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment labels and distances with the catalogue's description and candidate models."""
     r = plan_run(spark, data_dir)
     return r.segments.select("item_id", "cluster", "distance").join(_catalog(r), "cluster", "left")
 
@@ -90,6 +91,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 10)) -> DataFra
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean Euclidean silhouette of the demand segments over all items."""
     r = plan_run(spark, data_dir)
     s = cl.silhouette(r.segments, COLS)
     return s.agg(
@@ -119,6 +121,7 @@ def sampled_silhouette(spark: SparkSession, data_dir: str, sample_size: int = 20
 
 
 def cluster_quality_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia, Calinski-Harabasz and Davies-Bouldin indices of the demand segments."""
     r = plan_run(spark, data_dir)
     idx = cl.inertia_and_indices(r.segments, COLS, r.centers)
     return spark.createDataFrame(
@@ -128,20 +131,24 @@ def cluster_quality_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_relative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's feature means in standard deviations from the overall mean."""
     r = plan_run(spark, data_dir)
     unscaled = r.clustering_input.join(r.labels, "item_id")
     return cl.relative_profile(unscaled, COLS)
 
 
 def cluster_top_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that most distinguish each segment."""
     return cl.top_variables(cluster_relative_profile(spark, data_dir), 5)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item scores on the first three principal components of the scaled features."""
     return cl.pca_projection(plan_run(spark, data_dir).scaled, COLS, 3)
 
 
 def cluster_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items per segment with its description and candidate models."""
     r = plan_run(spark, data_dir)
     counts = r.labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("items"))
     total = r.labels.count()
