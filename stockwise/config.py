@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 
 def month_end(d: dt.date) -> dt.date:
+    """Last day of the month of ``d``."""
     nxt = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
     return nxt - dt.timedelta(days=1)
 

@@ -364,6 +364,7 @@ def relative_profile(labeled: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def top_variables(profile: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` variables with the largest absolute z per cluster (NULL z last, then by name)."""
     w = Window.partitionBy("cluster").orderBy(
         F.desc_nulls_last(F.abs("z")), F.asc("variable")
     )

@@ -65,6 +65,7 @@ def accuracy(errors: DataFrame, by: list[str]) -> DataFrame:
 
 
 def best_by_wape(acc: DataFrame, scope: Column) -> DataFrame:
+    """Per scope, the model with the lowest rounded WAPE (NULL last, ties to the first name)."""
     w = Window.partitionBy("scope").orderBy(F.asc_nulls_last("wape"), F.asc("model"))
     return (
         acc.withColumn("scope", scope)
@@ -104,6 +105,7 @@ def month_metrics(forecasts: DataFrame, arrays: DataFrame) -> DataFrame:
 
 
 def item_accuracy(metrics: DataFrame) -> DataFrame:
+    """Per item and model: MSE, RMSE, MAE and MAPE over the holdout months."""
     return metrics.select("item_id", "model", "mse", "rmse", "mae", "mape")
 
 
@@ -132,6 +134,7 @@ def ranking_metrics(metrics: DataFrame) -> DataFrame:
 
 
 def best_per_item(ranked: DataFrame, models: list[str] | None = None) -> DataFrame:
+    """Winning model per item by ranking WAPE, absolute error, RMSE, forecast total, then name."""
     src = ranked if models is None else ranked.filter(F.col("model").isin(*models))
     w = Window.partitionBy("item_id").orderBy(
         F.asc_nulls_last("ranking_wape"), F.asc_nulls_last("abs_error_total"),
@@ -141,6 +144,7 @@ def best_per_item(ranked: DataFrame, models: list[str] | None = None) -> DataFra
 
 
 def winner_summary(winners: DataFrame) -> DataFrame:
+    """Per winning model: items, share, mean and median finite ranking WAPE, mean MAE and RMSE, totals."""
     n_all = F.sum("items").over(Window.partitionBy(F.lit(1)))
     finite = F.when(F.col("ranking_wape") != F.lit(INF), F.col("ranking_wape"))
     g = winners.groupBy("model").agg(
@@ -167,6 +171,7 @@ def winner_summary(winners: DataFrame) -> DataFrame:
 
 
 def total_fit_metrics(errors: DataFrame) -> DataFrame:
+    """Per model over item totals: MAE, RMSE, MAPE as a fraction and R squared."""
     g = errors.groupBy("model").agg(
         F.count(F.lit(1)).alias("items"),
         F.avg("abs_error").alias("mae"),
@@ -182,6 +187,7 @@ def total_fit_metrics(errors: DataFrame) -> DataFrame:
 
 
 def largest_errors(errors: DataFrame, n: int = 30) -> DataFrame:
+    """The ``n`` item-model rows with the largest absolute error, with their position."""
     key = [rint_round(F.col("abs_error"), 9).desc(), F.asc("item_id"), F.asc("model")]
     top = errors.orderBy(*key).limit(n)
     w = Window.orderBy(*key)

@@ -128,6 +128,7 @@ def demand_features(window_series: DataFrame, months: int = 24) -> DataFrame:
 
 
 def frequency_class(positive) -> F.Column:
+    """Demand-frequency class from the number of months with sales."""
     return first_match(
         [(positive >= 18, "high"), (positive >= 12, "medium"), (positive >= 6, "low"),
          (positive >= 3, "sporadic")],
@@ -136,6 +137,7 @@ def frequency_class(positive) -> F.Column:
 
 
 def seasonality_class(corr) -> F.Column:
+    """Seasonality class from the year-over-year correlation."""
     c = round9(corr)
     return first_match(
         [(corr.isNull(), "not_evaluable"), (c >= 0.70, "strong"), (c >= 0.40, "moderate"),
@@ -145,10 +147,12 @@ def seasonality_class(corr) -> F.Column:
 
 
 def intermittency_class(run) -> F.Column:
+    """Intermittency class from the longest run of zero months."""
     return first_match([(run <= 2, "low"), (run <= 5, "moderate"), (run <= 11, "high")], "critical")
 
 
 def recency_class(months) -> F.Column:
+    """Recency class from the months since the last sale."""
     return first_match(
         [(months <= 1, "very_recent"), (months <= 3, "recent"), (months <= 6, "moderate"),
          (months <= 12, "old")],
@@ -157,21 +161,25 @@ def recency_class(months) -> F.Column:
 
 
 def variability_class(cv) -> F.Column:
+    """Variability class from a coefficient of variation."""
     c = round9(cv)
     return first_match([(c <= 0.5, "low"), (c <= 1, "moderate"), (c <= 2, "high")], "extreme")
 
 
 def trend_class(slope, band: float = 0.10) -> F.Column:
+    """Trend class from the least-squares slope."""
     s = round9(slope)
     return first_match([(s > band, "rising"), (s < -band, "falling")], "stable")
 
 
 def concentration_class(value) -> F.Column:
+    """Concentration class from the top-3 to mean ratio."""
     v = round9(value)
     return first_match([(v <= 1.5, "low"), (v <= 3, "moderate")], "high")
 
 
 def pattern_classes(features: DataFrame) -> DataFrame:
+    """All demand-pattern classes of a feature table."""
     c = F.col
     return features.select(
         "item_id",

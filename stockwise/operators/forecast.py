@@ -86,6 +86,7 @@ def optimized_ses(arr: Column, grid=ALPHA_GRID) -> Column:
 
 
 def demand_parts(train: Column) -> dict[str, Column]:
+    """Sizes (positive values) and 1-based positions of demand in a training array."""
     sizes = F.filter(train, lambda x: x > 0)
     positions = F.filter(
         F.transform(train, lambda x, i: F.when(x > 0, i + 1)), lambda p: p.isNotNull()

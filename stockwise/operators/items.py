@@ -23,6 +23,7 @@ def active_items(articles: DataFrame) -> DataFrame:
 
 
 def stocked_brand_names(brand_params: DataFrame) -> DataFrame:
+    """Distinct trimmed upper-case brand names flagged as stocked."""
     return (
         brand_params.filter(F.coalesce(F.col("stocked"), F.lit(False)))
         .select(clean_key("brand").alias("stocked_name"))
@@ -153,6 +154,7 @@ def coverage_targets(master: DataFrame, brand_params: DataFrame) -> DataFrame:
 
 
 def brand_item_counts(articles: DataFrame) -> DataFrame:
+    """Catalogue items per non-blank brand (trimmed, upper-cased)."""
     return (
         articles.filter(has_text("brand"))
         .groupBy(clean_key("brand").alias("brand"))
@@ -187,6 +189,7 @@ TRIPLE = ["category", "subcategory", "item_type"]
 
 
 def lifecycle_template(master: DataFrame) -> DataFrame:
+    """Distinct category triples with an empty life-cycle column."""
     return master.select(*TRIPLE).distinct().withColumn(
         "lifecycle_months", F.lit(None).cast("int")
     )
@@ -212,6 +215,7 @@ def attach_lifecycle(master: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def first_items_per_brand(master: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` items by code for every non-blank brand, with their position."""
     w = Window.partitionBy("brand").orderBy("item_id")
     return (
         master.filter(has_text("brand"))

@@ -56,6 +56,7 @@ def revision_aggregate(headers: DataFrame, columns: list[str] | None = None) ->
 
 
 def finish_revisions(state: DataFrame) -> DataFrame:
+    """Unpack the per-document aggregate into header columns and a version count."""
     return state.select(
         *DOC_KEY, "s.*", F.size("fps").cast("long").alias("versions")
     ).withColumn("cancelled", flag_is("cancelled", "Y"))

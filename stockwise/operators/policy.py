@@ -16,6 +16,7 @@ from stockwise.sources.broadcast import bounded_broadcast
 
 
 def demand_rate(cfg: PlanConfig):
+    """Mean monthly demand ``d`` over the day-exact window."""
     return F.col("units_window") / F.lit(float(cfg.window_months))
 
 
@@ -85,6 +86,7 @@ def running_share(values: DataFrame, cfg: PlanConfig, buckets: int = 64) -> Data
 
 
 def abc_criticality(esv: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """ABC class from the inclusive running share of value (value desc, then item)."""
     ranked = running_share(esv.select("item_id", "value"), cfg)
     rs = round9(F.col("running_share"))
     cls = first_match(
@@ -99,6 +101,7 @@ def abc_criticality(esv: DataFrame, cfg: PlanConfig) -> DataFrame:
 
 
 def months_with_sales(master: DataFrame, monthly: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Months with positive net sales among the calendar window, per item."""
     lo, hi = min(cfg.calendar_window), max(cfg.calendar_window)
     counts = monthly.filter(
         F.col("month").between(F.lit(lo), F.lit(hi)) & (F.col("qty") > 0)
@@ -109,6 +112,7 @@ def months_with_sales(master: DataFrame, monthly: DataFrame, cfg: PlanConfig) ->
 
 
 def supply_type(master: DataFrame, monthly: DataFrame, esv: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Supply type from months with sales and, for rare sellers, estimated value."""
     m = months_with_sales(master, monthly, cfg).join(esv.select("item_id", "value"), "item_id", "left")
     n = F.col("months_with_sales")
     kind = first_match(
@@ -128,6 +132,7 @@ def supply_type(master: DataFrame, monthly: DataFrame, esv: DataFrame, cfg: Plan
 
 
 def stock_cover(master: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Months of cover (on hand / d) and a class for items without demand."""
     d = demand_rate(cfg)
     recent = F.col("last_purchase_date") >= F.lit(add_months(cfg.as_of, -cfg.infinite_new_months))
     u = F.col("units_window")
@@ -229,6 +234,7 @@ RISK_COLUMNS = [
 
 
 def brand_priority(advice: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Per brand: counts of urgent and evaluate items, summed values and a priority."""
     score = F.col("risk_score")
     prio = first_match(
         [
@@ -255,6 +261,7 @@ def brand_priority(advice: DataFrame, cfg: PlanConfig) -> DataFrame:
 
 
 def recent_sales_ratio(master: DataFrame, monthly: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Mean of the recent months and its ratio to the window rate."""
     recent = cfg.history_months[-cfg.recent_months:]
     lo, hi = min(recent), max(recent)
     sums = monthly.filter(F.col("month").between(F.lit(lo), F.lit(hi))).groupBy("item_id").agg(

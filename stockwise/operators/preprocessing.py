@@ -27,6 +27,7 @@ def _corrected_shape(n, g1, g2, m2):
 
 
 def distribution_diagnostics(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Per variable shape statistics with bias-corrected skewness and kurtosis."""
     long = to_long(df, cols).filter(F.col("value").isNotNull())
     g = long.groupBy("variable").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
@@ -69,6 +70,7 @@ def fit_winsor_bounds(diag: DataFrame, factor: float = 2.0) -> dict[str, tuple[f
 
 
 def apply_clip(df: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
+    """Clip each variable to its bounds."""
     return df.withColumns(
         {c: F.least(F.greatest(F.col(c), F.lit(lo)), F.lit(hi)) for c, (lo, hi) in bounds.items()}
     )
@@ -159,6 +161,7 @@ def fit_yeo_johnson(df: DataFrame, cols: list[str], lo: float = -5.0, hi: float
 
 
 def apply_transforms(df: DataFrame, plan: dict[str, str], lambdas: dict[str, float]) -> DataFrame:
+    """Apply log1p or Yeo-Johnson per variable as planned."""
     cols = {}
     for c, how in plan.items():
         if how == "log1p":
@@ -185,12 +188,14 @@ def fit_robust_scale(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, f
 
 
 def apply_robust_scale(df: DataFrame, params: dict[str, tuple[float, float]]) -> DataFrame:
+    """Subtract the median and divide by the interquartile range per variable."""
     return df.withColumns(
         {c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in params.items()}
     )
 
 
 def scale_dominance(scaled: DataFrame, cols: list[str]) -> DataFrame:
+    """Range and deviation per scaled variable, flagging those that dominate distances."""
     long = to_long(scaled, cols)
     g = long.groupBy("variable").agg(
         F.min("value").alias("min"), F.max("value").alias("max"),

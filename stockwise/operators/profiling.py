@@ -18,12 +18,14 @@ DESCRIBE_QS = (0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 
 
 def to_long(df: DataFrame, cols: list[str], ids: list[str] | None = None) -> DataFrame:
+    """Unpivot numeric columns to ``(ids..., variable, value)`` rows as doubles."""
     ids = ids or []
     typed = df.select(*ids, *[F.col(c).cast("double").alias(c) for c in cols])
     return typed.unpivot(ids, cols, "variable", "value")
 
 
 def describe_columns(df: DataFrame, cols: list[str], qs=DESCRIBE_QS) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact percentiles per column."""
     long = to_long(df, cols)
     names = [f"p{round(q * 100)}" for q in qs]
     g = long.groupBy("variable").agg(
@@ -122,6 +124,7 @@ def prune_correlated(corr: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def group_profile(df: DataFrame, by: str, cols: list[str], places: int = 0) -> DataFrame:
+    """Per group and variable: size, share, mean, median, deviation and extremes."""
     long = to_long(df, cols, [by])
     n_all = df.count()
     g = long.groupBy(by, "variable").agg(
@@ -176,6 +179,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
 
 
 def box_summary(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Quartiles, 1.5 IQR whiskers and outlier counts per variable."""
     long = to_long(df, cols).filter(F.col("value").isNotNull())
     q = long.groupBy("variable").agg(
         F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")

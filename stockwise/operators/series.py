@@ -75,6 +75,7 @@ def window_sum(series: DataFrame, months: list[dt.date], name: str) -> DataFrame
 
 
 def month_header(d: dt.date) -> str:
+    """``YYYY_MM`` column name of a month."""
     return f"{d.year:04d}_{d.month:02d}"
 
 

@@ -403,6 +403,7 @@ def plan_run(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> P
 
 
 def at(as_of: dt.date) -> PlanConfig:
+    """The default configuration with another as-of date."""
     return DEFAULT.with_as_of(as_of)
 
 

@@ -423,6 +423,7 @@ LEFT JOIN sparse x ON x.item_id = a.item_id AND x.month = m.month
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL by job name."""
     return {
         "brand_item_counts": BRAND_ITEM_COUNTS_SQL,
         "active_stocked_items": ACTIVE_STOCKED_ITEMS_SQL,

@@ -25,6 +25,7 @@ _COMMON = {
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
+    """Write a table as semicolon-separated UTF-8 part files with a header row."""
     (
         df.write.mode("overwrite")
         .options(**_COMMON)
@@ -37,6 +38,7 @@ def write_delimited(df: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read semicolon-separated text with a declared schema."""
     return (
         spark.read.schema(schema)
         .options(**_COMMON)

@@ -23,6 +23,7 @@ def read_jdbc(
     properties: dict[str, str] | None = None,
     fetch_size: int = 10_000,
 ) -> DataFrame:
+    """Read a table over JDBC in ``num_partitions`` parallel range queries."""
     return spark.read.jdbc(
         url=url,
         table=table,

@@ -24,6 +24,7 @@ from stockwise.sources import storage
 
 
 def write_snapshot(df: DataFrame, path: str, as_of: dt.date) -> None:
+    """Write ``df`` as the ``as_of`` partition of a dated store, replacing only that date."""
     (
         df.withColumn("as_of", F.lit(as_of))
         .write.mode("overwrite")
@@ -34,6 +35,7 @@ def write_snapshot(df: DataFrame, path: str, as_of: dt.date) -> None:
 
 
 def read_snapshot(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
+    """Read a dated store, optionally one date."""
     df = spark.read.parquet(path)
     return df if as_of is None else df.filter(F.col("as_of") == F.lit(as_of))
 
@@ -49,6 +51,7 @@ def nullify_non_finite(df: DataFrame) -> DataFrame:
 
 
 def committed_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
+    """Version numbers whose commit marker exists, ascending."""
     out = []
     for name in storage.list_dirs(spark, path):
         if name.startswith("version="):
@@ -59,6 +62,7 @@ def committed_versions(spark: SparkSession, path: str, marker: str = "_SUCCESS")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed version of a versioned table, or None."""
     versions = committed_versions(spark, path)
     if not versions:
         return None

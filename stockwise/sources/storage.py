@@ -41,6 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the shared working folder."""
     return "/".join([shared_dir(spark), "stockwise", *parts])
 
 
@@ -56,11 +57,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system of the shared folder."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a folder (empty if it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -68,6 +71,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (markers, reports)."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -77,6 +81,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small text file, or None when it does not exist."""
     if not exists(spark, path):
         return None
     return "\n".join(r.value for r in spark.read.text(path).collect())

@@ -81,6 +81,7 @@ SHEETS = ("salespeople", "brand_params", "lifecycle_params", "cluster_catalog")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a source table inside an extract folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -23,6 +23,7 @@ STATE_COLUMNS = ["doc_kind", "doc_id", "doc_date", "cancelled", "customer_id", "
 
 def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
                        checkpoint_dir: str, files_per_trigger: int = 1, buckets: int = 64):
+    """Start the header-revision stream; it processes what is available and stops."""
     stream = (
         spark.readStream.schema(SCHEMAS["billing_headers"])
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -45,4 +46,5 @@ def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_header_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current header table."""
     return snapshots.read_bucketed(spark, table_dir).select(*STATE_COLUMNS)

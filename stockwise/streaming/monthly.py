@@ -63,6 +63,7 @@ def header_events(headers: DataFrame) -> DataFrame:
 
 
 def line_events(lines: DataFrame) -> DataFrame:
+    """Sales lines as events with cleaned item codes and row fingerprints."""
     fp = row_fingerprint(lines)
     return lines.select(
         "doc_kind", "doc_id", F.lit("L").alias("rec"),
@@ -90,6 +91,7 @@ def _contribution(doc_kind: str, state: dict, start: str, end: str) -> dict:
 
 
 def document_deltas(cfg: PlanConfig):
+    """The state function: per bucket of documents, emit item-month deltas."""
     start, end = cfg.history_start.isoformat(), cfg.as_of.isoformat()
 
     def fn(key, pdfs, group_state):
@@ -143,6 +145,7 @@ def merge_deltas(current: DataFrame | None, summed: DataFrame) -> DataFrame:
 def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, table_dir: str,
                         checkpoint_dir: str, cfg: PlanConfig, files_per_trigger: int = 1,
                         buckets: int = 512, table_buckets: int = 64):
+    """Start the item-month sales stream; it processes what is available and stops."""
     lines = (
         spark.readStream.schema(SCHEMAS["billing_lines"])
         .option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
@@ -176,5 +179,6 @@ def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, t
 
 
 def read_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current item-month sales table."""
     current = snapshots.read_bucketed(spark, table_dir)
     return current.select("item_id", "month", "qty", F.col("lines").cast("long").alias("lines"))

@@ -22,6 +22,7 @@ VISIT_COLUMNS = [f.name for f in SCHEMAS["visit_log"].fields]
 
 
 def split_visits(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted visits (follow-up date only when flagged) and rejected ones with a reason."""
     ok = has_text("comment")
     accepted = batch.filter(ok).withColumn(
         "follow_up_date",
@@ -69,4 +70,5 @@ def start_visit_ingest(
 
 
 def read_visits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The visit table as appended so far."""
     return spark.read.schema(SCHEMAS["visit_log"]).parquet(table_dir).select(*VISIT_COLUMNS)
