@@ -163,9 +163,10 @@ def upsert_bucketed(spark: SparkSession, path: str, updates: DataFrame, key: lis
     else:
         merged = fresh.unionByName(current.join(fresh.select(*key), key, "left_anti"))
     target = f"{path}/version={version}"
-    merged.withColumn("bucket", key_bucket(key, buckets)).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(target)
+    # One task per bucket, so each bucket folder gets one file per version.
+    merged.withColumn("bucket", key_bucket(key, buckets)).repartition("bucket").write.mode(
+        "overwrite"
+    ).partitionBy("bucket").parquet(target)
     # A touched bucket whose rows all went away still needs a (empty) folder
     # in this version, or readers would fall back to its older content.
     written = {

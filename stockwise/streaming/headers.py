@@ -22,7 +22,7 @@ STATE_COLUMNS = ["doc_kind", "doc_id", "doc_date", "cancelled", "customer_id", "
 
 
 def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
-                       checkpoint_dir: str, files_per_trigger: int = 1, buckets: int = 64):
+                       checkpoint_dir: str, files_per_trigger: int = 1, buckets: int = 16):
     """Start the header-revision stream; it processes what is available and stops."""
     stream = (
         spark.readStream.schema(SCHEMAS["billing_headers"])
@@ -32,9 +32,12 @@ def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
     changed = revision_aggregate(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert_bucketed(
-            spark, table_dir, finish_revisions(batch), DOC_KEY, batch_id, buckets
-        )
+        # Several actions read the batch; keep it so the aggregation runs once.
+        updates = finish_revisions(batch).persist()
+        try:
+            snapshots.upsert_bucketed(spark, table_dir, updates, DOC_KEY, batch_id, buckets)
+        finally:
+            updates.unpersist()
 
     return (
         changed.writeStream.outputMode("update")

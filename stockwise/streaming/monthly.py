@@ -144,7 +144,7 @@ def merge_deltas(current: DataFrame | None, summed: DataFrame) -> DataFrame:
 
 def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, table_dir: str,
                         checkpoint_dir: str, cfg: PlanConfig, files_per_trigger: int = 1,
-                        buckets: int = 512, table_buckets: int = 64):
+                        buckets: int = 512, table_buckets: int = 16):
     """Start the item-month sales stream; it processes what is available and stops."""
     lines = (
         spark.readStream.schema(SCHEMAS["billing_lines"])
@@ -162,12 +162,17 @@ def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, t
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # The batch is used by several actions; keep it so the stateful
+        # step runs once per micro-batch.
         summed = batch.groupBy("item_id", "month").agg(
             F.sum("dqty").alias("dqty"), F.sum("dlines").alias("dlines")
-        )
-        snapshots.upsert_bucketed(
-            spark, table_dir, summed, ["item_id", "month"], batch_id, table_buckets, merge_deltas
-        )
+        ).persist()
+        try:
+            snapshots.upsert_bucketed(
+                spark, table_dir, summed, ["item_id", "month"], batch_id, table_buckets, merge_deltas
+            )
+        finally:
+            summed.unpersist()
 
     return (
         deltas.writeStream.outputMode("append")
