@@ -57,9 +57,14 @@ def start_visit_ingest(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split_visits(batch.drop("_event_time"))
-        accepted.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        # Two writes read the batch; keep it so de-duplication runs once.
+        rows = batch.drop("_event_time").persist()
+        try:
+            accepted, rejected = split_visits(rows)
+            accepted.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+            rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write_batch)
