@@ -422,6 +422,87 @@ LEFT JOIN sparse x ON x.item_id = a.item_id AND x.month = m.month
 """
 
 
+MASTER_CTE = f"""
+master AS (
+  SELECT a.item_id, s.on_hand, coalesce(m.units_window, 0) AS units_window,
+         art.last_purchase_date, art.last_purchase_price
+  FROM active_stocked a JOIN stock s USING (item_id)
+  LEFT JOIN sales m USING (item_id)
+  LEFT JOIN (SELECT {_clean('item_id')} AS item_id, last_purchase_date, last_purchase_price
+             FROM articles) art USING (item_id)
+)"""
+
+_MASTER_PREFIX = f"""{SALES_LEDGER_CTE}, {SALES_METRICS_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE},
+{MASTER_CTE}"""
+
+VALUE_CTE = f"""
+cal AS (
+  SELECT item_id, sum(qty) AS units, count(DISTINCT CAST(last_day(doc_date) AS DATE)) AS n,
+         sum(qty) FILTER (WHERE doc_date >= DATE '2026-02-01') AS recent
+  FROM ledger WHERE doc_date BETWEEN DATE '2024-08-01' AND {AS_OF} GROUP BY item_id
+),
+monthly_cal AS (
+  SELECT item_id, CAST(last_day(doc_date) AS DATE) AS month, sum(qty) AS qty
+  FROM ledger WHERE doc_date BETWEEN DATE '2024-08-01' AND {AS_OF} GROUP BY 1, 2
+),
+positive AS (
+  SELECT item_id, count(*) FILTER (WHERE qty > 0) AS months_with_sales FROM monthly_cal GROUP BY 1
+),
+valued AS (
+  SELECT m.item_id, round_even(coalesce(c.units, 0.0) * coalesce(m.last_purchase_price, 0.0), 0) AS value,
+         coalesce(p.months_with_sales, 0) AS months_with_sales
+  FROM master m LEFT JOIN cal c USING (item_id) LEFT JOIN positive p USING (item_id)
+)"""
+
+SUPPLY_TYPE_SQL = f"""
+WITH {_MASTER_PREFIX}, {VALUE_CTE}
+SELECT item_id, months_with_sales, round_even(100.0 * months_with_sales / 24, 2) AS frequency_pct,
+       CASE WHEN months_with_sales >= 6 THEN 'regular'
+            WHEN months_with_sales >= 3 THEN 'occasional'
+            WHEN value >= 1000 THEN 'project'
+            ELSE 'special_order' END AS supply_type
+FROM valued
+"""
+
+ABC_CRITICALITY_SQL = f"""
+WITH {_MASTER_PREFIX}, {VALUE_CTE},
+shares AS (
+  SELECT item_id, value,
+         CASE WHEN sum(value) OVER () = 0 THEN 0.0 ELSE value / sum(value) OVER () END AS share
+  FROM valued
+),
+running AS (
+  SELECT *, sum(share) OVER (ORDER BY value DESC, item_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_share
+  FROM shares
+)
+SELECT item_id, value, share, running_share,
+       CASE WHEN value <= 0 THEN 'low'
+            WHEN round(running_share, 9) <= 0.80 THEN 'high'
+            WHEN round(running_share, 9) <= 0.95 THEN 'medium'
+            ELSE 'low' END AS class
+FROM running
+"""
+
+STOCK_COVER_SQL = f"""
+WITH {_MASTER_PREFIX}
+SELECT item_id, units_window / 24.0 AS d,
+       CASE WHEN units_window > 0 THEN on_hand / (units_window / 24.0) END AS cover,
+       CASE WHEN units_window > 0 THEN 'normal'
+            WHEN units_window = 0 AND last_purchase_date >= DATE '2025-07-31' THEN 'infinite_new'
+            WHEN units_window = 0 THEN 'infinite' END AS cover_class
+FROM master
+"""
+
+RECENT_SALES_RATIO_SQL = f"""
+WITH {_MASTER_PREFIX}, {VALUE_CTE}
+SELECT m.item_id, coalesce(c.recent, 0.0) / 6 AS recent_mean,
+       CASE WHEN m.units_window > 0 THEN (coalesce(c.recent, 0.0) / 6) / (m.units_window / 24.0)
+            ELSE 0.0 END AS recent_ratio
+FROM master m LEFT JOIN cal c USING (item_id)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -444,4 +525,8 @@ def reference_sql() -> dict[str, str]:
         "coverage_targets": COVERAGE_TARGETS_SQL,
         "estimated_sales_value": ESTIMATED_SALES_VALUE_SQL,
         "dense_monthly_series": DENSE_MONTHLY_SERIES_SQL,
+        "supply_type": SUPPLY_TYPE_SQL,
+        "abc_criticality": ABC_CRITICALITY_SQL,
+        "stock_cover": STOCK_COVER_SQL,
+        "recent_sales_ratio": RECENT_SALES_RATIO_SQL,
     }

@@ -31,6 +31,10 @@ JOBS = {
     "coverage_targets": (replenishment.coverage_targets, ["item_id"]),
     "estimated_sales_value": (replenishment.estimated_sales_value, ["item_id"]),
     "dense_monthly_series": (replenishment.dense_monthly_series, ["item_id", "month"]),
+    "supply_type": (replenishment.supply_type, ["item_id"]),
+    "abc_criticality": (replenishment.abc_criticality, ["item_id"]),
+    "stock_cover": (replenishment.stock_cover, ["item_id"]),
+    "recent_sales_ratio": (replenishment.recent_sales_ratio, ["item_id"]),
 }
 
 
