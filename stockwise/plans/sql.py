@@ -503,6 +503,42 @@ FROM master m LEFT JOIN cal c USING (item_id)
 """
 
 
+PURCHASE_LEDGER_CTE = f"""
+pdocs AS (
+  SELECT DISTINCT doc_kind, doc_id, doc_date, supplier_id, supplier_name FROM purchase_headers
+  WHERE doc_kind IN ('invoice', 'credit_note') AND NOT {_flag('cancelled', 'Y')}
+    AND doc_date BETWEEN {HISTORY_START} AND {AS_OF}
+),
+pledger AS (
+  SELECT l.doc_kind || '-' || CAST(l.doc_id AS VARCHAR) AS doc_uid, l.line_no,
+         {_clean('l.item_id')} AS item_id, l.doc_kind, h.doc_date,
+         CASE WHEN l.doc_kind = 'credit_note' THEN -l.qty ELSE l.qty END AS qty,
+         h.supplier_id, h.supplier_name
+  FROM (SELECT DISTINCT * FROM purchase_lines WHERE doc_kind IN ('invoice', 'credit_note')) l
+  JOIN pdocs h ON h.doc_kind = l.doc_kind AND h.doc_id = l.doc_id
+)"""
+
+NET_PURCHASE_LEDGER_SQL = f"""
+WITH {PURCHASE_LEDGER_CTE}
+SELECT * FROM pledger
+"""
+
+PURCHASE_METRICS_SQL = f"""
+WITH {PURCHASE_LEDGER_CTE},
+g AS (
+  SELECT item_id, sum(qty) AS units,
+         count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'invoice') AS invoices,
+         count(DISTINCT doc_uid) FILTER (WHERE doc_kind = 'credit_note') AS credit_notes,
+         count(DISTINCT supplier_id) AS suppliers
+  FROM pledger WHERE doc_date BETWEEN {WINDOW_START} AND {AS_OF} GROUP BY item_id
+)
+SELECT item_id, units, invoices, credit_notes, invoices + credit_notes AS documents,
+       invoices - credit_notes AS net_docs, suppliers, (invoices - credit_notes) / 24.0 AS docs_per_month,
+       CASE WHEN invoices - credit_notes > 0 THEN 24.0 / (invoices - credit_notes) END AS months_between
+FROM g
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -529,4 +565,6 @@ def reference_sql() -> dict[str, str]:
         "abc_criticality": ABC_CRITICALITY_SQL,
         "stock_cover": STOCK_COVER_SQL,
         "recent_sales_ratio": RECENT_SALES_RATIO_SQL,
+        "net_purchase_ledger": NET_PURCHASE_LEDGER_SQL,
+        "purchase_metrics": PURCHASE_METRICS_SQL,
     }

@@ -35,6 +35,8 @@ JOBS = {
     "abc_criticality": (replenishment.abc_criticality, ["item_id"]),
     "stock_cover": (replenishment.stock_cover, ["item_id"]),
     "recent_sales_ratio": (replenishment.recent_sales_ratio, ["item_id"]),
+    "net_purchase_ledger": (replenishment.net_purchase_ledger, ["doc_uid", "line_no"]),
+    "purchase_metrics": (replenishment.purchase_metrics, ["item_id"]),
 }
 
 
