@@ -193,8 +193,7 @@ SELECT n.customer_id, n.names, d.documents, d.first_date, d.last_date
 FROM names n JOIN docs d USING (customer_id)
 """
 
-PURCHASE_ADVICE_SQL = f"""
-WITH {SALES_LEDGER_CTE}, {SALES_METRICS_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE},
+ADVICE_CTE = f"""{SALES_LEDGER_CTE}, {SALES_METRICS_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE},
 {LEAD_TIME_CTE},
 params AS (
   SELECT {_clean('brand')} AS brand, max(coverage_months) AS cover
@@ -240,13 +239,48 @@ decided AS (
          ELSE 'not_yet' END AS decision,
     coalesce(last_purchase_price, 0) * 1.35 AS price
   FROM calc2
-)
+),
+advice AS (
+  SELECT item_id, brand, d, available, reorder_point, max_stock, suggested_qty, months_to_reorder,
+         decision, price, d * price AS monthly_value,
+         greatest(reorder_point - available, 0.0) * price AS immediate_risk,
+         CASE WHEN round(months_to_reorder, 9) > 0 AND round(months_to_reorder, 9) <= 3
+              THEN d * price * (3 - months_to_reorder + 1) ELSE 0.0 END AS near_risk,
+         CASE WHEN decision IN ('urgent_no_stock', 'urgent_reorder', 'evaluate')
+              THEN d * price ELSE 0.0 END AS value_under_review
+  FROM decided
+)"""
+
+PURCHASE_ADVICE_SQL = f"""
+WITH {ADVICE_CTE}
 SELECT item_id, brand, d, available, reorder_point, max_stock, suggested_qty, months_to_reorder,
-       decision,
-       greatest(reorder_point - available, 0.0) * price
-       + CASE WHEN round(months_to_reorder, 9) > 0 AND round(months_to_reorder, 9) <= 3
-              THEN d * price * (3 - months_to_reorder + 1) ELSE 0.0 END AS risk_score
-FROM decided
+       decision, immediate_risk + near_risk AS risk_score
+FROM advice
+"""
+
+ITEM_RISK_SCORE_SQL = f"""
+WITH {ADVICE_CTE}
+SELECT item_id, price, monthly_value, immediate_risk, near_risk,
+       immediate_risk + near_risk AS risk_score, value_under_review
+FROM advice
+"""
+
+BRAND_PURCHASE_PRIORITY_SQL = f"""
+WITH {ADVICE_CTE},
+b AS (
+  SELECT brand, count(*) AS items,
+         count(*) FILTER (WHERE decision IN ('urgent_no_stock', 'urgent_reorder')) AS urgent,
+         count(*) FILTER (WHERE decision = 'evaluate') AS evaluate,
+         sum(monthly_value) AS monthly_value, sum(value_under_review) AS value_under_review,
+         sum(immediate_risk) AS immediate_risk, sum(near_risk) AS near_risk,
+         sum(immediate_risk + near_risk) AS risk_score
+  FROM advice GROUP BY brand
+)
+SELECT *, CASE WHEN round(risk_score, 9) >= 10000 THEN 'high'
+               WHEN round(risk_score, 9) >= 5000 THEN 'medium'
+               WHEN round(risk_score, 9) > 1000 THEN 'low'
+               ELSE 'none' END AS priority
+FROM b
 """
 
 
@@ -567,4 +601,6 @@ def reference_sql() -> dict[str, str]:
         "recent_sales_ratio": RECENT_SALES_RATIO_SQL,
         "net_purchase_ledger": NET_PURCHASE_LEDGER_SQL,
         "purchase_metrics": PURCHASE_METRICS_SQL,
+        "item_risk_score": ITEM_RISK_SCORE_SQL,
+        "brand_purchase_priority": BRAND_PURCHASE_PRIORITY_SQL,
     }

@@ -37,6 +37,8 @@ JOBS = {
     "recent_sales_ratio": (replenishment.recent_sales_ratio, ["item_id"]),
     "net_purchase_ledger": (replenishment.net_purchase_ledger, ["doc_uid", "line_no"]),
     "purchase_metrics": (replenishment.purchase_metrics, ["item_id"]),
+    "item_risk_score": (replenishment.item_risk_score, ["item_id"]),
+    "brand_purchase_priority": (replenishment.brand_purchase_priority, ["brand"]),
 }
 
 
