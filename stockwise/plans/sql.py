@@ -573,6 +573,79 @@ FROM g
 """
 
 
+MASTER_ATTR_CTE = f"""
+master_attr AS (
+  SELECT a.item_id, a.brand, art.description, art.category, art.subcategory, art.item_type
+  FROM active_stocked a JOIN stock s USING (item_id)
+  LEFT JOIN (SELECT {_clean('item_id')} AS item_id, description, category, subcategory, item_type
+             FROM articles) art USING (item_id)
+)"""
+
+LIFECYCLE_TEMPLATE_SQL = f"""
+WITH {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE}, {MASTER_ATTR_CTE}
+SELECT DISTINCT category, subcategory, item_type, CAST(NULL AS INTEGER) AS lifecycle_months
+FROM master_attr
+"""
+
+ITEM_BROWSER_EXTRACT_SQL = f"""
+WITH {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE}, {MASTER_ATTR_CTE},
+r AS (
+  SELECT brand, item_id, description,
+         CAST(row_number() OVER (PARTITION BY brand ORDER BY item_id) AS INTEGER) AS position
+  FROM master_attr WHERE regexp_matches(brand, '[^\\s\\p{{Z}}\\x{{FEFF}}]')
+)
+SELECT brand, item_id, position, description FROM r WHERE position <= 10
+"""
+
+INVOICES_BY_SALESPERSON_SQL = f"""
+WITH {HEADER_STATE_CTE}
+SELECT h.doc_id, h.doc_number, h.doc_date, h.customer_id, h.customer_name, s.salesperson,
+       h.total, h.currency
+FROM hdr h JOIN salespeople s ON s.salesperson_id = h.salesperson_id
+WHERE h.doc_kind = 'invoice' AND NOT {_flag('h.cancelled', 'Y')}
+  AND h.doc_date >= DATE '2026-01-01' AND contains(lower(s.salesperson), 'ma')
+"""
+
+WAREHOUSE_STOCK_LISTING_SQL = f"""
+WITH {ACTIVE_STOCKED_CTE},
+prices AS (
+  SELECT {_clean('item_id')} AS item_id,
+         max(price) FILTER (WHERE price_list = 11) AS price_11,
+         max(price) FILTER (WHERE price_list = 12) AS price_12,
+         max(price) FILTER (WHERE price_list = 13) AS price_13,
+         max(price) FILTER (WHERE price_list = 14) AS price_14
+  FROM price_lists WHERE price_list IN (11, 12, 13, 14) GROUP BY 1
+),
+items AS (
+  SELECT {_clean('item_id')} AS item_id, description, group_name FROM articles
+  WHERE {_flag('sellable', 'Y')} AND {_flag('purchasable', 'Y')} AND {_flag('stocked', 'Y')}
+    AND {_flag('valid', 'Y')} AND {_flag('frozen', 'N')}
+    AND regexp_matches(brand, '[^\\s\\p{{Z}}\\x{{FEFF}}]')
+    AND contains({_clean('brand')}, 'KORVEX')
+)
+SELECT i.item_id, {_strip('w.warehouse')} AS warehouse, i.description, i.group_name,
+       w.on_hand, w.committed, w.on_order, p.price_11, p.price_12, p.price_13, p.price_14
+FROM items i
+JOIN warehouse_stock w ON {_clean('w.item_id')} = i.item_id
+  AND {_strip('w.warehouse')} IN ('11', '14') AND w.on_hand > 0
+LEFT JOIN prices p ON p.item_id = i.item_id
+"""
+
+SERIES_COMPLETENESS_SQL = f"""
+WITH {SALES_LEDGER_CTE},
+sparse AS (
+  SELECT item_id, CAST(last_day(doc_date) AS DATE) AS month, sum(qty) AS qty FROM ledger GROUP BY 1, 2
+),
+span AS (
+  SELECT (year(max(month)) - year(min(month))) * 12 + month(max(month)) - month(min(month)) + 1 AS n
+  FROM sparse
+)
+SELECT item_id, count(*) AS months, sum(qty) AS total, count(*) FILTER (WHERE qty > 0) AS positive_months,
+       count(*) < (SELECT n FROM span) AS has_gap
+FROM sparse GROUP BY item_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -603,4 +676,9 @@ def reference_sql() -> dict[str, str]:
         "purchase_metrics": PURCHASE_METRICS_SQL,
         "item_risk_score": ITEM_RISK_SCORE_SQL,
         "brand_purchase_priority": BRAND_PURCHASE_PRIORITY_SQL,
+        "lifecycle_template": LIFECYCLE_TEMPLATE_SQL,
+        "item_browser_extract": ITEM_BROWSER_EXTRACT_SQL,
+        "invoices_by_salesperson": INVOICES_BY_SALESPERSON_SQL,
+        "warehouse_stock_listing": WAREHOUSE_STOCK_LISTING_SQL,
+        "series_completeness": SERIES_COMPLETENESS_SQL,
     }

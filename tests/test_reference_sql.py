@@ -39,6 +39,11 @@ JOBS = {
     "purchase_metrics": (replenishment.purchase_metrics, ["item_id"]),
     "item_risk_score": (replenishment.item_risk_score, ["item_id"]),
     "brand_purchase_priority": (replenishment.brand_purchase_priority, ["brand"]),
+    "lifecycle_template": (replenishment.lifecycle_template, ["category", "subcategory", "item_type"]),
+    "item_browser_extract": (replenishment.item_browser_extract, ["item_id"]),
+    "invoices_by_salesperson": (replenishment.invoices_by_salesperson, ["doc_id"]),
+    "warehouse_stock_listing": (replenishment.warehouse_stock_listing, ["item_id", "warehouse"]),
+    "series_completeness": (quality.series_completeness, ["item_id"]),
 }
 
 
