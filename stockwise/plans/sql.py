@@ -646,6 +646,56 @@ FROM sparse GROUP BY item_id
 """
 
 
+DENSE_CTE = f"""
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS month
+  FROM generate_series(DATE '2024-01-01', DATE '2026-07-01', INTERVAL 1 MONTH) g(m)
+),
+sparse AS (
+  SELECT item_id, CAST(last_day(doc_date) AS DATE) AS month, sum(qty) AS qty FROM ledger GROUP BY 1, 2
+),
+dense AS (
+  SELECT a.item_id, m.month, coalesce(x.qty, 0.0) AS qty
+  FROM active_stocked a JOIN stock s USING (item_id) CROSS JOIN months m
+  LEFT JOIN sparse x ON x.item_id = a.item_id AND x.month = m.month
+)"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {SALES_LEDGER_CTE}, {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE}, {DENSE_CTE},
+cut AS (SELECT min(month) AS test_start FROM (SELECT DISTINCT month FROM dense ORDER BY month DESC LIMIT 6))
+SELECT item_id,
+       min(month) FILTER (WHERE month < test_start) AS train_start,
+       max(month) FILTER (WHERE month < test_start) AS train_end,
+       min(month) FILTER (WHERE month >= test_start) AS test_start,
+       max(month) FILTER (WHERE month >= test_start) AS test_end,
+       CAST(count(*) FILTER (WHERE month < test_start) AS INTEGER) AS train_months,
+       CAST(count(*) FILTER (WHERE month >= test_start) AS INTEGER) AS test_months
+FROM dense, cut GROUP BY item_id HAVING count(*) > 6
+"""
+
+UNMATCHED_BRAND_PARAMETERS_SQL = f"""
+WITH {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE}
+SELECT a.brand, count(*) AS items
+FROM active_stocked a JOIN stock s USING (item_id)
+WHERE a.brand NOT IN (SELECT {_clean('brand')} FROM brand_params)
+GROUP BY a.brand
+"""
+
+ATTACH_LIFECYCLE_SQL = f"""
+WITH {ACTIVE_STOCKED_CTE}, {STOCK_ROLLUP_CTE}, {MASTER_ATTR_CTE},
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY category, subcategory, item_type ORDER BY sheet_row) AS rn
+    FROM lifecycle_params) WHERE rn = 1
+)
+SELECT m.item_id, m.category, m.subcategory, m.item_type, f.lifecycle_months
+FROM master_attr m LEFT JOIN firsts f
+  ON m.category IS NOT DISTINCT FROM f.category
+ AND m.subcategory IS NOT DISTINCT FROM f.subcategory
+ AND m.item_type IS NOT DISTINCT FROM f.item_type
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -681,4 +731,7 @@ def reference_sql() -> dict[str, str]:
         "invoices_by_salesperson": INVOICES_BY_SALESPERSON_SQL,
         "warehouse_stock_listing": WAREHOUSE_STOCK_LISTING_SQL,
         "series_completeness": SERIES_COMPLETENESS_SQL,
+        "holdout_split": HOLDOUT_SPLIT_SQL,
+        "unmatched_brand_parameters": UNMATCHED_BRAND_PARAMETERS_SQL,
+        "attach_lifecycle": ATTACH_LIFECYCLE_SQL,
     }

@@ -44,6 +44,9 @@ JOBS = {
     "invoices_by_salesperson": (replenishment.invoices_by_salesperson, ["doc_id"]),
     "warehouse_stock_listing": (replenishment.warehouse_stock_listing, ["item_id", "warehouse"]),
     "series_completeness": (quality.series_completeness, ["item_id"]),
+    "holdout_split": (replenishment.holdout_split, ["item_id"]),
+    "unmatched_brand_parameters": (replenishment.unmatched_brand_parameters, ["brand"]),
+    "attach_lifecycle": (replenishment.attach_lifecycle, ["item_id"]),
 }
 
 
@@ -64,5 +67,6 @@ def test_job_matches_reference_sql(spark, sf_dir, duck, name):
     res = duck.execute(reference_sql()[name])
     cols = [d[0] for d in res.description]
     expected = [{c: dict(zip(cols, r))[c] for c in df.columns} for r in res.fetchall()]
-    assert len(got) > 0
+    # Every stocked brand of the extract has a parameter row, so that report may be empty.
+    assert len(got) > 0 or name == "unmatched_brand_parameters"
     rows_equal(got, expected, key)
