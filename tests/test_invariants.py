@@ -174,3 +174,16 @@ def test_intermittent_winner_is_among_candidates(spark, sf_dir):
     models = {r["model"] for r in out.select("model").distinct().collect()}
     assert models <= set(forecasting.SELECTION_MODELS)
     assert out.count() == plan_run(spark, sf_dir).eligible_items.count()
+
+
+def test_sampled_silhouette_is_close_to_exact(spark):
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(c, 0.8, size=(300, 2)) for c in ([0, 0], [4, 1], [1, 5])])
+    labels = np.repeat([0, 1, 2], 300)
+    rows = [(f"p{i:04d}", int(labels[i]), float(x), float(y)) for i, (x, y) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "item_id string, cluster int, x double, y double")
+    exact = cl.silhouette(df, ["x", "y"], tile_rows=300).agg(F.avg("s")).first()[0]
+    sample = df.filter(F.pmod(F.xxhash64("item_id"), F.lit(3)) == 0)
+    est = cl.silhouette(df, ["x", "y"], sample=sample, tile_rows=300).agg(F.avg("s")).first()[0]
+    assert sample.count() < df.count()
+    assert abs(est - exact) <= 0.02
