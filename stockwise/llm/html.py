@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled pages used to fit the weights, and the longest page taken as one.
+#: Pages drawn to fit the weights on, and the longest one used.
 TRAINING_PAGES = 2_000
 TRAINING_CHARS = 200_000
 
@@ -165,16 +165,15 @@ def _observations(page: str) -> Counter:
 def fit_weights(pages: DataFrame, html: str = "html", max_pages: int = TRAINING_PAGES) -> Weights:
     """Word and tag weights from pages that mark their article with ``<article>`` or ``<main>``.
 
-    At most ``max_pages`` labelled pages are used, the same ones on every
-    run.  Words weigh the log odds of their block kind lying inside a marked
+    About ``max_pages`` pages are drawn by a hash of their text, the same ones
+    on every run, and the labelled ones among them are used.  Words weigh the log odds of their block kind lying inside a marked
     article, tags minus the share of such tags outside one; both lean on a
     weak prior, so kinds never seen keep sensible values.
     """
-    sample = (
-        pages.select(F.col(html).alias("page"))
-        .filter(F.col("page").rlike("(?i)<(article|main)[\\s>]") & (F.length("page") <= TRAINING_CHARS))
-        .orderBy(F.xxhash64("page"))
-        .limit(max_pages)
+    share = min(1.0, max_pages / max(pages.count(), 1))
+    drawn = F.pmod(F.xxhash64(html), F.lit(1 << 40)) < int(share * (1 << 40))
+    sample = pages.filter(drawn).select(F.col(html).alias("page")).filter(
+        F.col("page").rlike("(?i)<(article|main)[\\s>]") & (F.length("page") <= TRAINING_CHARS)
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

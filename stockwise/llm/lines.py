@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.tables import written
+from stockwise.sources.broadcast import bounded_broadcast
 
 #: Edits within which lines count as copies, and the shortest line for which they do.
 EDITS = 2
@@ -27,14 +28,13 @@ def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return start.cast("int"), (base + F.when(number >= first_longer, 1).otherwise(0)).cast("int")
 
 
-def _index_keys(line: Column, edits: int) -> Column:
-    length = F.length(line)
+def _index_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*(
         F.xxhash64(F.lit(i), length, line.substr(*_segment(length, i, edits))) for i in range(edits + 1)
     ))
 
 
-def _probe_keys(line: Column, edits: int) -> Column:
+def _probe_keys(line: Column, length: Column, edits: int) -> Column:
     """Keys of the segments that lines up to ``edits`` shorter could share with this one.
 
     With the i-th segment as the first that matches, at most i edits lie
@@ -42,88 +42,101 @@ def _probe_keys(line: Column, edits: int) -> Column:
     """
     keys = []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
         for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
+            start, size = _segment(length - shorter, i, edits)
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                inside = (start + shift >= 1) & (start + shift + size - 1 <= F.length(line))
-                keys.append(F.when(inside, F.xxhash64(F.lit(i), length, line.substr(start + shift, size))))
-    return F.array_compact(F.array_distinct(F.array(*keys)))
+                inside = (start + shift >= 1) & (start + shift + size - 1 <= length)
+                keys.append(F.when(inside, F.xxhash64(F.lit(i), length - shorter, line.substr(start + shift, size))))
+    return F.array_compact(F.array(*keys))
+
+
+def candidate_pairs(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs ``a < b`` of line ids that share a segment closely enough to be within ``edits`` edits."""
+    sized = lines.withColumns({"id": F.xxhash64("line"), "n": F.length("line")})
+    line, length = F.col("line"), F.col("n")
+    index = sized.select(F.col("id").alias("a"), F.explode(_index_keys(line, length, edits)).alias("key"))
+    probes = sized.select(F.col("id").alias("b"), F.explode(_probe_keys(line, length, edits)).alias("key"))
+    return (
+        index.join(probes, "key").filter("a != b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    )
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """Pairs ``a, b`` of ``line_id`` whose lines differ by 1 to ``edits`` edits, each pair once.
+    """Pairs ``a < b`` of line ids (``xxhash64`` of the line) whose lines differ by 1 to ``edits`` edits.
 
-    ``lines`` holds distinct ``line`` values with their ``line_id`` and is
-    read several times, so pass a written table.  Lines shorter than
+    ``lines`` has a ``line`` column and may repeat lines.  Those shorter than
     ``least_chars`` have no near copies.
     """
-    long_enough = lines.filter(F.length("line") >= max(least_chars, edits + 1))
-    index = long_enough.select(F.col("line_id").alias("a"), F.length("line").alias("n_a"), F.explode(_index_keys(F.col("line"), edits)).alias("key"))
-    probes = long_enough.select(F.col("line_id").alias("b"), F.length("line").alias("n_b"), F.explode(_probe_keys(F.col("line"), edits)).alias("key"))
-    candidates = (
-        index.join(probes, "key")
-        .filter((F.col("n_a") < F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
-        .select("a", "b").distinct()
+    long_enough = lines.select("line").filter(F.length("line") >= max(least_chars, edits + 1))
+    candidates = written(candidate_pairs(long_enough.distinct(), edits), "line_candidates")
+    ids = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = written(
+        long_enough.withColumn("id", F.xxhash64("line")).join(bounded_broadcast(ids), "id").distinct(), "line_texts"
     )
     return (
         candidates
-        .join(lines.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(lines.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
+        .join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
         .filter(F.levenshtein("line_a", "line_b", edits) >= 0)
         .select("a", "b")
     )
 
 
-def _lines_of(text: Column) -> Column:
-    """A text's distinct lines in order, without surrounding white space and blank ones."""
-    return F.array_remove(F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.trim(line))), "")
+def _with_lines(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
+    """Documents with their distinct lines in order, without surrounding white space and blank ones."""
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line))
+    return documents.withColumns({
+        "_place": F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1)),
+        "_lines": F.array_remove(F.array_distinct(lines), ""),
+    })
 
 
-def deduplicate_lines(
+def repeated_lines(
     documents: DataFrame, text: str = "text", doc_id: str = "doc_id", edits: int = EDITS, least_chars: int = LEAST_CHARS
 ) -> DataFrame:
-    """``doc_id``, the text without lines seen before, and how many lines went and why.
+    """The lines every document should lose: ``doc_id``, ``copies`` and ``near_copies`` as arrays of line ids.
 
-    Documents are read in order of their id.  A line stays if no earlier
-    document has it and no line that appeared earlier is within ``edits``
-    edits.  Repeats inside a document and blank lines go too.  Null and
-    empty texts give an empty text; rows that repeat an id count as one
-    document's, each with its own text; documents with a null id come last.
+    Documents are read in order of their id, those with a null id last.  A
+    line is a copy if an earlier document has it, and a near copy if it is
+    within ``edits`` edits of a line that appeared earlier.  Documents that
+    lose nothing are left out.
     """
-    order = F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1))
-    split = documents.select(F.col(doc_id).alias("doc_id"), order.alias("place"), _lines_of(F.coalesce(text, F.lit(""))).alias("lines"))
-    lines = written(
-        split.select("place", F.explode("lines").alias("line"))
-        .groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n_documents"))
-        .withColumn("line_id", F.xxhash64("line")),
-        "distinct_lines",
-    )
-    pairs = written(similar_lines(lines, edits, least_chars), "similar_lines")
-    firsts = lines.select("line_id", "first")
-    both = (
-        pairs.join(firsts.select(F.col("line_id").alias("a"), F.col("first").alias("first_a")), "a")
-        .join(firsts.select(F.col("line_id").alias("b"), F.col("first").alias("first_b")), "b")
+    split = _with_lines(documents, text, doc_id)
+    pairs = similar_lines(split.select(F.explode("_lines").alias("line")), edits, least_chars)
+    numbered = split.select("_place", F.explode(F.transform("_lines", lambda line: F.xxhash64(line))).alias("id"))
+    firsts = written(
+        numbered.groupBy("id").agg(F.min("_place").alias("first"), F.count("*").alias("n_documents")), "first_lines"
     )
-    a_later = F.struct("first_a", "a") > F.struct("first_b", "b")
-    near = both.select(F.when(a_later, F.col("a")).otherwise(F.col("b")).alias("line_id")).distinct()
-    repeated = lines.filter("n_documents > 1").select("line_id", "first").join(
-        near.withColumn("near", F.lit(True)), "line_id", "full_outer"
+    later = F.when(F.struct("first_a", "a") > F.struct("first_b", "b"), F.col("a")).otherwise(F.col("b"))
+    near = (
+        pairs.join(firsts.select(F.col("id").alias("a"), F.col("first").alias("first_a")), "a")
+        .join(firsts.select(F.col("id").alias("b"), F.col("first").alias("first_b")), "b")
+        .select(later.alias("id"), F.lit(True).alias("near")).distinct()
     )
-    dropped = (
-        split.select("doc_id", "place", F.explode(F.transform("lines", lambda line: F.xxhash64(line))).alias("line_id"))
-        .join(repeated, "line_id")
-        .filter(F.col("near") | (F.col("first") < F.col("place")))
-        .groupBy("place").agg(
-            F.collect_set("line_id").alias("dropped"),
-            F.count_if(F.col("near")).alias("n_near_copies"),
+    unwanted = firsts.join(near, "id", "left").filter("near OR n_documents > 1").drop("n_documents")
+    return (
+        numbered.join(unwanted, "id").filter("near OR first < _place")
+        .groupBy("_place").agg(
+            F.collect_set(F.when(F.col("near").isNull(), F.col("id"))).alias("copies"),
+            F.collect_set(F.when(F.col("near"), F.col("id"))).alias("near_copies"),
         )
+        .select(F.nullif("_place", F.lit((1 << 63) - 1)).alias("doc_id"), "copies", "near_copies")
     )
-    kept = F.filter("lines", lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
-    return split.join(dropped, "place", "left").select(
-        "doc_id",
-        F.array_join(F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.coalesce("n_near_copies", F.lit(0)).alias("n_near_copies"),
+
+
+def remove_lines(documents: DataFrame, repeated: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``documents`` with the result of ``repeated_lines`` taken out of their text.
+
+    Repeats inside a document and blank lines go too.  Null and empty texts
+    give an empty text; rows that repeat an id each lose the same lines.
+    """
+    unwanted = repeated.select(
+        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("_place"), F.concat("copies", "near_copies").alias("_unwanted")
+    )
+    kept = F.filter("_lines", lambda line: ~F.array_contains("_unwanted", F.xxhash64(line)))
+    return (
+        _with_lines(documents, text, doc_id).join(unwanted, "_place", "left")
+        .withColumn(text, F.array_join(F.when(F.col("_unwanted").isNull(), F.col("_lines")).otherwise(kept), "\n"))
+        .select(documents.columns)
     )
