@@ -9,7 +9,7 @@ checked by their banded edit distance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.tables import written
@@ -18,46 +18,65 @@ from stockwise.sources.broadcast import bounded_broadcast
 #: Edits within which lines count as copies, and the shortest line for which they do.
 EDITS = 2
 LEAST_CHARS = 30
+#: Lines that may share a segment before their pairs are checked within the join.
+CROWD = 30
 
 
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of a segment; the last ones take one character more where needed."""
-    base, longer = F.floor(length / (edits + 1)), length % (edits + 1)
-    first_longer = edits + 1 - longer
-    start = number * base + F.greatest(F.lit(0), number - first_longer) + 1
-    return start.cast("int"), (base + F.when(number >= first_longer, 1).otherwise(0)).cast("int")
+def _places(edits: int) -> list[tuple[int, int, int]]:
+    """Where a line can share a segment with one up to ``edits`` shorter: by how much, which segment, its shift.
 
+    With the i-th segment as the first that matches, at most i edits lie
+    before it and at most ``edits - i`` after it, which bounds its shift.
+    """
+    return [
+        (shorter, i, shift)
+        for shorter in range(edits + 1) for i in range(edits + 1)
+        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1)
+    ]
 
-def _index_keys(line: Column, length: Column, edits: int) -> Column:
-    return F.array(*(
-        F.xxhash64(F.lit(i), length, line.substr(*_segment(length, i, edits))) for i in range(edits + 1)
-    ))
 
+def _segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """``id, line, key`` per line and place; the key hashes line length, segment number and characters."""
+    sized = lines.select(
+        "line", F.xxhash64("line").alias("id"), F.length("line").alias("n"), F.encode("line", "UTF-32").alias("wide")
+    )
+    numbered = sized.select("*", F.inline(F.array(*(
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+        for shorter, i, shift in places
+    )))).withColumn("length", F.col("n") - F.col("shorter"))
+    first_longer = edits + 1 - F.col("length") % (edits + 1)  # from here on segments have one character more
+    size = F.expr(f"int(length div {edits + 1})")
+    start = F.col("i") * size + F.greatest(F.lit(0), F.col("i") - first_longer) + F.col("shift")
+    size = size + F.when(F.col("i") >= first_longer, 1).otherwise(0)
+    return (
+        numbered.withColumns({"start": start, "size": size}).filter("start >= 0 AND start + size <= n")
+        .select("id", "line", F.xxhash64("i", "length", F.expr("substring(wide, 4 * start + 1, 4 * size)")).alias("key"))
+    )
 
-def _probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the segments that lines up to ``edits`` shorter could share with this one.
 
-    With the i-th segment as the first that matches, at most i edits lie
-    before it and at most ``edits - i`` after it, which bounds its shift.
+def candidate_pairs(lines: DataFrame, edits: int, crowd: int = CROWD) -> DataFrame:
+    """Pairs ``a < b`` of line ids that share a segment closely enough to be within ``edits`` edits.
+
+    Segments found more than ``crowd`` times, such as the common parts of a
+    template, bring the lines' text along, and only pairs within ``edits``
+    edits leave the join; other segments make at most ``crowd`` pairs per row.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        for i in range(edits + 1):
-            start, size = _segment(length - shorter, i, edits)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                inside = (start + shift >= 1) & (start + shift + size - 1 <= length)
-                keys.append(F.when(inside, F.xxhash64(F.lit(i), length - shorter, line.substr(start + shift, size))))
-    return F.array_compact(F.array(*keys))
-
-
-def candidate_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a < b`` of line ids that share a segment closely enough to be within ``edits`` edits."""
-    sized = lines.withColumns({"id": F.xxhash64("line"), "n": F.length("line")})
-    line, length = F.col("line"), F.col("n")
-    index = sized.select(F.col("id").alias("a"), F.explode(_index_keys(line, length, edits)).alias("key"))
-    probes = sized.select(F.col("id").alias("b"), F.explode(_probe_keys(line, length, edits)).alias("key"))
+    segments = [(0, i, 0) for i in range(edits + 1)]
+    crowded = written(
+        _segment_keys(lines, segments, edits).groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > crowd)
+        .select("key", F.lit(True).alias("crowded")),
+        "crowded_segments",
+    )
+    distinct = lines.distinct()
+
+    def side(name: str, places: list[tuple[int, int, int]]) -> DataFrame:
+        return _segment_keys(distinct, places, edits).join(crowded, "key", "left").select(
+            "key", F.col("id").alias(name), F.when(F.col("crowded"), F.col("line")).alias(f"line_{name}")
+        )
+
+    close = F.col("line_a").isNull() | (F.levenshtein("line_a", "line_b", edits) >= 0)
     return (
-        index.join(probes, "key").filter("a != b")
+        side("a", segments).join(side("b", _places(edits)), "key").filter((F.col("a") != F.col("b")) & close)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
 
@@ -69,7 +88,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST
     ``least_chars`` have no near copies.
     """
     long_enough = lines.select("line").filter(F.length("line") >= max(least_chars, edits + 1))
-    candidates = written(candidate_pairs(long_enough.distinct(), edits), "line_candidates")
+    candidates = written(candidate_pairs(long_enough, edits), "line_candidates")
     ids = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = written(
         long_enough.withColumn("id", F.xxhash64("line")).join(bounded_broadcast(ids), "id").distinct(), "line_texts"

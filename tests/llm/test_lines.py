@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stockwise.llm.lines import remove_lines, repeated_lines, similar_lines
+from stockwise.llm.lines import candidate_pairs, remove_lines, repeated_lines, similar_lines
 
 
 def edit_distance(a, b):
@@ -45,6 +45,13 @@ def test_similar_lines_equal_brute_force(spark, edits):
     assert found == wanted and wanted
 
 
+def test_crowded_segments_make_only_similar_pairs(spark):
+    lines = [f"the common beginning of a template {n:04d}" for n in range(0, 400, 7)]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    wanted = sum(edit_distance(a[-4:], b[-4:]) <= 2 for i, a in enumerate(lines) for b in lines[i + 1:])
+    assert candidate_pairs(table, edits=2, crowd=5).count() == wanted
+
+
 def test_earlier_lines_stay_and_copies_go(spark):
     first = "The quick brown fox jumps over the lazy dog today"
     documents = spark.createDataFrame(
