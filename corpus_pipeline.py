@@ -44,9 +44,9 @@ def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its shard and its place in the shard."""
-    keyed = written(queries.with_shard_keys(docs), "shard_keys")
-    return sharding.assign_shards(keyed, queries.SHARDS).select(*docs.columns, "shard", "slot")
+    """Every document with its ``shard`` and its place in it, ``slot``; columns of these names are replaced."""
+    columns = [name for name in docs.columns if name not in ("shard", "slot")]
+    return sharding.assign_shards(queries.with_shard_keys(docs), queries.SHARDS).select(*columns, "shard", "slot")
 
 
 STAGES = [

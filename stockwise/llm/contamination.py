@@ -17,15 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.llm.tables import written
+from stockwise.llm.tables import slices, written
 
 WINDOW = 13
 #: Share of a document's words inside benchmark windows from which it counts as contaminated.
 CONTAMINATED_SHARE = (1, 20)
 #: Benchmark text searched in one pass over the documents; larger benchmarks take several.
 BLOCK_BYTES = 2 << 20
-#: Document text indexed at a time.
-SHARD_BYTES = 8 << 20
 
 # Bytes of a word: digits, lower-case letters and everything beyond ASCII; A-Z are lowered, the rest separates.
 _FOLD = bytes(
@@ -53,7 +51,7 @@ class BenchmarkIndex:
         padded = np.zeros((len(self.windows), window), ">u4")
         for row, w in zip(padded, self.windows, strict=True):
             row[:len(w)] = w
-        self.lowest = self._keys(padded)
+        self.lowest = self._keys(padded.copy())
         padded[np.arange(window) >= self.lengths[:, None]] = 0xFFFFFFFF
         self.highest = self._keys(padded)
 
@@ -117,19 +115,6 @@ def _union(runs: Iterable[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
-def _shards(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts of a batch in runs of about ``SHARD_BYTES``."""
-    shard, size = [], 0
-    for text in texts:
-        shard.append(text.as_py())
-        size += len(shard[-1] or "")
-        if size >= SHARD_BYTES:
-            yield shard
-            shard, size = [], 0
-    if shard:
-        yield shard
-
-
 def _blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> Iterator[list[tuple[str, str | None]]]:
     """The benchmark in blocks of about ``block_bytes``, at least one; the driver holds one block at a time."""
     block, size, blocks = [], 0, 0
@@ -144,37 +129,39 @@ def _blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> Ite
         yield block
 
 
-def _searcher(index: BenchmarkIndex):
-    @F.arrow_udf("struct<n_words: long, runs: array<array<long>>, items: array<string>>")
-    def search(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [row for shard in _shards(texts) for row in index.search(shard)],
-            pa.struct({"n_words": pa.int64(), "runs": pa.list_(pa.list_(pa.int64())), "items": pa.list_(pa.string())}),
-        )
+_FOUND = "struct<n_words: long, runs: array<struct<begin: long, end: long>>, items: array<string>>"
+
 
-    return search
+def _search(index: BenchmarkIndex, text: Column, before: Column) -> Column:
+    """What one block of the benchmark adds to the matches found ``before``."""
 
+    @F.arrow_udf(_FOUND)
+    def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        rows = [row for part in slices(texts) for row in index.search(part)]
+        for row, known in zip(rows, earlier.to_pylist(), strict=True):
+            if known:
+                row["runs"] = _union([*row["runs"], *([run["begin"], run["end"]] for run in known["runs"])])
+                row["items"] = sorted({*row["items"], *known["items"]})
+            row["runs"] = [{"begin": begin, "end": end} for begin, end in row["runs"]]
+        return pa.array(rows, pa.struct({
+            "n_words": pa.int64(),
+            "runs": pa.list_(pa.struct({"begin": pa.int64(), "end": pa.int64()})),
+            "items": pa.list_(pa.string()),
+        }))
 
-SUMMARY = "struct<n_words: long, n_hit: long, longest_match: long, longest_at: long, items: array<string>>"
+    return search(text, before)
 
 
-def _summary(found: pa.Array) -> pa.Array:
-    """One row per document from what each block of the benchmark found in it."""
-    rows = []
-    for blocks in found.to_pylist():
-        runs = _union(run for block in blocks for run in block["runs"])
-        longest = max(runs, key=lambda run: run[1] - run[0], default=[None, None])
-        rows.append({
-            "n_words": blocks[0]["n_words"],
-            "n_hit": sum(end - begin for begin, end in runs),
-            "longest_match": longest[1] - longest[0] if runs else 0,
-            "longest_at": longest[0],
-            "items": sorted({item for block in blocks for item in block["items"]}),
-        })
-    return pa.array(rows, pa.struct({
-        "n_words": pa.int64(), "n_hit": pa.int64(), "longest_match": pa.int64(), "longest_at": pa.int64(),
-        "items": pa.list_(pa.string()),
-    }))
+def _summary(found: Column) -> Column:
+    lengths = F.transform(found["runs"], lambda run: F.struct((run["end"] - run["begin"]).alias("n"), (-run["begin"]).alias("at")))
+    longest = F.array_max(lengths)
+    return F.struct(
+        found["n_words"].alias("n_words"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, run: total + run["n"]).alias("n_hit"),
+        F.coalesce(longest["n"], F.lit(0)).alias("longest_match"),
+        (-longest["at"]).alias("longest_at"),
+        found["items"].alias("items"),
+    )
 
 
 def find_benchmark_text(
@@ -196,14 +183,13 @@ def find_benchmark_text(
     judged alike; items with a null id are listed with an empty one.  A
     column already named ``benchmark_match`` is replaced.
     """
-    found = documents
+    found = documents.withColumn("benchmark_match", F.lit(None).cast(_FOUND))
     for number, block in enumerate(_blocks(benchmark, item, item_text, block_bytes)):
-        matches = F.array(_searcher(BenchmarkIndex(block, window))(F.col(text)))
         if number:
             found = written(found, "benchmark_matches")
-            matches = F.concat("benchmark_match", matches)
+        matches = _search(BenchmarkIndex(block, window), F.col(text), F.col("benchmark_match"))
         found = found.withColumn("benchmark_match", matches)
-    return found.withColumn("benchmark_match", F.arrow_udf(_summary, SUMMARY)("benchmark_match"))
+    return found.withColumn("benchmark_match", _summary(F.col("benchmark_match")))
 
 
 def is_contaminated(match: Column, share: tuple[int, int] = CONTAMINATED_SHARE) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.linear import fit_logistic, gram_frequencies, gram_scores, softmax
+from stockwise.llm.tables import slices
 
 GRAM_SIZES = (2, 3)
 BUCKET_BITS = 12
@@ -56,13 +57,12 @@ def domain_membership(text: Column, model: Model) -> Column:
 
     @F.arrow_udf("struct<n_words: long, domains: array<double>>")
     def classify(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
+        words, domains = [], []
+        for part in slices(texts):
+            words += [len((value or "").split()) for value in part]
+            domains += list(softmax(gram_scores(part, weights, GRAM_SIZES) + bias))
         return pa.StructArray.from_arrays(
-            [
-                pa.array([len((value or "").split()) for value in values], pa.int64()),
-                pa.array(list(softmax(gram_scores(values, weights, GRAM_SIZES) + bias)), pa.list_(pa.float64())),
-            ],
-            ["n_words", "domains"],
+            [pa.array(words, pa.int64()), pa.array(domains, pa.list_(pa.float64()))], ["n_words", "domains"]
         )
 
     return classify(text)

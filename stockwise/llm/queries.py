@@ -130,7 +130,11 @@ SHARD_COLUMNS = ("lang", "source", "size")
 
 
 def with_shard_keys(documents: DataFrame) -> DataFrame:
-    """Documents with their size in a shard, a checksum and the keys that order them."""
+    """Documents with their size in a shard, a checksum and the keys that order them.
+
+    Columns already named ``size``, ``text_crc32``, ``text_hash`` or
+    ``curve`` are replaced.
+    """
     text = F.coalesce("text", F.lit(""))
     sized = documents.withColumns({
         "size": F.octet_length(text).cast("long") + 16,

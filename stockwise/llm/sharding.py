@@ -71,19 +71,20 @@ def curve_position(documents: DataFrame, columns: tuple[str, ...], bits: int = L
 def assign_shards(keyed: DataFrame, shards: int, doc_id: str = "doc_id") -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (from 0, without gaps in a shard).
 
-    ``keyed`` has ``curve``, the place on the curve, and ``text_hash``; it is
-    read twice, so pass a written table.  Row counts of shards differ by one
-    at most.  Equal texts stand next to each other, at the place of the first
-    of them on the curve, so they share a shard unless a cut falls among
-    them.  Rows equal in every respect take their slots in any order.
+    ``keyed`` has ``curve``, the place on the curve, and ``text_hash``.  Row
+    counts of shards differ by one at most.  Equal texts stand next to each
+    other, at the place of the first of them on the curve, so they share a
+    shard unless a cut falls among them.  Rows equal in every respect take
+    their slots in any order.
     """
-    repeated = (
+    scattered = written(
         keyed.groupBy(F.col("text_hash").alias("_hash"))
-        .agg(F.min("curve").alias("_first"), F.max("curve").alias("_last")).filter("_first < _last")
+        .agg(F.min("curve").alias("_first"), F.max("curve").alias("_last")).filter("_first < _last"),
+        "scattered_copies",
     )
     order = ("_place", "text_hash", doc_id)
     ordered = written(
-        keyed.join(repeated, F.col("text_hash") == F.col("_hash"), "left")
+        keyed.join(scattered, F.col("text_hash") == F.col("_hash"), "left")
         .withColumn("_place", F.coalesce("_first", "curve")).drop("_hash", "_first", "_last")
         .repartitionByRange(*order).sortWithinPartitions(*order)
         .withColumn("_row", F.monotonically_increasing_id())

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +30,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[list[str | None]]:
+    """The texts of a batch in runs of about ``size`` characters, so that a batch of long texts needs little memory."""
+    run, length = [], 0
+    for text in texts:
+        run.append(text.as_py())
+        length += len(run[-1] or "")
+        if length >= size:
+            yield run
+            run, length = [], 0
+    if run:
+        yield run
