@@ -46,6 +46,31 @@ def active_stocked_items(articles: DataFrame, brand_params: DataFrame) -> DataFr
     return items.join(keep, "brand", "left_semi").select("item_id", "brand")
 
 
+def out_of_stock_master(
+    items: DataFrame, articles: DataFrame, stock: DataFrame, in_stock: DataFrame,
+    metrics: DataFrame, lead_times: DataFrame, cfg: PlanConfig,
+) -> DataFrame:
+    """What purchase advice needs to know of the items with nothing on hand.
+
+    ``items`` without a row in ``in_stock`` (the stock roll-up).  What their
+    selling warehouses still have committed, on order or booked as negative
+    stock is summed as ``on_order``, so that nothing counts as cover.
+    """
+    left = stock.filter(strip_ws("warehouse").isin(*cfg.selling_warehouses)).groupBy(
+        clean_key("item_id").alias("item_id")
+    ).agg(F.sum(F.col("on_hand") - F.col("committed") + F.col("on_order")).alias("on_order"))
+    prices = articles.select(clean_key("item_id").alias("item_id"), "last_purchase_price")
+    return (
+        items.join(in_stock, "item_id", "left_anti")
+        .join(prices, "item_id", "left")
+        .join(left, "item_id", "left")
+        .join(metrics.select("item_id", "units_window"), "item_id", "left")
+        .join(lead_times.select("item_id", "mean_days"), "item_id", "left")
+        .withColumns({"on_hand": F.lit(0.0), "committed": F.lit(0.0)})
+        .fillna(0.0, ["on_order", "units_window"])
+    )
+
+
 def stock_rollup(stock: DataFrame, cfg: PlanConfig) -> DataFrame:
     """Usable stock per item over the selling warehouses with stock on hand."""
     return (

@@ -75,12 +75,11 @@ def header_state(headers: DataFrame, columns: list[str] | None = None) -> DataFr
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop exact repeats of document lines.
 
-    The de-duplication is keyed on the whole row, with map-side partial
-    aggregation, so one very large document cannot concentrate the work
-    in one task; the following join on the document key then gets AQE's
-    skew-join splitting if a document is hot.
+    Lines are first dealt out by document, which serves both the
+    de-duplication and the join with the headers that follows, so they are
+    shuffled once.  A document has a few dozen lines at most.
     """
-    return lines.dropDuplicates()
+    return lines.repartition(*DOC_KEY).dropDuplicates()
 
 
 def _in_history(cfg: PlanConfig):

@@ -235,12 +235,12 @@ RISK_COLUMNS = [
 
 def brand_priority(advice: DataFrame, cfg: PlanConfig) -> DataFrame:
     """Per brand: counts of urgent and evaluate items, summed values and a priority."""
-    score = F.col("risk_score")
+    score = F.round("risk_score", 2)
     prio = first_match(
         [
-            (round9(score) >= cfg.priority_high, "high"),
-            (round9(score) >= cfg.priority_medium, "medium"),
-            (round9(score) > cfg.priority_low, "low"),
+            (score >= cfg.priority_high, "high"),
+            (score >= cfg.priority_medium, "medium"),
+            (score > cfg.priority_low, "low"),
         ],
         "none",
     )

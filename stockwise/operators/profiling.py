@@ -92,8 +92,8 @@ def correlations(df: DataFrame, cols: list[str], threshold: float) -> DataFrame:
             F.struct(
                 F.lit(cols[i]).alias("first"), F.lit(cols[j]).alias("second"),
                 F.lit(i + 1).alias("first_pos"), F.lit(j + 1).alias("second_pos"),
-                # Clamp rounding noise so |r| never exceeds 1.
-                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"),
+                # Clamp rounding noise so |r| never exceeds 1; NULL stays NULL.
+                F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"),
             )
         )
     out = row.select(F.inline(F.array(*structs)))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwise.functions import clean_key
 from stockwise.operators import evaluation as ev
 from stockwise.operators import forecast as fc
 from stockwise.plans.run import plan_run
+from stockwise.plans.segmentation import segments_with_catalog
 from stockwise.sources.broadcast import bounded_broadcast
 
 BASELINES = ["naive", "mean_3", "mean_6", "mean_12", "mean_24"]
@@ -83,6 +85,26 @@ def horizon_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_run(spark, data_dir).horizon_errors
 
 
+def traced_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's forecast errors with its article attributes and demand segment."""
+    r = plan_run(spark, data_dir)
+    names = ["description", "group_name", "category", "subcategory", "item_type", "unit"]
+    articles = r.src.articles.select(clean_key("item_id").alias("item_id"), *names)
+    segments = segments_with_catalog(spark, data_dir).select(
+        "item_id", "cluster", F.col("description").alias("cluster_description")
+    )
+    return (
+        r.horizon_errors.select("item_id", "model", "actual_total", "forecast_total", "error")
+        .join(articles, "item_id", "left")
+        .join(r.item_master.select("item_id", "brand"), "item_id", "left")
+        .join(segments, "item_id", "left")
+        .select(
+            "item_id", "model", "actual_total", "forecast_total", "error", "description", "group_name",
+            "category", "subcategory", "item_type", "brand", "unit", "cluster", "cluster_description",
+        )
+    )
+
+
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE, WAPE and bias of every fixed-origin model on six-month totals."""
     return ev.accuracy(plan_run(spark, data_dir).horizon_errors, ["model"])

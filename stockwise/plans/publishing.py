@@ -43,23 +43,19 @@ def publish_item_master(spark: SparkSession, data_dir: str,
     """Upsert the current item master into a table published from an earlier run.
 
     Every upsert writes a new committed version; the returned rows are the
-    newest version with the origin of each row.
+    newest version with what the upsert did to each.
     """
     current = plan_run(spark, data_dir)
     before = plan_run(spark, data_dir, at(previous))
     store = storage.fresh_path(spark, "published_item_master")
     cols = it.ITEM_MASTER_COLUMNS
     snapshots.upsert_table(spark, store, before.item_master.select(*cols), ["item_id"])
-    report = snapshots.upsert_table(spark, store, current.item_master.select(*cols), ["item_id"])
-    published = snapshots.read_current(spark, store)
+    updates = current.item_master.select(*cols)
+    origins = snapshots.key_origins(snapshots.read_current(spark, store), updates, ["item_id"])
+    report = snapshots.upsert_table(spark, store, updates, ["item_id"])
+    published = snapshots.read_current(spark, store).join(origins, "item_id")
     storage.write_text(
         spark, f"{store}/_report_version_{report['version']}.txt",
         f"inserted={report['inserted']} updated={report['updated']} kept={report['kept']}\n",
     )
     return published.select("item_id", "origin", "units_window")
-
-
-def publish_report(spark: SparkSession, path: str) -> DataFrame:
-    """Rows per origin in the current version of a published table."""
-    current = snapshots.read_current(spark, path)
-    return current.groupBy("origin").agg(F.count(F.lit(1)).alias("rows"))

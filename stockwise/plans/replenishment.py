@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwise.operators import items as it
 from stockwise.operators import policy as pol
 from stockwise.operators import series as ser
+from stockwise.operators.profiling import class_distribution
 from stockwise.plans.run import plan_run
 from stockwise.sources import delimited, snapshots
 
@@ -227,6 +228,23 @@ def purchase_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*pol.ADVICE_COLUMNS)
 
 
+def out_of_stock_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase advice for the active items with nothing on hand, which the item master leaves out."""
+    return _run(spark, data_dir).out_of_stock_advice.select(
+        "item_id", "brand", "d", "available", "reorder_point", "max_stock", "suggested_qty",
+        "months_to_reorder", "decision", "risk_score",
+    )
+
+
+def supply_forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocked items by supply type and forecast flag together."""
+    r = _run(spark, data_dir)
+    flags = r.supply_type.select("item_id", "supply_type").join(
+        r.forecast_eligibility.select("item_id", "eligible"), "item_id"
+    )
+    return class_distribution(flags, ["supply_type", "eligible"], joint=True).select("supply_type", "eligible", "items")
+
+
 def brand_purchase_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-brand roll-up of the advice: urgent items, values at risk and a priority."""
     r = _run(spark, data_dir)

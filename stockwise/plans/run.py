@@ -85,6 +85,14 @@ class PlanRun:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def discard(self) -> None:
+        """Delete the stage tables that this run wrote."""
+        with self._lock:
+            self._stages.clear()
+            if self._workdir is not None:
+                storage.delete(self.spark, self._workdir)
+                self._workdir = None
+
     # ---- documents -------------------------------------------------------
     @stage
     def sales_doc_state(self) -> DataFrame:
@@ -182,7 +190,7 @@ class PlanRun:
 
     @stage
     def monthly_totals(self) -> DataFrame:
-        return ser.monthly_totals(self.sales_item_docs)
+        return self._keep(ser.monthly_totals(self.sales_item_docs), "monthly_totals")
 
     @stage
     def dense_series(self) -> DataFrame:
@@ -213,6 +221,14 @@ class PlanRun:
     def purchase_advice(self) -> DataFrame:
         return pol.purchase_advice(self.item_master, self.coverage_targets, self.cfg)
 
+    @stage
+    def out_of_stock_advice(self) -> DataFrame:
+        master = it.out_of_stock_master(
+            self.active_stocked_items, self.src.articles, self.src.warehouse_stock, self.stock_rollup,
+            self.sales_metrics, self.lead_time_stats, self.cfg,
+        )
+        return pol.purchase_advice(master, it.coverage_targets(master, self.src.brand_params), self.cfg)
+
     @stage
     def recent_sales_ratio(self) -> DataFrame:
         return pol.recent_sales_ratio(self.item_master, self.monthly_totals, self.cfg)
@@ -393,8 +409,13 @@ class PlanRun:
 
 
 def plan_run(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> PlanRun:
-    """The run for this session, extract and configuration (created once)."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cfg)
+    """The run for this session, extract and configuration.
+
+    Created once for as long as the extract's files stay as they are; when
+    any of them is replaced, the next job starts from the new ones.
+    """
+    data_dir = data_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, data_dir, storage.files_state(spark, data_dir), cfg)
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:
@@ -408,11 +429,16 @@ def at(as_of: dt.date) -> PlanConfig:
 
 
 def release(spark: SparkSession | None = None) -> None:
-    """Forget the runs (of one session, or all) so the next job rebuilds its stages."""
+    """Forget the runs (of one session, or all) and delete the stage tables they wrote.
+
+    Results of these runs that were not written elsewhere can no longer be read.
+    """
     with _LOCK:
         for key in list(_RUNS):
             if spark is None or key[0] == spark.sparkContext.applicationId:
-                del _RUNS[key]
+                run = _RUNS.pop(key)
+                if key[0] == run.spark.sparkContext.applicationId:
+                    run.discard()
 
 
 __all__ = ["PlanRun", "plan_run", "release", "at"]

@@ -60,7 +60,7 @@ def demand_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
         r.store("snapshots", "cluster_profile"), as_of,
     )
     snapshots.write_snapshot(
-        attach_segments(spark, data_dir),
+        r.item_master.join(attach_segments(spark, data_dir), "item_id", "left"),
         r.store("snapshots", "item_master_segments"), as_of,
     )
     return snapshots.read_snapshot(spark, r.store("snapshots", "segments"), as_of).drop("as_of")

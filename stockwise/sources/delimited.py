@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# A text no field holds: an unquoted empty field reads as NULL without a null
+# value of its own, and a quoted empty one must not match it.
+_NO_VALUE = "\u0001null\u0001"
+
 _COMMON = {
     "sep": ";",
     "header": "true",
@@ -46,7 +50,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .option("nullValue", _NO_VALUE)
         .option("emptyValue", "")
         .csv(path)
     )

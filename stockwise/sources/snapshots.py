@@ -70,22 +70,27 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert_by_key(target: DataFrame | None, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Every update row as is, plus the target rows whose key has no update.
+    """Every update row as is, plus the target rows whose key has no update.  Nothing is deleted."""
+    if target is None:
+        return updates
+    kept = target.join(updates.select(*key), key, "left_anti")
+    return updates.unionByName(kept, allowMissingColumns=True)
+
+
+def key_origins(target: DataFrame | None, updates: DataFrame, key: list[str]) -> DataFrame:
+    """What an upsert does to every key: ``updated``, ``inserted`` or ``kept``.
 
-    ``origin`` tells whether a row was ``updated``, ``inserted`` or ``kept``.
-    Nothing is deleted.  Both inputs are hash-partitioned on the key by the
-    anti and semi joins, so the result needs no further shuffle.
+    Kept apart from the table, so that the same updates applied twice leave
+    the same table.
     """
+    new = updates.select(*key, F.lit(True).alias("_new")).distinct()
     if target is None:
-        return updates.withColumn("origin", F.lit("inserted"))
-    target = target.drop("origin")
-    present = target.select(*key).distinct()
-    new_rows = updates.join(present.withColumn("_hit", F.lit(True)), key, "left").select(
-        *updates.columns,
-        F.when(F.col("_hit"), F.lit("updated")).otherwise(F.lit("inserted")).alias("origin"),
+        return new.select(*key, F.lit("inserted").alias("origin"))
+    old = target.select(*key, F.lit(True).alias("_old")).distinct()
+    return old.join(new, key, "full_outer").select(
+        *key,
+        F.when(F.col("_new").isNull(), "kept").when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("origin"),
     )
-    kept = target.join(updates.select(*key), key, "left_anti").withColumn("origin", F.lit("kept"))
-    return new_rows.unionByName(kept, allowMissingColumns=True)
 
 
 def publish_version(spark: SparkSession, path: str, table: DataFrame) -> int:
@@ -97,12 +102,11 @@ def publish_version(spark: SparkSession, path: str, table: DataFrame) -> int:
 
 
 def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: list[str]) -> dict:
-    """Upsert ``updates`` into the published store; returns row counts by origin."""
+    """Upsert ``updates`` into the published store; returns the new version and its keys by origin."""
     current = read_current(spark, path)
-    merged = upsert_by_key(current, nullify_non_finite(updates), key)
-    version = publish_version(spark, path, merged)
-    written = spark.read.parquet(f"{path}/version={version}")
-    counts = {r["origin"]: r["n"] for r in written.groupBy("origin").agg(F.count(F.lit(1)).alias("n")).collect()}
+    version = publish_version(spark, path, upsert_by_key(current, updates, key))
+    origins = key_origins(current, updates, key)
+    counts = {r["origin"]: r["n"] for r in origins.groupBy("origin").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {"version": version, **{k: counts.get(k, 0) for k in ("inserted", "updated", "kept")}}
 
 

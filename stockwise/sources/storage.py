@@ -8,6 +8,7 @@ local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,6 +71,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself created."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under a folder; it changes when any of them does."""
+    fs, p = _fs(spark, path)
+    digest = hashlib.sha1(usedforsecurity=False)
+    files = fs.listFiles(p, True)
+    states = []
+    while files.hasNext():
+        status = files.next()
+        states.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    for state in sorted(states):
+        digest.update(state.encode())
+    return digest.hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (markers, reports)."""
     fs, p = _fs(spark, path)

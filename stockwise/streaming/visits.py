@@ -2,10 +2,9 @@
 
 Each micro-batch splits visits into accepted rows (a comment with at
 least one non-whitespace character) and quarantined rows with a reason;
-a follow-up date is kept only when follow-up is flagged.  Rows identical
-in every column are appended once: streaming de-duplication keyed on all
-columns, with the entry time as event time so state is evicted behind
-the watermark.  Each batch writes to its own ``batch_id=N`` folder with
+a follow-up date is kept only when follow-up is flagged.  However late a
+visit is entered, it is stored; a visit that an earlier batch stored is not
+stored again.  Each batch writes to its own ``batch_id=N`` folder with
 overwrite, so a batch replayed after a restart replaces its own output
 instead of appending twice; the checkpoint records progress.
 """
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.functions import has_text
+from stockwise.sources import storage
 from stockwise.sources.tables import SCHEMAS
 
 VISIT_COLUMNS = [f.name for f in SCHEMAS["visit_log"].fields]
@@ -42,27 +42,32 @@ def start_visit_ingest(
     quarantine_dir: str,
     checkpoint_dir: str,
     files_per_trigger: int = 1,
-    late_tolerance: str = "7 days",
 ):
     """Start the ingestion stream; it processes what is available and stops."""
-    # Watermarks need a zoned timestamp; the entry time is stored without a
-    # zone, so the event time is its reading in the session time zone.
     stream = (
         spark.readStream.schema(SCHEMAS["visit_log"])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
-        .withColumn("_event_time", F.col("entered_at").cast("timestamp"))
-        .withWatermark("_event_time", late_tolerance)
-        .dropDuplicates([*VISIT_COLUMNS, "_event_time"])
     )
 
+    def unseen(rows: DataFrame, stored_dir: str, batch_id: int) -> DataFrame:
+        """Rows whose visit no earlier batch stored; a replayed batch ignores its own output."""
+        earlier = [
+            f"{stored_dir}/{name}" for name in storage.list_dirs(spark, stored_dir)
+            if name.startswith("batch_id=") and int(name.removeprefix("batch_id=")) < batch_id
+        ]
+        if not earlier:
+            return rows
+        stored = spark.read.schema(SCHEMAS["visit_log"]).parquet(*earlier)
+        return rows.join(stored.select("visit_id"), "visit_id", "left_anti").select(rows.columns)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Two writes read the batch; keep it so de-duplication runs once.
-        rows = batch.drop("_event_time").persist()
+        rows = batch.dropDuplicates(VISIT_COLUMNS).persist()
         try:
             accepted, rejected = split_visits(rows)
-            accepted.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-            rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            for part, folder in ((accepted, table_dir), (rejected, quarantine_dir)):
+                unseen(part, folder, batch_id).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
         finally:
             rows.unpersist()
 

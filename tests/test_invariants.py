@@ -59,9 +59,9 @@ def test_upsert_is_idempotent(spark, sf_dir, scratch_dir):
     updates = master.filter(F.col("item_id") >= "0000200").withColumn("units_window", F.lit(1.0))
     snapshots.upsert_table(spark, scratch_dir, target, ["item_id"])
     snapshots.upsert_table(spark, scratch_dir, updates, ["item_id"])
-    once = snapshots.read_current(spark, scratch_dir).drop("origin")
+    once = snapshots.read_current(spark, scratch_dir)
     snapshots.upsert_table(spark, scratch_dir, updates, ["item_id"])
-    twice = snapshots.read_current(spark, scratch_dir).drop("origin")
+    twice = snapshots.read_current(spark, scratch_dir)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == master.count()
 
