@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions import first_match, rint_round
+from stockwise.operators.quantiles import with_percentiles
 
 INF = float("inf")
 
@@ -150,12 +151,14 @@ def winner_summary(winners: DataFrame) -> DataFrame:
     g = winners.groupBy("model").agg(
         F.count(F.lit(1)).alias("items"),
         F.avg(finite).alias("mean_ranking_wape"),
-        F.median(finite).alias("median_ranking_wape"),
         F.avg("mae").alias("mean_mae"),
         F.avg("rmse").alias("mean_rmse"),
         F.sum("actual_total").alias("actual_total"),
         F.sum("forecast_total").alias("forecast_total"),
     )
+    g = with_percentiles(g, winners.select("model", finite.alias("value")), ["model"], [0.5]).withColumn(
+        "median_ranking_wape", F.col("_p")[0]
+    )
 
     def r2(c):
         return rint_round(F.col(c), 2)

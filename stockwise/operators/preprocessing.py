@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.operators.profiling import to_long
+from stockwise.operators.quantiles import with_percentiles
 
 DIAG_QS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.97)
 
@@ -38,8 +39,8 @@ def distribution_diagnostics(df: DataFrame, cols: list[str]) -> DataFrame:
         F.kurtosis("value").alias("g2"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile("value", F.array(*[F.lit(q) for q in DIAG_QS])).alias("_p"),
     )
+    g = with_percentiles(g, long, ["variable"], list(DIAG_QS))
     skew, kurt = _corrected_shape(F.col("n"), F.col("g1"), F.col("g2"), F.col("m2"))
     p = F.col("_p")
     return g.select(
@@ -173,15 +174,12 @@ def apply_transforms(df: DataFrame, plan: dict[str, str], lambdas: dict[str, flo
 
 def fit_robust_scale(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
     """Exact median and interquartile range per column (an IQR of 0 becomes 1)."""
-    row = df.agg(
-        *[
-            F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c)
-            for c in cols
-        ]
-    ).first()
+    long = to_long(df, cols)
+    quartiles = with_percentiles(long.select("variable").distinct(), long, ["variable"], [0.25, 0.5, 0.75])
+    found = {r["variable"]: r["_p"] for r in quartiles.collect()}
     out = {}
     for c in cols:
-        q1, med, q3 = row[c]
+        q1, med, q3 = found[c]
         iqr = q3 - q1
         out[c] = (med, iqr if iqr != 0 else 1.0)
     return out

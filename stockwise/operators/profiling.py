@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwise.functions import rint_round
+from stockwise.operators.quantiles import with_percentiles
 
 DESCRIBE_QS = (0.01, 0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 
@@ -34,8 +35,8 @@ def describe_columns(df: DataFrame, cols: list[str], qs=DESCRIBE_QS) -> DataFram
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile("value", F.array(*[F.lit(q) for q in qs])).alias("_p"),
     )
+    g = with_percentiles(g, long, ["variable"], list(qs))
     return g.select(
         "variable", "n", "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
@@ -130,11 +131,11 @@ def group_profile(df: DataFrame, by: str, cols: list[str], places: int = 0) -> D
     g = long.groupBy(by, "variable").agg(
         F.count(F.lit(1)).alias("items"),
         F.avg("value").alias("mean"),
-        F.percentile("value", 0.5).alias("median"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    g = with_percentiles(g, long, [by, "variable"], [0.5]).withColumn("median", F.col("_p")[0])
 
     def r(c):
         return rint_round(F.col(c), places)
@@ -181,9 +182,8 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
 def box_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per variable."""
     long = to_long(df, cols).filter(F.col("value").isNotNull())
-    q = long.groupBy("variable").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    ).select(
+    variables = long.select("variable").distinct()
+    q = with_percentiles(variables, long, ["variable"], [0.25, 0.5, 0.75], name="_q").select(
         "variable",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
