@@ -159,6 +159,8 @@ def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_it
             centers[i] = moved[i]
         active = still
     base.unpersist()
+    if active:
+        raise RuntimeError(f"{len(active)} K-Means runs had not settled after {max_iter} rounds; raise max_iter")
     return centers, inertia
 
 
@@ -259,7 +261,7 @@ def _tile_distances(cols: list[str]):
         out = []
         # Exact differences (not the |a|^2 + |b|^2 - 2ab shortcut) keep
         # self-distances at exactly 0; blocks bound the temporary array.
-        step = max(1, 500_000 // max(1, len(rx) * len(cols)))
+        step = max(1, 4_000_000 // max(1, len(rx) * len(cols)))
         for s in range(0, len(lx), step):
             block = lx[s : s + step]
             diff = block[:, None, :] - rx[None, :, :]
@@ -282,7 +284,7 @@ def _tile_distances(cols: list[str]):
 
 
 def silhouette(labeled: DataFrame, cols: list[str], sample: DataFrame | None = None,
-               tile_rows: int = 2000) -> DataFrame:
+               tile_rows: int = 20_000) -> DataFrame:
     """Mean Euclidean silhouette.
 
     Distances are computed exactly, tile by tile: points are hashed into B
@@ -290,7 +292,8 @@ def silhouette(labeled: DataFrame, cols: list[str], sample: DataFrame | None = N
     the "right" points of block j, and each tile emits per left point and
     per right cluster only the sum of distances and the member count.
     No pair is materialised as a row and no tile holds more than about
-    ``tile_rows`` points per side.  With ``sample`` the left side is a
+    ``tile_rows`` points per side; a point is copied once per ``tile_rows``
+    others, so large tiles keep the shuffle small.  With ``sample`` the left side is a
     subset of the items (an estimate); otherwise every item is scored.
     """
     base = labeled.select("item_id", "cluster", *cols)

@@ -48,8 +48,9 @@ def running_share(values: DataFrame, cfg: PlanConfig, buckets: int = 64) -> Data
     buckets are cut at approximate quantiles (only the cut points reach
     the driver), each bucket's total is summed, bucket offsets are a
     running sum over at most ``buckets`` rows, and the running sum inside
-    a bucket is a window partitioned by bucket.  Equal values always share
-    a bucket, so the order within a bucket is the global order.
+    a bucket is a window partitioned by bucket.  Equal values share a bucket,
+    so the order within a bucket is the global order; only items worth
+    nothing, of which there can be many, are spread over several.
     """
     stats = values.agg(
         F.sum("value").alias("total"),
@@ -63,6 +64,13 @@ def running_share(values: DataFrame, cfg: PlanConfig, buckets: int = 64) -> Data
     bucket = F.lit(0)
     for c in cuts:
         bucket = bucket + F.when(F.col("value") < F.lit(c), 1).otherwise(0)
+    # Items worth nothing add nothing to the sum, so their order is free: they
+    # are dealt out between the positive and the negative values.
+    bucket = (
+        F.when(F.col("value") == 0, F.lit(len(cuts) + 1) + F.pmod(F.xxhash64("item_id"), F.lit(buckets)).cast("int"))
+        .when(F.col("value") < 0, F.lit(len(cuts) + 1 + buckets) + bucket)
+        .otherwise(bucket)
+    )
     share = F.when(F.lit(grand) == 0, F.lit(0.0)).otherwise(F.col("value") / F.lit(grand))
     with_b = values.withColumns({"share": share, "bucket": bucket})
     bucket_tot = with_b.groupBy("bucket").agg(F.sum("share").alias("bucket_share"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwise.functions import finite_or_null, round9
 from stockwise.operators import features as feat
 from stockwise.operators import preprocessing as pre
 from stockwise.operators import profiling as prof
@@ -82,6 +83,50 @@ def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.prune_correlated(corr, feat.FEATURE_COLUMNS)
 
 
+#: All candidate features, in the order in which they are pruned, and those chosen for a closer look.
+CANDIDATE_FEATURES = """
+units_window d net_invoices customers months_with_sales frequency_pct recent_mean recent_ratio std cv max median iqr
+peak_months peak_ratio concentration zero_share_pct mean_active adi longest_zero_run months_since_sale trend_slope
+seasonal_corr active_cv
+""".split()
+ANALYSIS_FEATURES = """
+units_window net_invoices customers months_with_sales recent_ratio cv peak_months longest_zero_run months_since_sale
+trend_slope seasonal_corr active_cv
+""".split()
+ANALYSIS_THRESHOLD = 0.70
+
+
+def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 24 candidate demand features of the forecastable items."""
+    r = plan_run(spark, data_dir)
+    return (
+        r.demand_features
+        .withColumn("d", F.col("units_window") / F.lit(float(r.cfg.window_months)))
+        .join(r.sales_metrics.select("item_id", "customers"), "item_id", "left")
+        .join(r.supply_type.select("item_id", "months_with_sales", "frequency_pct"), "item_id", "left")
+        .join(r.recent_sales_ratio.select("item_id", "recent_mean"), "item_id", "left")
+        .fillna(0, ["customers"])
+        .select("item_id", *CANDIDATE_FEATURES)
+    )
+
+
+def clustering_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features to cluster on: all candidates pruned, then the chosen twelve more strictly."""
+    table = candidate_features(spark, data_dir)
+    rounds = (
+        (1, CANDIDATE_FEATURES, plan_run(spark, data_dir).cfg.correlation_threshold),
+        (2, ANALYSIS_FEATURES, ANALYSIS_THRESHOLD),
+    )
+    pruned = []
+    for number, columns, threshold in rounds:
+        finite = table.select(*(finite_or_null(F.col(c).cast("double")).alias(c) for c in columns))
+        corr = prof.correlations(finite, columns, threshold).withColumn(
+            "strong", F.coalesce(round9(F.abs("r")) >= threshold, F.lit(False))
+        )
+        pruned.append(prof.prune_correlated(corr, columns).select(F.lit(number).alias("round"), "*"))
+    return pruned[0].unionByName(pruned[1]).select("round", "variable", "position", "kept", "conflict_with")
+
+
 def group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering features profiled within each demand-frequency class."""
     r = plan_run(spark, data_dir)

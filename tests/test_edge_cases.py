@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwise.config import DEFAULT
-from stockwise.operators.policy import brand_priority
+from stockwise.operators.policy import abc_criticality, brand_priority
 from stockwise.operators.profiling import correlations, prune_correlated
-from stockwise.plans import forecasting, replenishment, segmentation
+from stockwise.plans import demand, forecasting, replenishment, segmentation
 from stockwise.plans.run import PlanRun, plan_run
 from stockwise.sources import snapshots
 from stockwise.sources.delimited import read_delimited, write_delimited
@@ -113,3 +113,28 @@ def test_traced_errors_keep_every_row(spark, sf_dir):
     columns = ["item_id", "model", "actual_total", "forecast_total", "error"]
     assert traced.select(columns).exceptAll(errors.select(columns)).count() == 0
     assert traced.count() == errors.count() and traced.filter("cluster IS NULL OR brand IS NULL").count() == 0
+
+
+def test_candidate_features_and_their_selection(spark, sf_dir):
+    features = demand.candidate_features(spark, sf_dir).toPandas()
+    assert len(features) == plan_run(spark, sf_dir).eligible_items.count() and len(features.columns) == 25
+    found = demand.clustering_feature_selection(spark, sf_dir).toPandas()
+    for number, names, threshold in ((1, demand.CANDIDATE_FEATURES, 0.85), (2, demand.ANALYSIS_FEATURES, 0.70)):
+        r = features[names].astype(float).fillna(0).corr().abs().round(9)
+        wanted = {
+            name: next((earlier for earlier in names[:i] if r.loc[earlier, name] >= threshold), None)
+            for i, name in enumerate(names)
+        }
+        part = found[found["round"] == number]
+        assert {v: c or None for v, c in zip(part.variable, part.conflict_with)} == wanted
+        assert (part.kept == part.conflict_with.isna()).all()
+
+
+def test_abc_shares_with_many_worthless_items(spark):
+    values = [(f"i{n}", float(max(0, 50 - n))) for n in range(300)]
+    rows = abc_criticality(spark.createDataFrame(values, "item_id string, value double"), DEFAULT).collect()
+    total, running = sum(v for _, v in values), 0.0
+    share = {r.item_id: r.running_share for r in rows}
+    for name, value in values:
+        running += value / total
+        assert abs(share[name] - running) < 1e-9
