@@ -95,6 +95,35 @@ def _signed(qty: str = "qty"):
     return F.when(F.col("doc_kind") == "credit_note", -F.col(qty)).otherwise(F.col(qty))
 
 
+def reconcile_documents(headers: DataFrame, lines: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Document totals against the sum of their lines, per month and currency.
+
+    One more row, without month and currency, covers lines whose document
+    has no header.  Credit notes count negative.
+    """
+    sign = F.when(F.col("doc_kind") == "credit_note", -1.0).otherwise(1.0)
+    amounts = distinct_lines(lines).groupBy(*DOC_KEY).agg(F.sum(F.col("qty") * F.col("price")).alias("amount"))
+    docs = header_state(headers).filter(~F.col("cancelled") & _in_history(cfg)).select(
+        *DOC_KEY, F.last_day("doc_date").alias("month"), "currency", "total"
+    )
+    gap = F.col("total") - F.col("amount")
+    off = F.abs(F.round(gap, 4)) > 0.01
+    monthly = docs.join(amounts, DOC_KEY, "left").fillna(0.0, ["amount"]).groupBy("month", "currency").agg(
+        F.count("*").alias("documents"),
+        F.sum(sign * F.col("total")).alias("header_total"),
+        F.sum(sign * F.col("amount")).alias("line_total"),
+        F.count_if(off).alias("documents_off"),
+        F.sum(F.when(off, sign * gap).otherwise(0.0)).alias("difference"),
+    )
+    line_total = F.coalesce(F.sum(sign * F.col("amount")), F.lit(0.0))
+    orphans = amounts.join(headers.select(*DOC_KEY), DOC_KEY, "left_anti").agg(
+        F.lit(None).cast("date").alias("month"), F.lit(None).cast("string").alias("currency"),
+        F.count("*").alias("documents"), F.lit(0.0).alias("header_total"), line_total.alias("line_total"),
+        F.count("*").alias("documents_off"), (-line_total).alias("difference"),
+    )
+    return monthly.unionByName(orphans)
+
+
 def sales_ledger(
     headers: DataFrame, lines: DataFrame, salespeople: DataFrame, cfg: PlanConfig
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwise.functions import clean_key
 from stockwise.operators import ledger as lg
 from stockwise.operators import quality as q
+from stockwise.operators.ledger import reconcile_documents
 from stockwise.plans.run import plan_run
 
 # Target decimal types (precision, scale) of the published advice columns.
@@ -70,6 +71,12 @@ def decimal_overflow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.decimal_overflow_rows(_advice(spark, data_dir), ADVICE_DECIMALS, "item_id", 20)
 
 
+def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines against document totals per month and currency, and lines without a header."""
+    r = plan_run(spark, data_dir)
+    return reconcile_documents(r.src.billing_headers, r.src.billing_lines, r.cfg)
+
+
 def negative_demand_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative item-months of catalogue items' monthly net sales, per month and in total."""
     r = plan_run(spark, data_dir)

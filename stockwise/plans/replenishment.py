@@ -10,12 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwise.operators import follow_up
 from stockwise.operators import items as it
 from stockwise.operators import policy as pol
 from stockwise.operators import series as ser
 from stockwise.operators.profiling import class_distribution
 from stockwise.plans.run import plan_run
 from stockwise.sources import delimited, snapshots
+from stockwise.streaming.visits import split_visits
 
 
 def _run(spark, data_dir, as_of=None):
@@ -236,6 +238,19 @@ def out_of_stock_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def open_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier order lines not yet fully received, with the open quantity and days late."""
+    r = _run(spark, data_dir)
+    return follow_up.open_order_lines(r.src.purchase_headers, r.src.purchase_lines, r.lead_time_stats, r.cfg)
+
+
+def overdue_follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer follow-ups that were promised, are due and have not happened."""
+    r = _run(spark, data_dir)
+    accepted, _ = split_visits(r.src.visit_log)
+    return follow_up.overdue_follow_ups(accepted, r.cfg)
+
+
 def supply_forecast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocked items by supply type and forecast flag together."""
     r = _run(spark, data_dir)

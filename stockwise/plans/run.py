@@ -334,6 +334,17 @@ class PlanRun:
                 )
             return self._stages["_centers"]
 
+    @property
+    def sweep_centers(self) -> dict:
+        """Centroids for every number of clusters from 2 to 9."""
+        with self._lock:
+            if "_sweep" not in self._stages:
+                self._stages["_sweep"] = cl.fit_kmeans_many(
+                    self.scaled, feat.CLUSTER_FEATURES, list(range(2, 10)),
+                    self.cfg.kmeans_restarts, self.cfg.kmeans_seed,
+                )
+            return self._stages["_sweep"]
+
     @stage
     def segments(self) -> DataFrame:
         """Scaled features with cluster label and distance to the centroid."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,21 +68,26 @@ def demand_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.read_snapshot(spark, r.store("snapshots", "segments"), as_of).drop("as_of")
 
 
-def kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(2, 10)) -> DataFrame:
-    """Quality indices for k = 2..9; the labels of every k are written for inspection."""
+def kmeans_sweep_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every item for each k of the sweep, with the distance to its centroid."""
+    r = plan_run(spark, data_dir)
+    parts = (
+        cl.assign_nearest(r.scaled, COLS, centers).select(F.lit(k).alias("k"), "item_id", "cluster", "distance")
+        for k, centers in r.sweep_centers.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality indices for k = 2..9."""
     r = plan_run(spark, data_dir)
-    rows, labels = [], None
-    fitted = cl.fit_kmeans_many(r.scaled, COLS, list(ks), r.cfg.kmeans_restarts, r.cfg.kmeans_seed)
-    for k in ks:
-        centers = fitted[k]
+    rows = []
+    for k, centers in r.sweep_centers.items():
         labeled = cl.assign_nearest(r.scaled, COLS, centers).persist()
         idx = cl.inertia_and_indices(labeled, COLS, centers)
         sil = cl.silhouette(labeled, COLS).agg(F.avg("s")).first()[0]
         rows.append((k, idx["inertia"], sil, idx["calinski_harabasz"], idx["davies_bouldin"]))
-        part = labeled.select(F.lit(k).alias("k"), "item_id", "cluster")
-        labels = part if labels is None else labels.unionByName(part)
         labeled.unpersist()
-    labels.write.mode("overwrite").parquet(r.store("kmeans_sweep_labels", str(r.cfg.as_of)))
     df = spark.createDataFrame(
         rows, "k int, inertia double, silhouette double, calinski_harabasz double, davies_bouldin double"
     )

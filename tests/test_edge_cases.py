@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwise.config import DEFAULT
+from stockwise.operators.follow_up import open_order_lines, overdue_follow_ups
 from stockwise.operators.policy import abc_criticality, brand_priority
 from stockwise.operators.profiling import correlations, prune_correlated
-from stockwise.plans import demand, forecasting, replenishment, segmentation
+from stockwise.plans import demand, forecasting, quality, replenishment, segmentation
 from stockwise.plans.run import PlanRun, plan_run
 from stockwise.sources import snapshots
 from stockwise.sources.delimited import read_delimited, write_delimited
-from stockwise.sources.tables import SCHEMAS
+from stockwise.sources.tables import SCHEMAS, read_table
 from stockwise.streaming import visits
 
 
@@ -138,3 +139,58 @@ def test_abc_shares_with_many_worthless_items(spark):
     for name, value in values:
         running += value / total
         assert abs(share[name] - running) < 1e-9
+
+
+def test_open_order_lines_on_made_up_orders(spark):
+    day = dt.date(2026, 7, 1)
+    headers = [
+        (1, "order", "N", day), (1, "receipt", "N", day), (2, "receipt", "Y", day), (3, "order", "y ", day),
+        (4, "receipt", "N", dt.date(2026, 8, 2)),
+    ]
+    headers = spark.createDataFrame(
+        [(i, k, i, d, d, c, "S1", "Supplier") for i, k, c, d in headers],
+        "doc_id long, doc_kind string, doc_number long, doc_date date, created_date date, "
+        "cancelled string, supplier_id string, supplier_name string",
+    )
+    lines = spark.createDataFrame(
+        [
+            (1, "order", 1, " a-1", 10.0, None, None, None), (1, "order", 2, "B-2", 5.0, None, None, None),
+            (3, "order", 1, "A-1", 9.0, None, None, None), (1, "receipt", 1, "A-1", 4.0, 1, 1, 22),
+            (1, "receipt", 2, "B-2", 5.0, 1, 2, 22), (2, "receipt", 1, "A-1", 6.0, 1, 1, 22),
+            (4, "receipt", 1, "A-1", 6.0, 1, 1, 22), (1, "receipt", 3, "A-1", 6.0, 1, 1, 20),
+        ],
+        "doc_id long, doc_kind string, line_no int, item_id string, qty double, "
+        "base_doc_id long, base_line_no int, base_type int",
+    )
+    lead_times = spark.createDataFrame([("A-1", 9.2)], "item_id string, mean_days double")
+    found = open_order_lines(headers, lines, lead_times, DEFAULT).collect()
+    assert [tuple(r) for r in found] == [(1, 1, "A-1", "S1", "Supplier", 10.0, 4.0, 6.0, dt.date(2026, 7, 11), 20)]
+
+
+def test_overdue_follow_ups_on_made_up_visits(spark):
+    early, due, later = dt.date(2026, 5, 1), dt.date(2026, 6, 1), dt.date(2026, 7, 1)
+    entered = dt.datetime(2026, 7, 2)
+
+    def visit(number, customer, day, follow_up=None):
+        return (number, day, "Ana ", customer, "call", "x", None, follow_up is not None, follow_up, entered)
+
+    table = spark.createDataFrame([
+        visit(2, " shop", early, due), visit(1, " shop", early, due), visit(3, "Bar", early, due), visit(4, "BAR ", later),
+        visit(5, "Inn", early, dt.date(2026, 9, 1)), visit(6, "Pub", later, DEFAULT.as_of),
+    ], SCHEMAS["visit_log"])
+    found = sorted(tuple(r) for r in overdue_follow_ups(table, DEFAULT).collect())
+    assert found == [
+        (1, "ANA", "SHOP", early, due, 60, None), (6, "ANA", "PUB", later, DEFAULT.as_of, 0, None),
+    ]
+
+
+def test_reconciliation_equals_pandas(spark, sf_dir):
+    found = quality.ledger_reconciliation(spark, sf_dir).toPandas()
+    lines = read_table(spark, sf_dir, "billing_lines").toPandas().drop_duplicates()
+    heads = read_table(spark, sf_dir, "billing_headers").select("doc_kind", "doc_id").distinct().toPandas()
+    lines["amount"] = lines.qty * lines.price * lines.doc_kind.map({"invoice": 1, "credit_note": -1})
+    orphans = lines.merge(heads, how="left", indicator=True).query("_merge == 'left_only'")
+    row = found[found.month.isna()].iloc[0]
+    assert row.documents == len(orphans[["doc_kind", "doc_id"]].drop_duplicates())
+    assert abs(row.line_total - orphans.amount.sum()) < 0.01
+    assert (found.documents >= found.documents_off).all() and found[found.month.notna()].documents.sum() > 0
