@@ -119,7 +119,7 @@ def document_deltas(cfg: PlanConfig):
                 nq, nl = new.get(k, [0.0, 0])
                 oq, ol = old.get(k, [0.0, 0])
                 if nq != oq or nl != ol:
-                    item, month = k.split("|")
+                    item, month = k.rsplit("|", 1)
                     rows.append((item, dt.date.fromisoformat(month), nq - oq, nl - ol))
             state["out"] = new
         group_state.update((json.dumps(docs),))
