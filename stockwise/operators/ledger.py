@@ -31,45 +31,28 @@ def row_fingerprint(df: DataFrame, cols: list[str] | None = None):
 LEDGER_HEADER_COLUMNS = ["doc_date", "cancelled", "customer_id", "customer_name", "salesperson_id", "updated_at"]
 
 
-def revision_aggregate(headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Per document: the winning revision ``s`` and the fingerprints ``fps`` of its distinct rows.
+def header_state(headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current state of every document from a table of header revisions.
 
     The winner has the latest ``updated_at``; among differing rows with
     the same stamp a cancelled one wins (then the fingerprint decides, so
-    the choice is deterministic).  ``columns`` limits the revision to the
-    fields a caller needs, so wide free-text columns are never scanned
-    for it; rows are then compared on those fields only.  Works on batch
-    and streaming input.
+    the choice is deterministic).  ``versions`` counts the distinct rows of
+    the document.  ``columns`` limits the revision to the fields a caller
+    needs, so wide free-text columns are never scanned for it; rows are then
+    compared on those fields only.
+
+    One shuffle on the document key with map-side partial aggregation; the
+    set of row fingerprints per document is bounded by its number of
+    revisions.
     """
     if columns is not None:
         headers = headers.select(*DOC_KEY, *columns)
-    cols = headers.columns
-    payload = [c for c in cols if c not in DOC_KEY]
-    fp = row_fingerprint(headers, cols)
-    order = F.struct(
-        F.col("updated_at"), flag_is("cancelled", "Y").alias("is_cancelled"), fp.alias("fp")
-    )
+    fp = row_fingerprint(headers)
+    order = F.struct("updated_at", flag_is("cancelled", "Y").alias("is_cancelled"), fp.alias("fp"))
     return headers.groupBy(*DOC_KEY).agg(
-        F.max_by(F.struct(*payload), order).alias("s"),
-        F.collect_set(fp).alias("fps"),
-    )
-
-
-def finish_revisions(state: DataFrame) -> DataFrame:
-    """Unpack the per-document aggregate into header columns and a version count."""
-    return state.select(
-        *DOC_KEY, "s.*", F.size("fps").cast("long").alias("versions")
-    ).withColumn("cancelled", flag_is("cancelled", "Y"))
-
-
-def header_state(headers: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Current state of every document from a table of header revisions.
-
-    ``versions`` counts the distinct rows of the document.  One shuffle on
-    the document key with map-side partial aggregation; the set of row
-    fingerprints per document is bounded by its number of revisions.
-    """
-    return finish_revisions(revision_aggregate(headers, columns))
+        F.max_by(F.struct(*(c for c in headers.columns if c not in DOC_KEY)), order).alias("s"),
+        F.size(F.collect_set(fp)).cast("long").alias("versions"),
+    ).select(*DOC_KEY, "s.*", "versions").withColumn("cancelled", flag_is("cancelled", "Y"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -91,8 +74,14 @@ def in_window(cfg: PlanConfig, col: str = "doc_date"):
     return F.col(col).between(F.lit(cfg.window_start), F.lit(cfg.as_of))
 
 
-def _signed(qty: str = "qty"):
-    return F.when(F.col("doc_kind") == "credit_note", -F.col(qty)).otherwise(F.col(qty))
+def signed_quantity():
+    """A line's quantity, negative on credit notes."""
+    return F.when(F.col("doc_kind") == "credit_note", -F.col("qty")).otherwise(F.col("qty"))
+
+
+def sales_documents(headers: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Current state of the documents whose lines count: not cancelled and dated within the history."""
+    return header_state(headers, LEDGER_HEADER_COLUMNS).filter(~F.col("cancelled") & _in_history(cfg))
 
 
 def reconcile_documents(headers: DataFrame, lines: DataFrame, cfg: PlanConfig) -> DataFrame:
@@ -128,10 +117,8 @@ def sales_ledger(
     headers: DataFrame, lines: DataFrame, salespeople: DataFrame, cfg: PlanConfig
 ) -> DataFrame:
     """Signed sales ledger: one row per kept invoice or credit-note line."""
-    docs = (
-        header_state(headers, LEDGER_HEADER_COLUMNS)
-        .filter(~F.col("cancelled") & _in_history(cfg))
-        .select(*DOC_KEY, "doc_date", "customer_id", "customer_name", "salesperson_id")
+    docs = sales_documents(headers, cfg).select(
+        *DOC_KEY, "doc_date", "customer_id", "customer_name", "salesperson_id"
     )
     staff = bounded_broadcast(
         salespeople.select("salesperson_id", strip_ws("salesperson").alias("sp_name"))
@@ -146,7 +133,7 @@ def sales_ledger(
             clean_key("item_id").alias("item_id"),
             "doc_kind",
             "doc_date",
-            _signed().alias("qty"),
+            signed_quantity().alias("qty"),
             "customer_id",
             "customer_name",
             "salesperson_id",
@@ -171,7 +158,7 @@ def purchase_ledger(headers: DataFrame, lines: DataFrame, cfg: PlanConfig) -> Da
             clean_key("item_id").alias("item_id"),
             "doc_kind",
             "doc_date",
-            _signed().alias("qty"),
+            signed_quantity().alias("qty"),
             "supplier_id",
             "supplier_name",
         )

@@ -1,47 +1,38 @@
 """Current document state from a stream of sales-header revisions.
 
-A streaming aggregation keyed by ``(doc_kind, doc_id)`` keeps, per
-document, the winning revision (latest ``updated_at``; among differing
-rows with the same stamp a cancelled one) and the set of fingerprints of
-its distinct rows.  In update mode each micro-batch emits only the
-documents it changed, and ``foreachBatch`` upserts them into the current
-header table as a new version folder numbered by the batch id.  A batch
-replayed after a restart reads the version before it and rewrites its
-own, so the table never loses or repeats a change.
+Revisions are stored as they arrive.  Each micro-batch then brings the
+current header table up to date for the ranges of documents it touches,
+with the same rules as the batch ledger.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwise.operators.ledger import DOC_KEY, finish_revisions, revision_aggregate
-from stockwise.sources import snapshots
+from stockwise.operators.ledger import header_state
 from stockwise.sources.tables import SCHEMAS
+from stockwise.streaming.ranges import SPAN, add_batch, document_range, replace_ranges
 
 STATE_COLUMNS = ["doc_kind", "doc_id", "doc_date", "cancelled", "customer_id", "updated_at", "versions"]
 
 
 def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
-                       checkpoint_dir: str, files_per_trigger: int = 1, buckets: int = 16):
+                       checkpoint_dir: str, files_per_trigger: int = 1, span: int = SPAN):
     """Start the header-revision stream; it processes what is available and stops."""
-    stream = (
+    revisions = (
         spark.readStream.schema(SCHEMAS["billing_headers"])
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
     )
-    changed = revision_aggregate(stream)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Several actions read the batch; keep it so the aggregation runs once.
-        updates = finish_revisions(batch).persist()
-        try:
-            snapshots.upsert_bucketed(spark, table_dir, updates, DOC_KEY, batch_id, buckets)
-        finally:
-            updates.unpersist()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stored = add_batch(batch, batch_id, f"{table_dir}/revisions", span)
+        if stored is not None:
+            current = header_state(stored.drop("doc_range")).select(*STATE_COLUMNS)
+            replace_ranges(current.withColumn("doc_range", document_range(span)), f"{table_dir}/current")
 
     return (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        revisions.writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -50,4 +41,4 @@ def start_header_merge(spark: SparkSession, source_dir: str, table_dir: str,
 
 def read_header_state(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current header table."""
-    return snapshots.read_bucketed(spark, table_dir).select(*STATE_COLUMNS)
+    return spark.read.parquet(f"{table_dir}/current").select(*STATE_COLUMNS)

@@ -1,182 +1,64 @@
 """Item-month net sales kept current from streams of lines and header revisions.
 
-Lines and header revisions are unioned into one event stream.  A stateful
-operator (``applyInPandasWithState``) keeps, per document, its winning
-header revision and its distinct lines, and emits the change of the
-document's contribution to each item-month since the last time it was
-seen: a late cancellation emits the negation of what the document added,
-a header arriving after its lines emits the lines' contribution then.
-
-The operator is keyed by a hash bucket of the document key rather than by
-the document itself: one Python call then serves all documents of a
-bucket that changed in the batch, instead of one call per document.
-Buckets spread evenly whatever the skew of items or customers (state is
-per document, never per item), and the bucket count is a parameter to be
-sized with the number of open documents, so a bucket's state stays small.
-
-Each micro-batch's deltas are summed per item-month and merged into the
-monthly table as a new version numbered by the batch id; the table is
-split into hash buckets of (item, month) and a version rewrites only the
-buckets it touches.  A replayed batch rewrites its own version from the
-versions before it, so the table never double counts.
+Lines and header revisions are stored as they arrive.  Each micro-batch then
+computes the item-month sales of the ranges of documents it touches afresh,
+with the same rules as the batch ledger: a late cancellation takes a
+document's lines out again, and a line or header that arrives after the
+other counts from then on.  The table holds one part per range of documents
+and reading it adds the parts up, so a batch never rewrites the sales of
+documents far from its own.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockwise.config import PlanConfig
-from stockwise.functions import clean_key, flag_is
-from stockwise.operators.ledger import DOC_KEY, LEDGER_HEADER_COLUMNS, row_fingerprint
-from stockwise.sources import snapshots
+from stockwise.functions import clean_key
+from stockwise.operators.ledger import DOC_KEY, distinct_lines, sales_documents, signed_quantity
 from stockwise.sources.tables import SCHEMAS
+from stockwise.streaming.ranges import SPAN, add_batch, document_range, replace_ranges
 
-DELTA_SCHEMA = "item_id string, month date, dqty double, dlines long"
-STATE_SCHEMA = "payload string"
-EVENT_COLUMNS = ["rec", "stamp", "is_cancelled", "h1", "h2", "doc_date", "month", "item_id", "qty"]
-_STAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+def monthly_parts(headers: DataFrame, lines: DataFrame, cfg: PlanConfig, span: int = SPAN) -> DataFrame:
+    """Item-month sales per range of documents.
 
-def header_events(headers: DataFrame) -> DataFrame:
-    """Header revisions as events; stamps and dates as fixed-width sortable text.
-
-    Revisions are compared on the ledger's header fields, as in the batch
-    ledger, so stream and batch pick the same winner.
+    Lines that do not count, such as those of cancelled documents, are
+    summed under a null month, so every range with lines has rows and
+    replaces what it held before.
     """
-    headers = headers.select(*DOC_KEY, *LEDGER_HEADER_COLUMNS)
-    fp = row_fingerprint(headers)
-    return headers.select(
-        "doc_kind", "doc_id", F.lit("H").alias("rec"),
-        F.date_format("updated_at", _STAMP).alias("stamp"),
-        flag_is("cancelled", "Y").alias("is_cancelled"),
-        fp["h1"].alias("h1"), fp["h2"].alias("h2"),
-        F.date_format("doc_date", "yyyy-MM-dd").alias("doc_date"),
-        F.date_format(F.last_day("doc_date"), "yyyy-MM-dd").alias("month"),
-        F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("double").alias("qty"),
-    )
-
-
-def line_events(lines: DataFrame) -> DataFrame:
-    """Sales lines as events with cleaned item codes and row fingerprints."""
-    fp = row_fingerprint(lines)
-    return lines.select(
-        "doc_kind", "doc_id", F.lit("L").alias("rec"),
-        F.lit(None).cast("string").alias("stamp"), F.lit(None).cast("boolean").alias("is_cancelled"),
-        fp["h1"].alias("h1"), fp["h2"].alias("h2"),
-        F.lit(None).cast("string").alias("doc_date"), F.lit(None).cast("string").alias("month"),
-        clean_key("item_id").alias("item_id"), "qty",
+    months = sales_documents(headers, cfg).select(*DOC_KEY, F.last_day("doc_date").alias("month"))
+    return (
+        distinct_lines(lines).join(months, DOC_KEY, "left")
+        .groupBy(document_range(span).alias("doc_range"), clean_key("item_id").alias("item_id"), "month")
+        .agg(F.sum(signed_quantity()).alias("qty"), F.count("*").alias("lines"))
     )
 
 
-def _contribution(doc_kind: str, state: dict, start: str, end: str) -> dict:
-    h = state.get("h")
-    if not h or h[1]:
-        return {}
-    if not (start <= h[4] <= end):
-        return {}
-    sign = -1.0 if doc_kind == "credit_note" else 1.0
-    out: dict[str, list] = {}
-    for item, qty in state["lines"].values():
-        k = f"{item}|{h[5]}"
-        cur = out.setdefault(k, [0.0, 0])
-        cur[0] += sign * qty
-        cur[1] += 1
-    return out
-
-
-def document_deltas(cfg: PlanConfig):
-    """The state function: per bucket of documents, emit item-month deltas."""
-    start, end = cfg.history_start.isoformat(), cfg.as_of.isoformat()
-
-    def fn(key, pdfs, group_state):
-        docs = json.loads(group_state.get[0]) if group_state.exists else {}
-        touched = set()
-        for pdf in pdfs:
-            cols = [pdf[c].tolist() for c in ["doc_kind", "doc_id", *EVENT_COLUMNS]]
-            for kind, doc_id, rec, stamp, canc, h1, h2, doc_date, month, item, qty in zip(*cols):
-                dk = f"{kind}|{doc_id}"
-                state = docs.setdefault(dk, {"h": None, "lines": {}, "out": {}})
-                touched.add(dk)
-                if rec == "H":
-                    # Same order as the batch header state: stamp, cancelled, fingerprint.
-                    cand = [stamp, bool(canc), int(h1), int(h2), doc_date, month]
-                    if state["h"] is None or cand[:4] > state["h"][:4]:
-                        state["h"] = cand
-                else:
-                    state["lines"][f"{int(h1)}:{int(h2)}"] = [item, float(qty)]
-        rows = []
-        for dk in touched:
-            state = docs[dk]
-            new = _contribution(dk.split("|", 1)[0], state, start, end)
-            old = state["out"]
-            for k in set(new) | set(old):
-                nq, nl = new.get(k, [0.0, 0])
-                oq, ol = old.get(k, [0.0, 0])
-                if nq != oq or nl != ol:
-                    item, month = k.rsplit("|", 1)
-                    rows.append((item, dt.date.fromisoformat(month), nq - oq, nl - ol))
-            state["out"] = new
-        group_state.update((json.dumps(docs),))
-        if rows:
-            yield pd.DataFrame(rows, columns=["item_id", "month", "dqty", "dlines"])
-
-    return fn
-
+def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, table_dir: str,
+                        checkpoint_dir: str, cfg: PlanConfig, files_per_trigger: int = 1, span: int = SPAN):
+    """Start the item-month sales stream; it processes what is available and stops."""
 
-def merge_deltas(current: DataFrame | None, summed: DataFrame) -> DataFrame:
-    """Add per item-month deltas to the monthly table; rows without lines drop out."""
-    if current is None:
-        merged = summed.select("item_id", "month", F.col("dqty").alias("qty"), F.col("dlines").alias("lines"))
-    else:
-        merged = current.join(summed, ["item_id", "month"], "full_outer").select(
-            "item_id", "month",
-            (F.coalesce("qty", F.lit(0.0)) + F.coalesce("dqty", F.lit(0.0))).alias("qty"),
-            (F.coalesce("lines", F.lit(0)) + F.coalesce("dlines", F.lit(0))).alias("lines"),
+    def arriving(table: str, folder: str, name: str) -> DataFrame:
+        rows = (
+            spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
         )
-    return merged.filter(F.col("lines") > 0)
-
+        return rows.select("doc_id", F.struct("*").alias(name))
 
-def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, table_dir: str,
-                        checkpoint_dir: str, cfg: PlanConfig, files_per_trigger: int = 1,
-                        buckets: int = 512, table_buckets: int = 16):
-    """Start the item-month sales stream; it processes what is available and stops."""
-    lines = (
-        spark.readStream.schema(SCHEMAS["billing_lines"])
-        .option("maxFilesPerTrigger", files_per_trigger).parquet(lines_dir)
-    )
-    headers = (
-        spark.readStream.schema(SCHEMAS["billing_headers"])
-        .option("maxFilesPerTrigger", files_per_trigger).parquet(headers_dir)
-    )
-    events = line_events(lines).unionByName(header_events(headers)).withColumn(
-        "bucket", F.pmod(F.xxhash64(*DOC_KEY), F.lit(buckets)).cast("int")
-    )
-    deltas = events.groupBy("bucket").applyInPandasWithState(
-        document_deltas(cfg), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    events = arriving("billing_lines", lines_dir, "line").unionByName(
+        arriving("billing_headers", headers_dir, "header"), allowMissingColumns=True
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used by several actions; keep it so the stateful
-        # step runs once per micro-batch.
-        summed = batch.groupBy("item_id", "month").agg(
-            F.sum("dqty").alias("dqty"), F.sum("dlines").alias("dlines")
-        ).persist()
-        try:
-            snapshots.upsert_bucketed(
-                spark, table_dir, summed, ["item_id", "month"], batch_id, table_buckets, merge_deltas
-            )
-        finally:
-            summed.unpersist()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        stored = add_batch(batch, batch_id, f"{table_dir}/events", span)
+        if stored is not None:
+            headers = stored.filter("header IS NOT NULL").select("header.*")
+            lines = stored.filter("line IS NOT NULL").select("line.*")
+            replace_ranges(monthly_parts(headers, lines, cfg, span), f"{table_dir}/parts")
 
     return (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(upsert)
+        events.writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -185,5 +67,5 @@ def start_monthly_sales(spark: SparkSession, lines_dir: str, headers_dir: str, t
 
 def read_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current item-month sales table."""
-    current = snapshots.read_bucketed(spark, table_dir)
-    return current.select("item_id", "month", "qty", F.col("lines").cast("long").alias("lines"))
+    parts = spark.read.parquet(f"{table_dir}/parts").filter("month IS NOT NULL")
+    return parts.groupBy("item_id", "month").agg(F.sum("qty").alias("qty"), F.sum("lines").alias("lines"))

@@ -4,7 +4,6 @@ import datetime as dt
 import shutil
 from pathlib import Path
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +17,6 @@ from stockwise.sources import snapshots
 from stockwise.sources.delimited import read_delimited, write_delimited
 from stockwise.sources.tables import SCHEMAS, read_table
 from stockwise.streaming import visits
-from stockwise.streaming.monthly import EVENT_COLUMNS, document_deltas
 
 
 def _visit(number, entered, comment="called"):
@@ -196,17 +194,3 @@ def test_reconciliation_equals_pandas(spark, sf_dir):
     assert row.documents == len(orphans[["doc_kind", "doc_id"]].drop_duplicates())
     assert abs(row.line_total - orphans.amount.sum()) < 0.01
     assert (found.documents >= found.documents_off).all() and found[found.month.notna()].documents.sum() > 0
-
-
-def test_stream_state_takes_item_codes_with_bars():
-    class State:
-        exists = False
-
-        def update(self, value):
-            self.get = value
-
-    head = ("invoice", 1, "H", "2026-07-01", False, 1, 2, "2026-07-01", "2026-07-31", None, None)
-    line = ("invoice", 1, "L", None, None, 3, 4, None, None, "A|1", 2.0)
-    batch = pd.DataFrame([head, line], columns=["doc_kind", "doc_id", *EVENT_COLUMNS])
-    (found,) = document_deltas(DEFAULT)(("b",), [batch], State())
-    assert found.values.tolist() == [["A|1", dt.date(2026, 7, 31), 2.0, 1]]
