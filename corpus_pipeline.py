@@ -21,12 +21,32 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of rows that repeat this id within the group one stays.  Documents
+    without an id are not compared and stay.
+    """
+    text_hash = F.xxhash64("text")
     prints = written(
-        docs.select("doc_id", simhash.fingerprints(F.col("text")).alias("fingerprint")), "document_fingerprints"
+        docs.filter("doc_id IS NOT NULL").select(
+            "doc_id", text_hash.alias("_text_hash"), simhash.fingerprints(F.col("text")).alias("fingerprint")
+        ),
+        "document_fingerprints",
+    )
+    grouped = written(simhash.near_duplicates(prints).select("doc_id", "_text_hash", "component_id"), "document_groups")
+    repeated = (
+        grouped.filter("doc_id = component_id").groupBy("doc_id")
+        .agg(F.min("_text_hash").alias("_first"), F.count("*").alias("n")).filter("n > 1")
+    )
+    left_out = grouped.filter("doc_id != component_id").select("doc_id", "_text_hash").unionByName(
+        grouped.join(repeated, "doc_id").filter("doc_id = component_id").select("doc_id", "_text_hash")
     )
-    copies = simhash.near_duplicates(prints).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    hashed = docs.withColumn("_text_hash", text_hash)
+    one_of_repeated = hashed.join(
+        repeated.select("doc_id", F.col("_first").alias("_text_hash")), ["doc_id", "_text_hash"], "left_semi"
+    ).dropDuplicates(["doc_id"])
+    kept = hashed.join(left_out, ["doc_id", "_text_hash"], "left_anti").unionByName(one_of_repeated)
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ from stockwise.llm import (
     sharding,
     simhash,
     spans,
-    urls,
 )
 from stockwise.llm.tables import corpus_table, written
 
@@ -32,12 +31,6 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page url, by rule where one fits and else by a trained classifier."""
-    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return urls.judge_urls(pages).select("page_id", "judged.*")
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands verbatim in the benchmark, and which items."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")

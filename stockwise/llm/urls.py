@@ -14,32 +14,8 @@ from stockwise.llm.linear import fit_logistic, gram_frequencies, gram_scores
 GRAM_SIZES = (3, 4)
 BUCKET_BITS = 14
 
-#: Words in the host names of unwanted sites: gambling, adult, pill shops, link spam, ad servers, malware.
-BLOCKED_WORDS = """
-casino poker slots jackpot roulette bingo lottery bets betting gamble adult porn xxx sex escort nude cams
-pills viagra cialis meds replica spam backlinks clickbait ads adserver popunder tracker banner warez keygen
-crack malware phishing payday loans bonus win cheap free
-""".split()
-
-#: Words in the host names of ordinary sites.
-ALLOWED_WORDS = """
-news herald library museum docs guide garden physics university weather recipes kitchen forum history archive
-council clinic health train science journal maps hiking school books music orchestra market wiki software
-support travel island gallery astronomy chess theatre nature station nation motion other another mother gather
-thing think thread north south earth truth theory strength then there these first street master lines
-""".split()
-
-
-def labelled_urls(words: list[str]) -> list[str]:
-    """Made-up ``host/path`` strings for site words: each word alone, and paired with two others."""
-    hosts = [
-        host
-        for i, word in enumerate(words)
-        for host in (word, f"{word}-{words[(i + 7) % len(words)]}", f"{words[(i + 16) % len(words)]}-{word}")
-    ]
-    starts, paths = ("", "www.", "m.", "blog."), ("en/{}", "de/{}.html", "fr/{}/", "es/{}", "page/{}")
-    return [f"{starts[i % 4]}{host}.example/{paths[i % 5].format(37 * i % 1000)}" for i, host in enumerate(hosts)]
-
+#: Most labelled urls used to train the classifier.
+TRAINING_URLS = 10_000
 
 #: Rules of the corpus: host suffix and path prefix; the longest one that fits a url decides.
 RULES = {
@@ -73,11 +49,22 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(F.lit(None).cast("string"), *(F.when(fits(rule), F.lit(rule)) for rule in longest_first))
 
 
-def fit_url_classifier(blocked: list[str], allowed: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Weights per n-gram bucket and biases for (allow, block), from labelled ``host/path`` strings."""
-    x = gram_frequencies([f".{url}" for url in blocked + allowed], GRAM_SIZES, BUCKET_BITS)
-    y = np.array([[0.0, 1.0]] * len(blocked) + [[1.0, 0.0]] * len(allowed))
-    return fit_logistic(x, y, decay=1e-4, steps=500)
+def fit_url_classifier(labelled: DataFrame, most: int = TRAINING_URLS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights per n-gram bucket and biases for (allow, block), from ``url`` and ``blocked`` of labelled rows.
+
+    A table of more than ``most`` rows is sampled evenly, and both labels
+    weigh the same however many rows have them.  Rows without a
+    host or label are left out; without any other row every url is as
+    likely to be blocked as not.
+    """
+    named = labelled.select(F.concat(F.lit("."), url_host(F.col("url")), url_path(F.col("url"))).alias("u"), "blocked")
+    usable = named.filter(~F.col("u").rlike(r"^\.(/|$)") & F.col("blocked").isNotNull())
+    rows = usable.orderBy(F.xxhash64("u"), "u", "blocked").limit(most).collect()
+    if not rows:
+        return np.zeros((1 << BUCKET_BITS, 2)), np.zeros(2)
+    x = gram_frequencies([row.u for row in rows], GRAM_SIZES, BUCKET_BITS)
+    y = np.array([[1.0 - row.blocked, float(row.blocked)] for row in rows])
+    return fit_logistic(x, y, weight=(y / np.maximum(y.sum(axis=0), 1)).sum(axis=1), decay=1e-4, steps=500)
 
 
 def block_probability(host: Column, path: Column, model: tuple[np.ndarray, np.ndarray]) -> Column:
@@ -94,32 +81,25 @@ def block_probability(host: Column, path: Column, model: tuple[np.ndarray, np.nd
 
 
 def judge_urls(
-    urls: DataFrame,
-    url: str = "url",
-    rules: dict[str, str] = RULES,
-    blocked: list[str] | None = None,
-    allowed: list[str] | None = None,
+    urls: DataFrame, labelled: DataFrame, url: str = "url", rules: dict[str, str] = RULES
 ) -> DataFrame:
     """Add ``judged``: host, path, the deciding rule, the verdict and the classifier's probability.
 
     ``verdict`` is the rule's where one fits and the classifier's elsewhere.
-    The classifier is trained on ``blocked`` and ``allowed``, labelled
-    ``host/path`` strings (by default a small made-up table).
-    Null urls and urls without a host fit no rule and are allowed.
+    The classifier is trained on ``labelled``, a table of ``url`` and
+    ``blocked``.  Null urls and urls without a host fit no rule and are
+    allowed.
     """
     host, path = url_host(F.col(url)), url_path(F.col(url))
     rule = matching_rule(host, path, rules)
-    model = fit_url_classifier(
-        blocked or labelled_urls(BLOCKED_WORDS), allowed or labelled_urls(ALLOWED_WORDS)
-    )
-    probability = block_probability(host, path, model)
+    probability = block_probability(host, path, fit_url_classifier(labelled))
     by_rule = reduce(lambda rest, r: F.when(rule == r, F.lit(rules[r])).otherwise(rest), rules, F.lit(None))
     return urls.withColumn("judged", F.struct(
         host.alias("host"), path.alias("path"), rule.alias("rule"), by_rule.alias("by_rule"),
         probability.alias("block_probability"),
     )).withColumn("judged", F.struct(
         "judged.host", "judged.path", "judged.rule",
-        F.coalesce("judged.by_rule", F.when(F.col("judged.block_probability") >= 0.5, "block").otherwise("allow"))
+        F.coalesce("judged.by_rule", F.when(F.col("judged.block_probability") > 0.5, "block").otherwise("allow"))
         .alias("verdict"),
         "judged.block_probability",
     ))

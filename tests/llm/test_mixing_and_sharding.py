@@ -70,6 +70,15 @@ def test_stages_handle_odd_rows(spark):
             assert found.count() <= 4 * docs.count()
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    first, second = (" ".join(f"{word}{n}" for n in range(60)) for word in ("tree", "lake"))
+    rows = [(1, first, "a"), (1, first, "b"), (2, first, "c"), (2, second, "d"), (3, second.upper(), "e"), (3, None, "f"),
+            (4, second, "g"), (None, first, "h"), (None, first, "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:4]) for r in found) == [(0, "tree"), (0, "tree"), (1, "tree"), (2, "lake"), (3, "")]
+
+
 def test_pipeline_keeps_the_first_of_equal_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.001"
     found = corpus_pipeline.run(spark, folder).toPandas()

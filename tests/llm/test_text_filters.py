@@ -31,6 +31,19 @@ def test_learned_weights_leave_out_unmarked_furniture(spark):
     assert html.main_text(page, weights) == " ".join(["word"] * 30)
 
 
+# Made-up host names of sites to block and to allow.
+BLOCKED = "casino poker slots bingo betting adult porn escort pills viagra replica spam clickbait warez malware bonus".split()
+ALLOWED = "news library museum docs garden physics weather recipes history council health science travel school music maps".split()
+
+
+def labelled_urls(spark, split=slice(None)):
+    return spark.createDataFrame([
+        (f"https://{a}-{b}.example/page/{n}", blocked)
+        for words, blocked in ((BLOCKED, True), (ALLOWED, False))
+        for n, (a, b) in enumerate([(a, b) for a in words for b in words if a != b][split])
+    ], "url string, blocked boolean")
+
+
 def test_url_parts_rules_and_verdicts(spark):
     rows = [
         ("http://A.Example.org/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
@@ -44,18 +57,20 @@ def test_url_parts_rules_and_verdicts(spark):
         (None, "", "", None, "allow"),
     ]
     table = spark.createDataFrame([(r[0], "clash") for r in rows], "url string, host string")
-    found = [(r.url, *r.judged[:4]) for r in urls.judge_urls(table).collect()]
+    found = [(r.url, *r.judged[:4]) for r in urls.judge_urls(table, labelled_urls(spark)).collect()]
     assert found == rows
 
 
-def test_url_classifier_on_held_out_words():
-    blocked, allowed = urls.labelled_urls(urls.BLOCKED_WORDS), urls.labelled_urls(urls.ALLOWED_WORDS)
-    weights, bias = urls.fit_url_classifier(blocked[::2], allowed[::2])
-    right = [
-        ((urls.gram_scores([f".{url}"], weights, urls.GRAM_SIZES) + bias)[0].argmax() == label)
-        for label, held_out in ((1, blocked[1::2]), (0, allowed[1::2])) for url in held_out
-    ]
-    assert sum(right) / len(right) > 0.9
+def test_url_classifier_on_held_out_urls(spark):
+    held_out = labelled_urls(spark, slice(1, None, 2))
+    judged = urls.judge_urls(held_out, labelled_urls(spark, slice(0, None, 2)), rules={"none/": "allow"}).collect()
+    assert sum((r.judged.verdict == "block") == r.blocked for r in judged) / len(judged) > 0.95
+
+
+def test_urls_without_usable_labels_are_allowed(spark):
+    labels = spark.createDataFrame([(None, True), ("no host", True), ("http://a.net/", None)], "url string, blocked boolean")
+    pages = spark.createDataFrame([("http://casino.net/x",), (None,)], "url string")
+    assert [r.judged.verdict for r in urls.judge_urls(pages, labels).collect()] == ["allow", "allow"]
 
 
 # Made-up personal data.
