@@ -9,7 +9,7 @@ checked by their banded edit distance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.llm.tables import written
@@ -102,13 +102,15 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST
     )
 
 
-def _with_lines(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """Documents with their distinct lines in order, without surrounding white space and blank ones."""
+def _place(doc_id: str) -> Column:
+    """Where a document stands in reading order."""
+    return F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1))
+
+
+def _lines(text: str) -> Column:
+    """The distinct lines of a text in order, without surrounding white space and blank ones."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line))
-    return documents.withColumns({
-        "_place": F.coalesce(F.col(doc_id), F.lit((1 << 63) - 1)),
-        "_lines": F.array_remove(F.array_distinct(lines), ""),
-    })
+    return F.array_remove(F.array_distinct(lines), "")
 
 
 def repeated_lines(
@@ -121,7 +123,7 @@ def repeated_lines(
     within ``edits`` edits of a line that appeared earlier.  Documents that
     lose nothing are left out.
     """
-    split = _with_lines(documents, text, doc_id)
+    split = documents.select(_place(doc_id).alias("_place"), _lines(text).alias("_lines"))
     pairs = similar_lines(split.select(F.explode("_lines").alias("line")), edits, least_chars)
     numbered = split.select("_place", F.explode(F.transform("_lines", lambda line: F.xxhash64(line))).alias("id"))
     firsts = written(
@@ -150,12 +152,12 @@ def remove_lines(documents: DataFrame, repeated: DataFrame, text: str = "text",
     Repeats inside a document and blank lines go too.  Null and empty texts
     give an empty text; rows that repeat an id each lose the same lines.
     """
-    unwanted = repeated.select(
-        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("_place"), F.concat("copies", "near_copies").alias("_unwanted")
-    )
+    unwanted = repeated.select(_place("doc_id").alias("_place"), F.concat("copies", "near_copies").alias("_unwanted"))
     kept = F.filter("_lines", lambda line: ~F.array_contains("_unwanted", F.xxhash64(line)))
+    # Joined before they are split: whole texts take less room than arrays of lines.
+    placed = documents.withColumn("_place", _place(doc_id)).join(unwanted, "_place", "left")
     return (
-        _with_lines(documents, text, doc_id).join(unwanted, "_place", "left")
+        placed.withColumn("_lines", _lines(text))
         .withColumn(text, F.array_join(F.when(F.col("_unwanted").isNull(), F.col("_lines")).otherwise(kept), "\n"))
         .select(documents.columns)
     )

@@ -104,17 +104,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of every document that appeared before, exactly or almost, by their hashes."""
+    """The text of every document without the lines that appeared before, exactly or almost."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    repeated = lines.repeated_lines(documents)
-    none = F.array().cast("array<bigint>")
-    return documents.select("doc_id").join(repeated, "doc_id", "left").select(
-        "doc_id",
-        F.coalesce(F.size("copies"), F.lit(0)).alias("n_copies"),
-        F.coalesce(F.size("near_copies"), F.lit(0)).alias("n_near_copies"),
-        F.coalesce("copies", none).alias("copies"),
-        F.coalesce("near_copies", none).alias("near_copies"),
-    )
+    return lines.remove_lines(documents, lines.repeated_lines(documents))
 
 
 #: Shards of the corpus, and the metadata whose ranges they keep narrow.

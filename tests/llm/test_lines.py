@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stockwise.llm import queries
 from stockwise.llm.lines import candidate_pairs, remove_lines, repeated_lines, similar_lines
 
 
@@ -69,6 +70,14 @@ def test_earlier_lines_stay_and_copies_go(spark):
     assert texts == {1: f"{first}\nown line", 2: "short", 3: "", 4: "", 5: "", None: "last"}
 
 
+def test_job_returns_texts_without_repeated_lines(spark, scratch_dir):
+    line = "The quick brown fox jumps over the lazy dog today"
+    rows = [(1, f"{line}\nfirst"), (2, f"{line}\nsecond\n{line}!"), (3, "third"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = [tuple(r) for r in queries.repeated_lines(spark, scratch_dir).orderBy("doc_id").collect()]
+    assert found == [(1, f"{line}\nfirst"), (2, "second"), (3, "third"), (4, "")]
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert remove_lines(documents, repeated_lines(documents)).count() == 0
