@@ -78,6 +78,12 @@ def test_job_returns_texts_without_repeated_lines(spark, scratch_dir):
     assert found == [(1, f"{line}\nfirst"), (2, "second"), (3, "third"), (4, "")]
 
 
+def test_job_removes_repeats_inside_one_document(spark, scratch_dir):
+    text = "\n".join(["only here", *["a line found in no other document"] * 100, "only here", "end"])
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    assert queries.repeated_lines(spark, scratch_dir).first().text == "only here\na line found in no other document\nend"
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert remove_lines(documents, repeated_lines(documents)).count() == 0
