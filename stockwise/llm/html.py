@@ -5,16 +5,18 @@ negative, with weights learned from pages that mark their article
 explicitly; one linear scan finds the contiguous region with the highest
 total.  Elements that are never article text (menus, forms, scripts,
 adverts, reader comments, ...) contribute no words and are left out of the
-region's text.
+region's text.  Those that wrap the page's article or most of its words, as
+a form or a layout with a sidebar may, are searched for a region of their own.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,15 +60,29 @@ _FURNITURE = frozenset({
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 })
 _ARTICLE = frozenset({"article", "main"})
+#: What the score of a region counts inside furniture that holds most of the words.
+DOUBT = 0.5
 
 Weights = dict[str, float]
 
 
-def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _NOISE or (name == "header" and not in_article):
-        return True
-    if not attributes or name in _ARTICLE or name in ("body", "html"):
-        return False
+class _Element(NamedTuple):
+    start: int
+    stop: int
+    words: int
+
+
+class _Part(NamedTuple):
+    """A stretch of a page with a region of its own: its trust, bounds, open articles and the words it is measured by."""
+
+    trust: float
+    start: int
+    stop: int
+    articles: int
+    words: int
+
+
+def _has_furniture_name(attributes: str) -> bool:
     for match in _NAMES.finditer(attributes):
         value = (match[1] or match[2] or match[3] or "").lower()
         if not _FURNITURE.isdisjoint(re.split(r"[^a-z]+", value)):
@@ -74,16 +90,81 @@ def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def _blocks(page: str) -> Iterator[tuple[str, int, Counter, str, bool]]:
+def _is_noise(name: str, attributes: str, in_article: bool) -> bool:
+    if name in _NOISE or (name == "header" and not in_article):
+        return True
+    if not attributes or name in _ARTICLE or name in ("body", "html"):
+        return False
+    return _has_furniture_name(attributes)
+
+
+def _outline(page: str) -> tuple[dict[int, _Element], _Element]:
+    """Every element by where it starts, and the one that holds the article: the whole page if none is marked."""
+    elements: dict[int, _Element] = {}
+    opened: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    marked: dict[str, list[int]] = {"article": [], "main": []}
+    words = at = 0
+    while match := _TAG.search(page, at):
+        words += len(page[at:match.start()].split())
+        at = match.end()
+        name = (match[2] or match[5] or "").lower()
+        if not name or name in _VOID:
+            continue
+        if match[1] or match[4]:
+            if opened[name]:
+                start, before = opened[name].pop()
+                elements[start] = _Element(start, match.start(), words - before)
+            continue
+        opened[name].append((match.start(), words))
+        if name in _ARTICLE and not _has_furniture_name(match[3] or match[6] or ""):
+            marked[name].append(match.start())
+        if name in _RAW:
+            close = re.compile(rf"</{name}\b", re.I).search(page, at)
+            at = close.start() if close else len(page)
+    words += len(page[at:].split())
+    for start, before in (x for left in opened.values() for x in left):
+        elements[start] = _Element(start, len(page), words - before)
+    for starts in marked.values():
+        found = [elements[start] for start in starts]
+        largest = max(found, key=lambda e: e.words, default=None)
+        if largest and 2 * largest.words > sum(e.words for e in found):  # not one of many teasers
+            return elements, largest
+    return elements, _Element(-1, len(page), words)
+
+
+def _parts(page: str) -> Iterator[tuple[float, Iterator[tuple[str, int, Counter, str, bool]]]]:
+    """The page without its furniture, then furniture that may hold the article: how far to trust it, and its blocks."""
+    elements, article = _outline(page)
+    parts = [_Part(1.0, 0, len(page), 0, article.words)]
+
+    def wrapped(part: _Part, name: str, start: int, inside: int, articles: int) -> _Part | None:
+        element = elements[start]
+        stop = min(element.stop, part.stop)
+        if name in _RAW or name in ("head", "header", "nav", "template"):
+            return None
+        if start < article.start < stop:
+            return _Part(part.trust, inside, stop, articles, part.words)
+        large = article.start < start < article.stop and 2 * element.words > part.words
+        if large and (name == "form" or name not in _NOISE):
+            return _Part(part.trust * DOUBT, inside, stop, articles, element.words)
+        return None
+
+    for part in parts:  # grows while its blocks are read
+        yield part.trust, _blocks(page, part, parts, wrapped)
+
+
+def _blocks(
+    page: str, part: _Part, found: list[_Part], wrapped: Callable[[_Part, str, int, int, int], _Part | None]
+) -> Iterator[tuple[str, int, Counter, str, bool]]:
     """Blocks in page order: kind, words, tags since the last block, text, inside an article.
 
     A block's kind is the element that opened it, with ``>a`` when most of
-    its characters are link text.
+its characters are link text.  Furniture that may hold the article is added to ``found``.
     """
     parts: list[str] = []
     tags: Counter = Counter()
-    opener, linked, in_link, article = "", 0, False, 0
-    noise, depth, at, end = "", 0, 0, len(page)
+    opener, linked, in_link, article = "", 0, False, part.articles
+    noise, depth, at, end = "", 0, part.start, part.stop
 
     def flush():
         text = " ".join(unescape("".join(parts)).split())
@@ -93,7 +174,7 @@ def _blocks(page: str) -> Iterator[tuple[str, int, Counter, str, bool]]:
         return None
 
     while at < end:
-        match = _TAG.search(page, at)
+        match = _TAG.search(page, at, end)
         start = match.start() if match else end
         if start > at and not noise:
             parts.append(page[at:start])
@@ -130,18 +211,20 @@ def _blocks(page: str) -> Iterator[tuple[str, int, Counter, str, bool]]:
         if opens_noise and not attributes.endswith("/"):
             noise, depth = name, 1
             if name in _RAW:
-                close = re.compile(rf"</{name}\b", re.I).search(page, at)
+                close = re.compile(rf"</{name}\b", re.I).search(page, at, end)
                 at = close.start() if close else end
+            elif own := wrapped(part, name, start, at, article):
+                found.append(own)
+                at = own.stop
     if not noise and (block := flush()):
         yield block
 
 
-def main_text(page: str | None, weights: Weights) -> str:
-    """The blocks of the best-scoring region, one per line."""
+def _best_region(blocks: Iterator[tuple[str, int, Counter, str, bool]], weights: Weights) -> tuple[float, list[str]]:
     texts: list[str] = []
     best = total = 0.0
     first, span = 0, (0, 0)
-    for i, (kind, words, tags, text, _) in enumerate(_blocks(page or "")):
+    for i, (kind, words, tags, text, _) in enumerate(blocks):
         texts.append(text)
         total += sum(weights.get(f"<{tag}>", -0.1) * n for tag, n in tags.items()) if total > 0 else 0.0
         if total <= 0:
@@ -149,16 +232,29 @@ def main_text(page: str | None, weights: Weights) -> str:
         total += words * weights.get(kind, -0.2 if kind.endswith(">a") else 1.0)
         if total > best:
             best, span = total, (first, i + 1)
-    return "\n".join(texts[span[0]:span[1]])
+    return best, texts[span[0]:span[1]]
+
+
+def main_text(page: str | None, weights: Weights) -> str:
+    """The blocks of the best-scoring region, one per line."""
+    best, texts = 0.0, []
+    for trust, blocks in _parts(page or ""):
+        score, region = _best_region(blocks, weights)
+        if trust * score > best:
+            best, texts = trust * score, region
+    return "\n".join(texts)
 
 
 def _observations(page: str) -> Counter:
     """Words by block kind and tags by name, inside (1) and outside (0) the marked article."""
     seen: Counter = Counter()
-    for kind, words, tags, _, inside in _blocks(page):
-        seen[kind, int(inside)] += words
-        for tag, n in tags.items():
-            seen[f"<{tag}>", int(inside)] += n
+    for trust, blocks in _parts(page):
+        for kind, words, tags, _, inside in blocks:
+            if trust < 1:
+                continue
+            seen[kind, int(inside)] += words
+            for tag, n in tags.items():
+                seen[f"<{tag}>", int(inside)] += n
     return seen
 
 

@@ -24,6 +24,21 @@ def test_main_text_of_a_page():
     assert html.main_text("plain  text", {}) == "plain text"
 
 
+def test_furniture_names_on_wrappers_keep_the_article():
+    text = "The article has a few words of its own"
+    menu, comments = "<nav><a href=/>Home page</a></nav>", f"<div id=comments><p>{'Nice post ' * 30}</p></div>"
+    for page in (
+        f'<div class="layout has-sidebar">{menu}<article><p>{text}</p></article><aside>More</aside></div>',
+        f'<form id="page">{menu}<div class="with-menu"><main><p>{text}</p></main>{comments}</div></form><footer>us</footer>',
+        f'<form>{menu}<div class="no-comments"><p>{text}</p><div class="ad">Buy now</div></div></form>',
+        f'<article><div class="share-enabled"><p>{text}</p></div></article>{comments}',
+        f'<div class="has-sidebar">{menu}<p>{text}',
+    ):
+        assert html.main_text(page, {}) == text
+    page = f"<p>{text}</p><div class=comments><p>{'Nice post ' * 6}</p></div><p>Its end</p>"
+    assert html.main_text(page, {}) == f"{text}\nIts end"
+
+
 def test_learned_weights_leave_out_unmarked_furniture(spark):
     pages = [(f"<div><i>x</i> related links here</div><article><p>{'word ' * n}</p></article>",) for n in range(5, 60)]
     weights = html.fit_weights(spark.createDataFrame(pages, "html string"))
