@@ -27,8 +27,13 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}+")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:30[0-9A-Fa-f]{62,}+|M[A-Za-z0-9+/]{43,}+={0,2}|b3BlbnNz[A-Za-z0-9+/]{40,}+={0,2})")
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z ]{0,40}+)-----([A-Za-z0-9+/=\s]++)-----END \1-----")
+_ENCODED = re.compile(
+    r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))"
+    r"(?:30[0-9A-Fa-f]{62,}+|M[A-Za-z0-9+/]{43,}+={0,2}|b3BlbnNz[A-Za-z0-9+/]{40,}+={0,2})"
+)
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z ]{0,40}+)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
+#: Line breaks and slashes as JSON and .env files write them.
+_ESCAPE = re.compile(r"\\++[nr]?")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
@@ -100,7 +105,9 @@ def find_secrets(text: str | None) -> list[Span]:
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    found += [("private_key", *m.span()) for m in _ARMOURED.finditer(text) if is_private_key(_decoded(m[2]))]
+    found += [
+        ("private_key", *m.span()) for m in _ARMOURED.finditer(text) if is_private_key(_decoded(_ESCAPE.sub("", m[2])))
+    ]
     armoured = [(start, end) for kind, start, end in found if kind == "private_key"]
     found += [
         ("private_key", *m.span()) for m in _ENCODED.finditer(text)

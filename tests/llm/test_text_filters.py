@@ -137,6 +137,19 @@ def test_encoded_secrets_must_decode():
     assert all(not credentials.find_secrets(f"see {text} there") for text in broken)
 
 
+def test_private_keys_with_escaped_line_breaks():
+    # A made-up key: right structure, meaningless content.
+    key = der(0x30, der(2, b"\0"), *(der(2, bytes([n]) * 40) for n in range(1, 9)))
+    encoded = base64.b64encode(key).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *re.findall(".{1,64}", encoded), "-----END PRIVATE KEY-----"]
+    for end in ("\\n", "\\r\\n", "\\\\n"):
+        armoured = end.join(lines)
+        text = f'{{"private_key": "{armoured}{end}"}}'
+        assert [text[s:e] for kind, s, e in credentials.find_secrets(text) if kind == "private_key"] == [armoured]
+    text = f"KEY=first\\n{encoded}"
+    assert [text[s:e] for kind, s, e in credentials.find_secrets(text) if kind == "private_key"] == [encoded]
+
+
 def test_patterned_secrets():
     # Made-up credentials.
     text = 'password: secret: abcdefgh API_KEY="abcdefgh1" AKIA123456789012 AKIA1 ' + "0a" * 16 + " token=short"
