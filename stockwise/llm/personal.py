@@ -130,8 +130,9 @@ def find_candidates(text: str | None) -> list[dict]:
     text = text or ""
     base = base_spans(text)
     further: list[Span] = []
+    lowered = text.lower()
     for kind, pattern in _CANDIDATES.items():
-        if kind == "spelled_email" and "at" not in text:
+        if kind == "spelled_email" and "(at)" not in lowered and "[at]" not in lowered:
             continue
         for match in pattern.finditer(text):
             span = (kind, *match.span())

@@ -109,6 +109,12 @@ def test_base_spans_equal_the_plain_patterns():
         assert set(personal.base_spans(text)) == wanted
 
 
+@pytest.mark.parametrize("text", ["INFO(AT)FIRMA.DE", "Info [At] firma.de", "info(at)firma.de"])
+def test_spelled_email_in_any_case(text):
+    # Made-up addresses.
+    assert [(c["kind"], c["start"], c["end"]) for c in personal.find_candidates(text)] == [("spelled_email", 0, len(text))]
+
+
 def test_further_personal_data_needs_support(spark):
     rows = [(n, f"{PRIVATE} Contact: Mr James Miller, phone (212) 555-0{n:03d}.") for n in range(30)]
     rows += [(90, "Was Was Was. Ating Ating"), (91, None), (92, "")]
