@@ -39,11 +39,29 @@ def hilbert_position(cell: tuple[int, ...], bits: int) -> int:
     return int("".join(str(axis >> bit & 1) for bit in range(bits - 1, -1, -1) for axis in axes), 2)
 
 
-def _as_number(column: Column, kind: str) -> Column:
-    """Numbers as they are; anything else by the first six bytes of its text, which sort alike."""
-    if kind in ("tinyint", "smallint", "int", "bigint", "float", "double") or kind.startswith("decimal"):
-        return column.cast("double")
-    return F.conv(F.rpad(F.substring(F.hex(column.cast("string")), 1, 12), 12, "0"), 16, 10).cast("double")
+def _is_number(kind: str) -> bool:
+    return kind in ("tinyint", "smallint", "int", "bigint", "float", "double") or kind.startswith("decimal")
+
+
+def _text_cuts(values: DataFrame, shares: list[float]) -> list[str]:
+    """The texts in column ``value`` up to which at least these shares of the rows lie, in sorted order."""
+    counted = written(
+        values.filter("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+        .repartitionByRange("value").withColumn("part", F.spark_partition_id()),
+        "value_counts",
+    )
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counted.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part",
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"),
+        F.sum("rows").over(Window.partitionBy()).alias("total"),
+    )
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    cuts = counted.join(F.broadcast(parts), "part").withColumn("reached", reached).agg(*(
+        F.min(F.when(F.col("reached") >= share * F.col("total"), F.col("value"))).alias(f"c{i}")
+        for i, share in enumerate(shares)
+    )).first()
+    return [cut for cut in cuts if cut is not None]
 
 
 def curve_position(documents: DataFrame, columns: tuple[str, ...], bits: int = LEVEL_BITS) -> Column:
@@ -53,9 +71,13 @@ def curve_position(documents: DataFrame, columns: tuple[str, ...], bits: int = L
     take the lowest level.
     """
     kinds = dict(documents.dtypes)
-    values = [_as_number(F.col(c), kinds[c]) for c in columns]
+    values = [F.col(c).cast("double" if _is_number(kinds[c]) else "string") for c in columns]
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = documents.agg(*(F.percentile_approx(v, shares).alias(f"c{i}") for i, v in enumerate(values))).first()
+    cuts = [
+        documents.agg(F.percentile_approx(value, shares)).first()[0] if _is_number(kinds[c])
+        else _text_cuts(documents.select(value.alias("value")), shares)
+        for c, value in zip(columns, values, strict=True)
+    ]
     cell = F.lit(0)
     for value, points in zip(values, cuts, strict=True):
         level = reduce(lambda total, cut: total + F.when(value > cut, 1).otherwise(0), points or [], F.lit(0))

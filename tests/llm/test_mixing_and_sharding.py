@@ -16,6 +16,12 @@ def test_curve_visits_neighbours():
         assert all(sum(abs(a - b) for a, b in zip(*pair)) == 1 for pair in zip(cells, cells[1:]))
 
 
+def test_long_common_beginnings_keep_their_levels(spark):
+    table = spark.range(1600).selectExpr("concat('https://example.org/', lpad(id % 16, 2, '0')) AS source")
+    places = table.select("source", sharding.curve_position(table, ("source",)).alias("place")).distinct().orderBy("source")
+    assert [r.place for r in places.collect()] == list(range(16))
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark):
     rows = [(n, f"text {n % 37}" if n % 3 else "the same", ["en", "de", None][n % 3], f"s{n % 5}") for n in range(403)]
     rows += [(None, None, None, None), (1, "text 1", "de", "s1"), (7, "", "de", "s1")]
