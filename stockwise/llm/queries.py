@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwise.llm import (
     contamination,
+    copies,
     credentials,
     html,
     lines,
@@ -103,6 +104,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays of every group of equal texts, for each document."""
+    return copies.exact_copies(corpus_table(spark, data_dir, "documents"))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every document without the lines that appeared before, exactly or almost."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
