@@ -4,10 +4,11 @@ A sound conversation is empty, or has an optional system turn followed by
 pairs of a user and an assistant turn.  Turns can be kept, given to the other
 speaker, deleted or inserted, each at a price; the cheapest list of edits is
 found by depth-first branch and bound.  Its search keeps an explicit stack,
-skips prefixes whose cost plus the least cost of the remaining turns exceeds
+skips prefixes whose cost plus a lower bound for the remaining turns exceeds
 the best repair so far, and records the best prefix for every point that it
-reaches, so worse ones stop there.  The search ends when the stack is empty,
-which proves the repair optimal.
+reaches, so worse ones stop there.  The bounds are tight, so the first repair
+found is rarely bettered; the search ends when the stack is empty, which
+proves it optimal, also among lists of equal cost.
 
 A task reads one conversation after another as sorted rows and searches
 ``STRETCH`` turns at a time, from every ending that the turns before can have,
@@ -17,6 +18,7 @@ so a conversation of any length takes little memory.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby, islice
@@ -37,11 +39,31 @@ _FOLLOWS = {
     ASSISTANT: {"u": USER},
 }
 COMPLETE = (NOTHING, ASSISTANT)
-STRETCH = 64
+STRETCH = 256
 
 _BLANKS = " \t\n\x0b\f\r"
 
 
+def _least_costs(turns: str, ends: tuple[int, ...]) -> list[list[float]]:
+    """For every suffix of ``turns`` and every ending before it, the least that the suffix can cost."""
+    bounds = [[0 if last in ends else math.inf for last in _FOLLOWS]]
+    for turn in ["", *reversed(turns)]:
+        later = bounds[-1]
+        costs = list(later)
+        if turn:
+            costs = [DELETE + cost for cost in later]
+            if turn != "x":
+                kept = UNFINISHED if turn.isupper() else 0
+                for last, follows in _FOLLOWS.items():
+                    for role, ending in follows.items():
+                        if role == turn.lower() or role != "s":
+                            costs[last] = min(costs[last], kept + (role != turn.lower()) * RELABEL + later[ending])
+        for last in (USER, NOTHING, SYSTEM, ASSISTANT, USER):
+            costs[last] = min([costs[last], *(INSERT + costs[e] for r, e in _FOLLOWS[last].items() if r != "s")])
+        bounds.append(costs)
+    return bounds[:0:-1]
+
+
 @lru_cache(maxsize=1 << 16)
 def cheapest_edits(turns: str, start: int = NOTHING, ends: tuple[int, ...] = COMPLETE) -> tuple[int, str, int] | None:
     """Cost, edits and ending of the cheapest repair of ``turns``, or None if there is none.
@@ -50,15 +72,14 @@ def cheapest_edits(turns: str, start: int = NOTHING, ends: tuple[int, ...] = COM
     ``x`` if it must go.  Edits are D(elete), I(nsert), K(eep) and R(elabel)
     in order; of equally cheap lists the first in ASCII order wins.
     """
-    least = [0] * (len(turns) + 1)
-    for i in range(len(turns) - 1, -1, -1):
-        least[i] = least[i + 1] + (0 if turns[i].islower() and turns[i] != "x" else DELETE)
+    least = _least_costs(turns, ends)
     best = None
     reached: dict[tuple[int, int], tuple[int, str]] = {}
     stack = [(0, start, 0, "")]
     while stack:
         i, last, cost, edits = stack.pop()
-        if best and (cost + least[i], edits) > (best[0], best[1][: len(edits)]):
+        bound = cost + least[i][last]
+        if bound == math.inf or best and (bound, edits) > (best[0], best[1][: len(edits)]):
             continue
         if (i, last) in reached and reached[i, last] <= (cost, edits):
             continue
@@ -74,7 +95,7 @@ def cheapest_edits(turns: str, start: int = NOTHING, ends: tuple[int, ...] = COM
                 after += [(i + 1, follows[r], kept + RELABEL, edits + "R") for r in "ua" if r in follows]
                 if turns[i].lower() in follows:
                     after.append((i + 1, follows[turns[i].lower()], kept, edits + "K"))
-        stack += sorted(after, key=lambda node: node[2] + least[node[0]], reverse=True)
+        stack += sorted(after, key=lambda node: (node[2] + least[node[0]][node[1]], node[3]), reverse=True)
     return best
 
 
