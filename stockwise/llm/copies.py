@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from stockwise.llm.tables import written
 
 #: Memory for the texts of one table, and what an entry takes besides its text.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 24 << 20
 ENTRY_BYTES = 300
 #: Text sent back from a task at a time.
 BATCH_BYTES = 4 << 20
