@@ -176,9 +176,10 @@ def build_manifest(
     """
     documents = leaves.drop("subroot", "root", "witness")
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    witnessed, groups = _witnessed(documents.select(
+    nodes = documents.select(
         tree.alias("tree"), F.col(doc_id).alias("key"), F.unhex(F.col(leaf)).alias("digest"), F.struct("*").alias("row")
-    ), block_levels)
+    )
+    witnessed, groups = _witnessed(written(nodes, "manifest_leaves"), block_levels)
     top, root = _witnessed(groups.select(
         F.lit("").alias("tree"), F.col("tree").alias("key"), "digest", F.struct("tree").alias("row")
     ), block_levels)
