@@ -100,6 +100,12 @@ class PlanConfig:
     def test_months(self) -> list[dt.date]:
         return self.history_months[-self.holdout:]
 
+    @property
+    def future_months(self) -> list[dt.date]:
+        """The ``holdout`` months after the as_of month, which forecasts for purchasing cover."""
+        start = add_months(self.last_month.replace(day=1), 1)
+        return [month_end(add_months(start, n)) for n in range(self.holdout)]
+
     @property
     def train_months(self) -> list[dt.date]:
         return self.history_months[: -self.holdout]

@@ -213,3 +213,37 @@ def backtest_table(forecasts: DataFrame, arrays: DataFrame, test_months) -> Data
         F.coalesce("actual", F.lit(0.0)).alias("actual"),
         F.coalesce("forecast", F.lit(0.0)).alias("forecast"),
     )
+
+
+def forecast_impact(
+    errors: DataFrame, forecasts: DataFrame, arrays: DataFrame, labels: DataFrame, prices: DataFrame, months: int
+) -> DataFrame:
+    """What the errors of each model mean for the stock of each segment.
+
+    An item forecast too low runs short by its error, one forecast too high
+    leaves that much in excess; both are also valued at ``last_purchase_price``.
+    The tracking signal sums the segment's monthly errors and divides by
+    their mean size: near plus or minus ``months`` the model errs to one side
+    all the time (positive: too low), near 0 its errors cancel out.  It is
+    null where every month is exact.
+
+    Items meet their test months as one array, and groups are summed before
+    they are shuffled, so a segment with most items is no burden.
+    """
+    price = F.coalesce("last_purchase_price", F.lit(0.0))
+    short, excess = F.greatest("error", F.lit(0.0)), F.greatest(-F.col("error"), F.lit(0.0))
+    monthly = [F.sum(F.get("test", F.lit(m)) - F.col("monthly_forecast")) for m in range(months)]
+    sums = (
+        errors.select("item_id", "model", "error")
+        .join(forecasts.select("item_id", "model", "monthly_forecast"), ["item_id", "model"])
+        .join(arrays.select("item_id", "test"), "item_id").join(labels, "item_id")
+        .join(prices.select("item_id", "last_purchase_price"), "item_id", "left")
+        .groupBy("cluster", "model")
+        .agg(
+            F.count("*").alias("items"), F.sum(short).alias("short_units"), F.sum(excess).alias("excess_units"),
+            F.sum(short * price).alias("short_value"), F.sum(excess * price).alias("excess_value"),
+            F.array(*(rint_round(total, 9) for total in monthly)).alias("_errors"),
+        )
+    )
+    size = _sum(F.transform("_errors", F.abs)) / months
+    return sums.withColumn("tracking_signal", F.when(size > 0, _sum(F.col("_errors")) / size)).drop("_errors")

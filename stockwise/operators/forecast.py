@@ -20,6 +20,8 @@ Definitions (SES, sizes, intervals):
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from stockwise.functions import rint_round, round9
 ALPHA_GRID = [round(0.10 + 0.01 * i, 2) for i in range(21)]
 BASELINE_WINDOWS = (3, 6, 12, 24)
 INTERMITTENT_MODELS = ["croston_classic", "croston_sba", "tsb", "croston_optimized", "imapa"]
+#: Models among which each item's forecast for purchasing is chosen.
+SELECTION_MODELS = [*INTERMITTENT_MODELS, "mean_24"]
 
 
 def item_arrays(series: DataFrame, train_end, test_start) -> DataFrame:
@@ -218,12 +222,17 @@ def imapa(parts: DataFrame, h: int) -> DataFrame:
     )
 
 
+def whole_units(forecast: Column) -> Column:
+    """A monthly forecast as whole non-negative units (rounded up after 9 decimals)."""
+    return F.greatest(F.ceil(round9(forecast)), F.lit(0)).cast("long")
+
+
 def operational_units(forecasts: DataFrame, test_months) -> DataFrame:
-    """Whole non-negative units per test month (rounded up after 9 decimals)."""
+    """Whole non-negative units per test month."""
     months = F.array(*[F.lit(m) for m in test_months])
     return forecasts.select(
         "item_id", "model", F.explode(months).alias("month"),
-        F.greatest(F.ceil(round9(F.col("monthly_forecast"))), F.lit(0)).cast("long").alias("units"),
+        whole_units(F.col("monthly_forecast")).alias("units"),
     )
 
 
@@ -241,3 +250,23 @@ def rolling_baselines(series: DataFrame, test_months, windows=BASELINE_WINDOWS)
         F.inline(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("forecast")) for m in models])),
         F.col("qty").alias("actual"),
     )
+
+
+def refitted_forecasts(arrays: DataFrame, h: int) -> DataFrame:
+    """Each item's monthly forecast by its own ``model``, fitted on its ``train`` array.
+
+    ``arrays`` is a written table: it is scanned once per model, and each
+    model is fitted only to the items that chose it.
+    """
+    fits = {
+        "croston_classic": croston_family, "croston_sba": croston_family, "tsb": croston_family,
+        "croston_optimized": croston_optimized, "imapa": imapa,
+        **dict.fromkeys(["naive", *(f"mean_{k}" for k in BASELINE_WINDOWS)], fixed_origin_baselines),
+    }
+    forecasts = []
+    for model, fit in fits.items():
+        fitted = fit(with_demand_parts(arrays.filter(F.col("model") == model)), h)
+        if "model" in fitted.columns:
+            fitted = fitted.filter(F.col("model") == model)
+        forecasts.append(fitted.select("item_id", F.lit(model).alias("model"), "monthly_forecast"))
+    return reduce(DataFrame.unionByName, forecasts)

@@ -330,3 +330,27 @@ def forecast_eligibility(
         F.coalesce(eligible, F.lit(False)).alias("eligible"),
         reason.alias("reason"),
     )
+
+
+def replenishment_forecast(demand: DataFrame, advice: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Projected stock per item and month, what must be bought by then and when to order it.
+
+    ``demand`` has ``item_id``, ``month`` and whole ``units``; ``advice`` has
+    ``available`` and ``lead_days``.  ``need`` is the total to be bought by
+    the end of the month so that safety stock remains.  With steady demand it
+    never falls from one month to the next.
+    """
+    through = Window.partitionBy("item_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    projected = F.col("available") - F.sum("units").over(through)
+    first_day = F.trunc("month", "month")
+    order_by = F.when(F.col("need") > 0, F.date_sub(first_day, F.ceil(round9("lead_days")).cast("int")))
+    return (
+        demand.join(advice.select("item_id", "available", "lead_days"), "item_id")
+        .withColumn("projected_stock", projected.cast("double"))
+        .withColumn("need", round9(F.greatest(F.lit(0.0), F.lit(cfg.safety_months) * F.col("units") - F.col("projected_stock"))))
+        .withColumn("order_by", order_by)
+        .select(
+            "item_id", "month", F.col("units").alias("demand"), "projected_stock", "need", "order_by",
+            F.coalesce(F.col("order_by") < F.lit(cfg.as_of), F.lit(False)).alias("late"),
+        )
+    )

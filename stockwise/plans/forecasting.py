@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from stockwise.functions import clean_key
 from stockwise.operators import evaluation as ev
 from stockwise.operators import forecast as fc
+from stockwise.operators import policy as pol
+from stockwise.operators import regression
 from stockwise.plans.run import plan_run
 from stockwise.plans.segmentation import segments_with_catalog
 from stockwise.sources.broadcast import bounded_broadcast
 
 BASELINES = ["naive", "mean_3", "mean_6", "mean_12", "mean_24"]
-SELECTION_MODELS = ["croston_classic", "croston_sba", "tsb", "croston_optimized", "imapa", "mean_24"]
+SELECTION_MODELS = fc.SELECTION_MODELS
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +231,32 @@ def segment_forecast_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     winners = ev.best_per_item(cand).select("item_id", "model", "ranking_wape")
     return items.select("item_id", "cluster").join(winners, "item_id", "left")
+
+
+def future_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of the coming months per item, in whole units, by its winning model refitted on the whole history."""
+    r = plan_run(spark, data_dir)
+    months = F.array(*(F.lit(month) for month in r.cfg.future_months))
+    forecast = F.col("monthly_forecast")
+    return r.future_demand.select(
+        "item_id", F.explode(months).alias("month"), "model", forecast.alias("forecast"),
+        fc.whole_units(forecast).alias("units"),
+    )
+
+
+def regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-month-ahead forecasts by one regression over all items, for the months after the first year."""
+    r = plan_run(spark, data_dir)
+    return regression.regression_forecast(r.forecast_series, r.cfg.history_months[12], max(r.cfg.train_months))
+
+
+def segment_forecast_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and money that each model's errors leave short or in excess, per demand segment, and its lasting bias."""
+    r = plan_run(spark, data_dir)
+    return ev.forecast_impact(r.horizon_errors, r.all_forecasts, r.item_arrays, r.labels, r.item_master, r.cfg.holdout)
+
+
+def replenishment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each forecast item runs short in the coming months, how much to buy and by which date to order."""
+    r = plan_run(spark, data_dir)
+    return pol.replenishment_forecast(future_demand_forecast(spark, data_dir), r.purchase_advice, r.cfg)

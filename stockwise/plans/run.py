@@ -418,6 +418,14 @@ class PlanRun:
     def ranking_metrics(self) -> DataFrame:
         return self._keep(ev.ranking_metrics(self.month_metrics), "ranking_metrics")
 
+    @stage
+    def future_demand(self) -> DataFrame:
+        """Monthly forecast of the coming months by each item's winning model, fitted on the whole history."""
+        whole = fc.item_arrays(self.forecast_series, max(self.cfg.history_months), min(self.cfg.future_months))
+        winners = ev.best_per_item(self.ranking_metrics.filter(F.col("model").isin(*fc.SELECTION_MODELS)))
+        chosen = self._keep(whole.join(winners.select("item_id", "model"), "item_id"), "whole_arrays")
+        return self._keep(fc.refitted_forecasts(chosen, self.cfg.holdout), "future_demand")
+
 
 def plan_run(spark: SparkSession, data_dir: str, cfg: PlanConfig = DEFAULT) -> PlanRun:
     """The run for this session, extract and configuration.
