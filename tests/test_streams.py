@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwise.config import DEFAULT
 from stockwise.sources.tables import SCHEMAS
-from stockwise.streaming import headers, monthly, ranges
+from stockwise.streaming import headers, monthly, ranges, visits
 
 JULY = dt.date(2026, 7, 31)
 
@@ -76,3 +76,38 @@ def test_replayed_batch_replaces_its_own_rows(spark, scratch_dir):
     assert stored(1, 2) == stored(1, 2) == [(0, 1), (0, 2)]
     assert stored(2) is None
     assert spark.read.parquet(scratch_dir).filter(F.col("batch") == 1).count() == 1
+
+
+def _visit(number, comment="Seen.", day=1, follow_up=None):
+    """A made-up visit."""
+    return {"visit_id": number, "visit_date": dt.date(2026, 7, day), "salesperson": "S", "customer": "C", "visit_type": "V",
+            "comment": comment, "needs_follow_up": follow_up is not None and follow_up.day > 15, "follow_up_date": follow_up,
+            "entered_at": dt.datetime(2026, 7, day)}
+
+
+def test_visits_are_stored_once_without_reading_the_table(spark, scratch_dir):
+    settings = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+
+    def arrive(target, *new):
+        if new:
+            _rows(spark, "visit_log", new).write.mode("append").parquet(f"{scratch_dir}/in")
+        visits.start_visit_ingest(
+            spark, f"{scratch_dir}/in", f"{scratch_dir}/{target}", f"{scratch_dir}/{target}-rejected", f"{scratch_dir}/state"
+        ).awaitTermination()
+        found = {}
+        for folder in (target, f"{target}-rejected"):
+            rows = spark.read.parquet(f"{scratch_dir}/{folder}").collect() if Path(scratch_dir, folder).exists() else []
+            found[folder] = sorted((r.visit_id, r.follow_up_date) for r in rows)
+        return tuple(found.values())
+
+    sixteenth = dt.date(2026, 8, 16)
+    stored, rejected = arrive("a", _visit(1), _visit(1), _visit(2, " \t"), _visit(3, follow_up=dt.date(2026, 8, 2)),
+                              _visit(4, follow_up=sixteenth))
+    assert (stored, rejected) == ([(1, None), (3, None), (4, sixteenth)], [(2, None)])
+    assert arrive("a") == (stored, rejected)
+    # Later batches go to another folder, so what they leave out they know from the state alone.
+    # Visit 2 comes again with a comment, visit 5 weeks late.
+    assert arrive("b", _visit(1), _visit(2, None), _visit(2, "Now with a comment."), _visit(5, day=1)) == (
+        [(2, None), (5, None)], []
+    )
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == settings
