@@ -114,6 +114,12 @@ def _seed_plus_plus(df: DataFrame, cols: list[str], k: int, restarts: int, seed:
     return [np.vstack(c) for c in chosen]
 
 
+def _farthest(points: DataFrame, centers: np.ndarray, n: int) -> list[list[float]]:
+    """Up to ``n`` different points farthest from their nearest centre, none of which is a centre itself."""
+    far = points.select("x", _nearest(F.col("x"), _lit_centres([centers])[0])["d2"].alias("d2")).filter("d2 > 0")
+    return [list(row.x) for row in far.distinct().orderBy(F.desc("d2"), "x").limit(n).collect()]
+
+
 def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_iter: int):
     """Lloyd iterations for many runs together: one aggregation per iteration.
 
@@ -121,7 +127,8 @@ def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_it
     functions keep the expression size independent of k and the number of
     features), then summed per (run, cluster).  A run that has converged
     is frozen and leaves the expansion, so late iterations only carry the
-    runs still moving.
+    runs still moving.  A centre that lost all its points moves to a point far
+    from every centre, so no cluster stays empty unless points are too few.
     """
     d = len(cols)
     centers = [c.copy() for c in centers]
@@ -145,10 +152,17 @@ def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_it
         )
         moved = {i: centers[i].copy() for i in active}
         w = {i: 0.0 for i in active}
+        filled: dict[int, set[int]] = {i: set() for i in active}
         for row in sums:
             i = active[row["r"]]
             w[i] += row["w"]
             moved[i][row["c"]] = [row[f"s{j}"] / row["n"] for j in range(d)]
+            filled[i].add(row["c"])
+        for i in active:
+            empty = sorted(set(range(len(centers[i]))) - filled[i])
+            if empty:
+                for c, point in zip(empty, _farthest(base, centers[i], len(empty))):
+                    moved[i][c] = point
         still = []
         for i in active:
             inertia[i] = w[i]
@@ -181,6 +195,8 @@ def fit_kmeans_many(
     a Lloyd fixed point; clusters are numbered by ascending centroid
     coordinate on the first column.
     """
+    if not ks:
+        return {}
     data = df.select("item_id", *cols)
     seeds = _seed_plus_plus(data, cols, max(ks), restarts, seed)
     runs = [(k, r) for k in ks for r in range(restarts)]

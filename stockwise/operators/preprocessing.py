@@ -9,12 +9,14 @@ applied to every row.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwise.operators.profiling import to_long
-from stockwise.operators.quantiles import with_percentiles
+from stockwise.operators.quantiles import interpolated, with_neighbours
 
 DIAG_QS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.97)
 
@@ -27,9 +29,8 @@ def _corrected_shape(n, g1, g2, m2):
     return F.when(ok, skew), F.when(ok, kurt)
 
 
-def distribution_diagnostics(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per variable shape statistics with bias-corrected skewness and kurtosis."""
-    long = to_long(df, cols).filter(F.col("value").isNotNull())
+def shape_moments(long: DataFrame) -> DataFrame:
+    """Moments and extremes per ``variable``, with bias-corrected skewness and kurtosis."""
     g = long.groupBy("variable").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.avg("value").alias("mean"),
@@ -40,10 +41,20 @@ def distribution_diagnostics(df: DataFrame, cols: list[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    g = with_percentiles(g, long, ["variable"], list(DIAG_QS))
     skew, kurt = _corrected_shape(F.col("n"), F.col("g1"), F.col("g2"), F.col("m2"))
+    return g.select("variable", "mean", "std", "min", "max", skew.alias("skew"), kurt.alias("kurtosis"))
+
+
+def distribution_diagnostics(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Per variable shape statistics with bias-corrected skewness and kurtosis.
+
+    ``quartiles`` holds the values around the quartiles, from which
+    ``fit_robust_scale`` takes those of the transformed variables.
+    """
+    long = to_long(df, cols).filter(F.col("value").isNotNull())
+    found = with_neighbours(shape_moments(long), long, ["variable"], list(DIAG_QS), name="_n")
     p = F.col("_p")
-    return g.select(
+    return found.withColumn("_p", F.transform("_n", interpolated)).select(
         "variable", "mean",
         p[3].alias("median"),
         "std", "min", "max",
@@ -51,9 +62,10 @@ def distribution_diagnostics(df: DataFrame, cols: list[str]) -> DataFrame:
         p[2].alias("q1"), p[4].alias("q3"),
         (p[4] - p[2]).alias("iqr"),
         p[0].alias("p1"), p[1].alias("p5"), p[5].alias("p95"), p[6].alias("p97"),
-        skew.alias("skew"), kurt.alias("kurtosis"),
+        "skew", "kurtosis",
         F.when(p[6] != 0, F.col("max") / p[6]).alias("max_p97"),
         F.when(p[0] != 0, F.abs(F.col("min")) / F.abs(p[0])).alias("min_p1"),
+        F.slice("_n", 3, 3).alias("quartiles"),
     )
 
 
@@ -79,7 +91,7 @@ def apply_clip(df: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFra
 
 def transform_plan(clipped: DataFrame, cols: list[str]) -> DataFrame:
     """log1p, yeo_johnson or none per variable, from its shape after clipping."""
-    diag = distribution_diagnostics(clipped, cols)
+    diag = shape_moments(to_long(clipped, cols).filter(F.col("value").isNotNull()))
     skew = F.coalesce(F.col("skew"), F.lit(0.0))
     kurt = F.coalesce(F.col("kurtosis"), F.lit(0.0))
     neg = F.col("min") < 0
@@ -172,16 +184,26 @@ def apply_transforms(df: DataFrame, plan: dict[str, str], lambdas: dict[str, flo
     return df.withColumns(cols) if cols else df
 
 
-def fit_robust_scale(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
-    """Exact median and interquartile range per column (an IQR of 0 becomes 1)."""
-    long = to_long(df, cols)
-    quartiles = with_percentiles(long.select("variable").distinct(), long, ["variable"], [0.25, 0.5, 0.75])
-    found = {r["variable"]: r["_p"] for r in quartiles.collect()}
+def fit_robust_scale(
+    diag: DataFrame, transform: Callable[[DataFrame], DataFrame], cols: list[str]
+) -> dict[str, tuple[float, float]]:
+    """Exact median and interquartile range of each transformed column (a range of 0 becomes 1).
+
+    Clipping, log1p and Yeo-Johnson never change the order of values, so the
+    values around the quartiles in ``diag`` are transformed instead of
+    looking for quartiles again.
+    """
+    around = {r["variable"]: r["quartiles"] for r in diag.select("variable", "quartiles").collect()}
+    places = [(q, side) for q in range(3) for side in ("below", "above")]
+    values = pa.table({"_i": range(len(places)), **{c: [float(around[c][q][side]) for q, side in places] for c in cols}})
+    moved = sorted(transform(diag.sparkSession.createDataFrame(values)).collect(), key=lambda r: r["_i"])
     out = {}
     for c in cols:
-        q1, med, q3 = found[c]
-        iqr = q3 - q1
-        out[c] = (med, iqr if iqr != 0 else 1.0)
+        q1, med, q3 = (
+            below if share == 0 else (1 - share) * below + share * above
+            for below, above, share in ((moved[2 * q][c], moved[2 * q + 1][c], around[c][q]["share"]) for q in range(3))
+        )
+        out[c] = (med, q3 - q1 if q3 != q1 else 1.0)
     return out
 
 

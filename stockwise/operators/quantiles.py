@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Ranges a group's distinct values are cut into.
@@ -25,6 +25,12 @@ def _renamed(df: DataFrame, by: list[str]) -> DataFrame:
     return df.withColumnsRenamed({c: f"_{c}" for c in by})
 
 
+def interpolated(found: Column) -> Column:
+    """The percentile between two neighbouring values, by linear interpolation."""
+    share = found["share"]
+    return F.when(share == 0, found["below"]).otherwise((1 - share) * found["below"] + share * found["above"])
+
+
 def with_percentiles(
     grouped: DataFrame, rows: DataFrame, by: list[str], qs: list[float], value: str = "value", name: str = "_p"
 ) -> DataFrame:
@@ -33,6 +39,18 @@ def with_percentiles(
     ``name`` is an array in the order of ``qs``; NULL values do not count,
     and groups without others get NULL.
     """
+    found = with_neighbours(grouped, rows, by, qs, value, name)
+    return found.withColumn(name, F.transform(name, interpolated))
+
+
+def with_neighbours(
+    grouped: DataFrame, rows: DataFrame, by: list[str], qs: list[float], value: str = "value", name: str = "_p"
+) -> DataFrame:
+    """Add the values on either side of each percentile, ``below`` and ``above``, and the ``share`` of the way up.
+
+    A monotone change of the rows moves these values like all others, so
+    the percentiles after it follow from the neighbours before it.
+    """
     counts = rows.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("v")).agg(F.count("*").alias("n"))
     cuts = counts.groupBy(*by).agg(
         F.percentile_approx("v", [k / RANGES for k in range(1, RANGES)], 1000).alias("cuts"), F.sum("n").alias("total")
@@ -58,8 +76,7 @@ def with_percentiles(
         place = F.lit(float(q)) * (F.col("total") - 1)
         low, high = F.floor(place), F.ceil(place)
         below, above = (F.max(F.when(rank.between(F.col("first"), F.col("last")), F.col("v"))) for rank in (low, high))
-        share = F.max(place - low)
-        return F.when(share == 0, below).otherwise((1 - share) * below + share * above)
+        return F.struct(below.alias("below"), above.alias("above"), F.max(place - low).alias("share"))
 
     found = _renamed(ranked.groupBy(*by).agg(F.array(*(percentile(q) for q in qs)).alias(name)), by)
     return grouped.join(found, _same(grouped, found, by), "left").drop(*(f"_{c}" for c in by))

@@ -148,7 +148,7 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape diagnostics per clustering feature: corrected skewness, kurtosis, tail ratios."""
-    return plan_run(spark, data_dir).input_diagnostics
+    return plan_run(spark, data_dir).input_diagnostics.drop("quartiles")
 
 
 def winsorize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def preprocessing_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "variable", "transform", F.col("skew").alias("skew_clipped"),
         F.col("kurtosis").alias("kurtosis_clipped"),
     )
-    after = pre.distribution_diagnostics(r.transformed, cols).select(
+    after = pre.shape_moments(pre.to_long(r.transformed, cols)).select(
         "variable", F.col("skew").alias("skew_transformed"),
         F.col("kurtosis").alias("kurtosis_transformed"),
     )

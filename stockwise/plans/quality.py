@@ -78,11 +78,8 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_demand_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negative item-months of catalogue items' monthly net sales, per month and in total."""
-    r = plan_run(spark, data_dir)
-    catalogue = r.src.articles.select(clean_key("item_id").alias("item_id"))
-    series = r.monthly_net_sales.join(catalogue, "item_id", "left_semi")
-    return q.negative_demand_audit(series)
+    """Item-months of the demand series with negative net sales, per month and in total."""
+    return q.negative_demand_audit(plan_run(spark, data_dir).dense_series)
 
 
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

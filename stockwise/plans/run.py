@@ -307,16 +307,23 @@ class PlanRun:
                 self._stages["_plan"] = (plan, fits)
             return self._stages["_plan"]
 
+    def transform(self, features: DataFrame) -> DataFrame:
+        """Clip and transform the clustering features as planned for this run."""
+        plan, fits = self.plan_and_lambdas
+        clipped = pre.apply_clip(features, self.winsor_bounds)
+        return pre.apply_transforms(clipped, plan, {c: v[0] for c, v in fits.items()})
+
     @stage
     def transformed(self) -> DataFrame:
-        plan, fits = self.plan_and_lambdas
-        return pre.apply_transforms(self.winsorized, plan, {c: v[0] for c, v in fits.items()})
+        return self.transform(self.clustering_input)
 
     @property
     def scale_params(self) -> dict:
         with self._lock:
             if "_scale" not in self._stages:
-                self._stages["_scale"] = pre.fit_robust_scale(self.transformed, feat.CLUSTER_FEATURES)
+                self._stages["_scale"] = pre.fit_robust_scale(
+                    self.input_diagnostics, self.transform, feat.CLUSTER_FEATURES
+                )
             return self._stages["_scale"]
 
     @stage
@@ -336,11 +343,12 @@ class PlanRun:
 
     @property
     def sweep_centers(self) -> dict:
-        """Centroids for every number of clusters from 2 to 9."""
+        """Centroids for every number of clusters from 2 to 9 that the distinct items allow."""
         with self._lock:
             if "_sweep" not in self._stages:
+                points = self.scaled.select(*feat.CLUSTER_FEATURES).distinct().limit(9).count()
                 self._stages["_sweep"] = cl.fit_kmeans_many(
-                    self.scaled, feat.CLUSTER_FEATURES, list(range(2, 10)),
+                    self.scaled, feat.CLUSTER_FEATURES, list(range(2, points + 1)),
                     self.cfg.kmeans_restarts, self.cfg.kmeans_seed,
                 )
             return self._stages["_sweep"]

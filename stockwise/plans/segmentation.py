@@ -69,18 +69,24 @@ def demand_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_sweep_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cluster of every item for each k of the sweep, with the distance to its centroid."""
+    """The cluster of every item for each k of the sweep, with the distance to its centroid.
+
+    A k above the number of distinct items has no rows.
+    """
     r = plan_run(spark, data_dir)
+    none = r.segments.select(F.lit(0).alias("k"), "item_id", "cluster", "distance").limit(0)
     parts = (
         cl.assign_nearest(r.scaled, COLS, centers).select(F.lit(k).alias("k"), "item_id", "cluster", "distance")
         for k, centers in r.sweep_centers.items()
     )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts, none)
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality indices for k = 2..9."""
+    """Quality indices for k = 2..9; the labels of every k are kept as a snapshot."""
     r = plan_run(spark, data_dir)
+    labels = r.store("snapshots", "kmeans_sweep_labels")
+    snapshots.write_snapshot(kmeans_sweep_labels(spark, data_dir), labels, r.cfg.as_of)
     rows = []
     for k, centers in r.sweep_centers.items():
         labeled = cl.assign_nearest(r.scaled, COLS, centers).persist()

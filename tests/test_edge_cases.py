@@ -65,7 +65,10 @@ def test_brand_priority_compares_cents(spark):
 
 def test_replaced_extract_gives_new_results(spark, data_root, scratch_dir):
     folder = f"{scratch_dir}/extract"
-    shutil.copytree(f"{data_root.rstrip('/')}/sf0.001", folder)
+    # Only contents are copied: the source folder may be read-only.
+    Path(folder).mkdir()
+    for table in Path(data_root, "sf0.001").iterdir():
+        shutil.copyfile(table, f"{folder}/{table.name}")
     before = replenishment.stock_rollup(spark, folder).count()
     assert plan_run(spark, folder) is plan_run(spark, folder)
     stock = spark.read.parquet(f"{data_root.rstrip('/')}/sf0.001/warehouse_stock.parquet")
