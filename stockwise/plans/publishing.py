@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwise.operators import items as it
 from stockwise.plans.run import at, plan_run
-from stockwise.sources import delimited, snapshots, storage
+from stockwise.sources import delimited, published, snapshots, storage
 from stockwise.sources.tables import SCHEMAS
 
 
@@ -49,13 +49,13 @@ def publish_item_master(spark: SparkSession, data_dir: str,
     before = plan_run(spark, data_dir, at(previous))
     store = storage.fresh_path(spark, "published_item_master")
     cols = it.ITEM_MASTER_COLUMNS
-    snapshots.upsert_table(spark, store, before.item_master.select(*cols), ["item_id"])
+    published.upsert(spark, store, before.item_master.select(*cols), ["item_id"])
     updates = current.item_master.select(*cols)
-    origins = snapshots.key_origins(snapshots.read_current(spark, store), updates, ["item_id"])
-    report = snapshots.upsert_table(spark, store, updates, ["item_id"])
-    published = snapshots.read_current(spark, store).join(origins, "item_id")
+    origins = published.key_origins(published.read_published(spark, store), updates, ["item_id"])
+    report = published.upsert(spark, store, updates, ["item_id"])
+    result = published.read_published(spark, store).join(origins, "item_id")
     storage.write_text(
         spark, f"{store}/_report_version_{report['version']}.txt",
         f"inserted={report['inserted']} updated={report['updated']} kept={report['kept']}\n",
     )
-    return published.select("item_id", "origin", "units_window")
+    return result.select("item_id", "origin", "units_window")

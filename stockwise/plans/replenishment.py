@@ -16,7 +16,7 @@ from stockwise.operators import policy as pol
 from stockwise.operators import series as ser
 from stockwise.operators.profiling import class_distribution
 from stockwise.plans.run import plan_run
-from stockwise.sources import delimited, snapshots
+from stockwise.sources import delimited, published, snapshots
 from stockwise.streaming.visits import split_visits
 
 
@@ -225,7 +225,7 @@ def purchase_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     snapshots.write_snapshot(advice, advice_path, as_of)
     written = snapshots.read_snapshot(spark, advice_path, as_of).drop("as_of")
-    snapshots.upsert_table(spark, r.store("published", "purchase_advice"), written, ["item_id"])
+    published.upsert(spark, r.store("published", "purchase_advice"), written, ["item_id"])
     delimited.write_delimited(written, r.store("exports", f"purchase_advice_{as_of}"))
     return written.select(*pol.ADVICE_COLUMNS)
 

@@ -1,15 +1,8 @@
-"""Dated stage snapshots and key upserts into versioned tables.
+"""Dated stage snapshots.
 
-Stage snapshots: one Parquet store per stage, partitioned by ``as_of``.
-Writing uses dynamic partition overwrite, so writing a date replaces that
-date's partition only and writing it again is idempotent.
-
-Published tables: every upsert writes a complete new version folder
-(``version=N``) next to the one it read, and a version counts only once
-its job commit marker exists.  A run stopped midway leaves an uncommitted
-folder that readers ignore and the next run overwrites, so a restarted run
-gives the same table as a clean one.  Plain Parquet has no MERGE; this
-gives the same effect without ever writing over the input.
+One Parquet store per stage, partitioned by ``as_of``.  Writing uses dynamic
+partition overwrite, so writing a date replaces that date's partition only
+and writing it again is idempotent.
 """
 
 from __future__ import annotations
@@ -20,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwise.functions import finite_or_null
-from stockwise.sources import storage
 
 
 def write_snapshot(df: DataFrame, path: str, as_of: dt.date) -> None:
@@ -48,63 +40,3 @@ def nullify_non_finite(df: DataFrame) -> DataFrame:
         if f.dataType.typeName() in ("double", "float")
     }
     return df.withColumns(cols) if cols else df
-
-
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers whose commit marker exists, ascending."""
-    out = []
-    for name in storage.list_dirs(spark, path):
-        if name.startswith("version="):
-            v = int(name.split("=", 1)[1])
-            if storage.exists(spark, f"{path}/{name}/_SUCCESS"):
-                out.append(v)
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed version of a versioned table, or None."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
-
-
-def upsert_by_key(target: DataFrame | None, updates: DataFrame, key: list[str]) -> DataFrame:
-    """Every update row as is, plus the target rows whose key has no update.  Nothing is deleted."""
-    if target is None:
-        return updates
-    kept = target.join(updates.select(*key), key, "left_anti")
-    return updates.unionByName(kept, allowMissingColumns=True)
-
-
-def key_origins(target: DataFrame | None, updates: DataFrame, key: list[str]) -> DataFrame:
-    """What an upsert does to every key: ``updated``, ``inserted`` or ``kept``.
-
-    Kept apart from the table, so that the same updates applied twice leave
-    the same table.
-    """
-    new = updates.select(*key, F.lit(True).alias("_new")).distinct()
-    if target is None:
-        return new.select(*key, F.lit("inserted").alias("origin"))
-    old = target.select(*key, F.lit(True).alias("_old")).distinct()
-    return old.join(new, key, "full_outer").select(
-        *key,
-        F.when(F.col("_new").isNull(), "kept").when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("origin"),
-    )
-
-
-def publish_version(spark: SparkSession, path: str, table: DataFrame) -> int:
-    """Write ``table`` as the next committed version of the store at ``path``."""
-    versions = committed_versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 1
-    nullify_non_finite(table).write.mode("overwrite").parquet(f"{path}/version={nxt}")
-    return nxt
-
-
-def upsert_table(spark: SparkSession, path: str, updates: DataFrame, key: list[str]) -> dict:
-    """Upsert ``updates`` into the published store; returns the new version and its keys by origin."""
-    current = read_current(spark, path)
-    version = publish_version(spark, path, upsert_by_key(current, updates, key))
-    origins = key_origins(current, updates, key)
-    counts = {r["origin"]: r["n"] for r in origins.groupBy("origin").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"version": version, **{k: counts.get(k, 0) for k in ("inserted", "updated", "kept")}}

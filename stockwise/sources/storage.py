@@ -71,6 +71,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()]
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself created."""
     fs, p = _fs(spark, path)
@@ -101,6 +109,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole or not at all, and never replaces another."""
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.draft"
+    write_text(spark, draft, text)
+    fs, source = _fs(spark, draft)
+    if exists(spark, path) or not fs.rename(source, _fs(spark, path)[1]):
+        fs.delete(source, False)
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file, or None when it does not exist."""
     if not exists(spark, path):

@@ -8,7 +8,7 @@ from stockwise.operators import clustering as cl
 from stockwise.operators import preprocessing as pre
 from stockwise.plans import forecasting, publishing, replenishment
 from stockwise.plans.run import plan_run
-from stockwise.sources import snapshots
+from stockwise.sources import published
 from stockwise.sources.tables import read_table
 from stockwise.streaming import headers, monthly, visits
 from stockwise.config import DEFAULT
@@ -57,11 +57,11 @@ def test_upsert_is_idempotent(spark, sf_dir, scratch_dir):
     master = plan_run(spark, sf_dir).item_master.select("item_id", "units_window", "brand")
     target = master.filter(F.col("item_id") < "0000300")
     updates = master.filter(F.col("item_id") >= "0000200").withColumn("units_window", F.lit(1.0))
-    snapshots.upsert_table(spark, scratch_dir, target, ["item_id"])
-    snapshots.upsert_table(spark, scratch_dir, updates, ["item_id"])
-    once = snapshots.read_current(spark, scratch_dir)
-    snapshots.upsert_table(spark, scratch_dir, updates, ["item_id"])
-    twice = snapshots.read_current(spark, scratch_dir)
+    published.upsert(spark, scratch_dir, target, ["item_id"])
+    published.upsert(spark, scratch_dir, updates, ["item_id"])
+    once = published.read_published(spark, scratch_dir)
+    published.upsert(spark, scratch_dir, updates, ["item_id"])
+    twice = published.read_published(spark, scratch_dir)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == master.count()
 
