@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.llm.tables import written
+from stockwise.llm.tables import bind, written
 from stockwise.sources.broadcast import bounded_broadcast
 
 #: Edits within which lines count as copies, and the shortest line for which they do.
@@ -146,18 +146,38 @@ def repeated_lines(
     )
 
 
+def _without_repeats(text: Column, unwanted: Column) -> Column:
+    """The lines of ``text`` as they are, less the unwanted ones and all but the first of equal ones."""
+    marked = F.transform(
+        F.split(text, "\n"), lambda line, i: F.struct(F.trim(line).alias("key"), i.alias("at"), line.alias("line"))
+    )
+
+    def rejoined(lines: Column) -> Column:
+        wanted = F.filter(lines, lambda m: (m["key"] != "") & ~F.array_contains(unwanted, F.xxhash64(m["key"])))
+        firsts = bind(F.array_sort(wanted), lambda equal_together: F.filter(
+            equal_together, lambda m, k: (k == 0) | (F.get(equal_together, k - 1)["key"] != m["key"])
+        ))
+        stay = F.concat(firsts, F.filter(lines, lambda m: m["key"] == ""))
+        in_order = F.array_sort(F.transform(stay, lambda m: F.struct(m["at"].alias("at"), m["line"].alias("line"))))
+        return F.array_join(F.transform(in_order, lambda m: m["line"]), "\n")
+
+    return bind(marked, rejoined)
+
+
 def remove_lines(documents: DataFrame, repeated: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``documents`` with the result of ``repeated_lines`` taken out of their text.
 
-    Repeats inside a document and blank lines go too.  Null and empty texts
-    give an empty text; rows that repeat an id each lose the same lines.
+    Repeats inside a document go too.  What stays is unchanged, blank lines
+    and indentation included, so a text without repeats comes back as it was.
+    A null text gives an empty one; rows that repeat an id each lose the same
+    lines.
     """
     unwanted = repeated.select(_place("doc_id").alias("_place"), F.concat("copies", "near_copies").alias("_unwanted"))
-    kept = F.filter("_lines", lambda line: ~F.array_contains("_unwanted", F.xxhash64(line)))
     # Joined before they are split: whole texts take less room than arrays of lines.
     placed = documents.withColumn("_place", _place(doc_id)).join(unwanted, "_place", "left")
-    return (
-        placed.withColumn("_lines", _lines(text))
-        .withColumn(text, F.array_join(F.when(F.col("_unwanted").isNull(), F.col("_lines")).otherwise(kept), "\n"))
-        .select(documents.columns)
-    )
+    whole = F.coalesce(text, F.lit(""))
+    keys = F.filter(F.transform(F.split(whole, "\n"), lambda line: F.trim(line)), lambda key: key != "")
+    unrepeated = F.col("_unwanted").isNull() & bind(keys, lambda k: F.size(F.array_distinct(k)) == F.size(k))
+    return placed.withColumn(
+        text, F.when(unrepeated, whole).otherwise(_without_repeats(whole, F.coalesce("_unwanted", F.array().cast("array<bigint>"))))
+    ).select(documents.columns)

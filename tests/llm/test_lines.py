@@ -67,7 +67,16 @@ def test_earlier_lines_stay_and_copies_go(spark):
         "doc_id long, text string, line string",
     )
     texts = {r.doc_id: r.text for r in remove_lines(documents, repeated_lines(documents)).collect()}
-    assert texts == {1: f"{first}\nown line", 2: "short", 3: "", 4: "", 5: "", None: "last"}
+    assert texts == {1: f"{first}\nown line", 2: "\nshort", 3: "", 4: "", 5: "", None: "last"}
+
+
+def test_lines_that_stay_are_unchanged(spark):
+    """Indentation, blank lines, carriage returns and closing line breaks of made-up texts."""
+    code = "def f():\n\n    return 1\n\n\ndef g():\r\n\treturn 2  \n"
+    repeats = " a\n\nb\n  a\n \n\tc\nb \n\n"
+    documents = spark.createDataFrame([(1, code), (2, repeats), (3, " \n\n")], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in remove_lines(documents, repeated_lines(documents)).collect()}
+    assert texts == {1: code, 2: " a\n\nb\n \n\tc\n\n", 3: " \n\n"}
 
 
 def test_job_returns_texts_without_repeated_lines(spark, scratch_dir):
