@@ -252,8 +252,8 @@ def rolling_baselines(series: DataFrame, test_months, windows=BASELINE_WINDOWS)
     )
 
 
-def refitted_forecasts(arrays: DataFrame, h: int) -> DataFrame:
-    """Each item's monthly forecast by its own ``model``, fitted on its ``train`` array.
+def refitted_forecasts(arrays: DataFrame, h: int, models: list[str] = SELECTION_MODELS) -> DataFrame:
+    """Each item's monthly forecast by its own ``model``, one of ``models``, fitted on its ``train`` array.
 
     ``arrays`` is a written table: it is scanned once per model, and each
     model is fitted only to the items that chose it.
@@ -264,8 +264,8 @@ def refitted_forecasts(arrays: DataFrame, h: int) -> DataFrame:
         **dict.fromkeys(["naive", *(f"mean_{k}" for k in BASELINE_WINDOWS)], fixed_origin_baselines),
     }
     forecasts = []
-    for model, fit in fits.items():
-        fitted = fit(with_demand_parts(arrays.filter(F.col("model") == model)), h)
+    for model in models:
+        fitted = fits[model](with_demand_parts(arrays.filter(F.col("model") == model)), h)
         if "model" in fitted.columns:
             fitted = fitted.filter(F.col("model") == model)
         forecasts.append(fitted.select("item_id", F.lit(model).alias("model"), "monthly_forecast"))

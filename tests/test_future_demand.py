@@ -65,7 +65,7 @@ def test_each_item_is_forecast_by_its_own_model(spark):
     history = [0.0, 3.0, 0.0, 0.0, 6.0, 1.0, 0.0, 2.0]
     models = {m: None for m in (*forecast.SELECTION_MODELS, "naive", "mean_3")}
     arrays = spark.createDataFrame([(m, m, history) for m in models], "item_id string, model string, train array<double>")
-    found = {r.item_id: r for r in forecast.refitted_forecasts(arrays, 6).collect()}
+    found = {r.item_id: r for r in forecast.refitted_forecasts(arrays, 6, [*models]).collect()}
     parts = forecast.with_demand_parts(arrays.limit(1))
     single = {r.model: r.monthly_forecast for r in forecast.croston_family(parts, 6).collect()}
     single |= {r.model: r.monthly_forecast for r in forecast.fixed_origin_baselines(parts, 6).collect()}
