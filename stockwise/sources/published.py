@@ -22,7 +22,7 @@ from stockwise.sources import storage
 from stockwise.sources.snapshots import nullify_non_finite
 
 #: Buckets of a new table.  Choose more for a large one: a bucket is what one changed row rewrites.
-BUCKETS = 64
+BUCKETS = 16
 
 
 def _manifest(spark: SparkSession, path: str) -> dict | None:
@@ -92,7 +92,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: list[str], b
     manifest = _manifest(spark, path)
     if manifest is None:
         current, schema, version, folders = None, updates.schema, 0, {}
-        changed = updates
+        touched, rows = None, updates
     else:
         current, version, folders, buckets = (
             _read(spark, path, manifest), manifest["version"], manifest["folders"], manifest["buckets"]
@@ -102,17 +102,18 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: list[str], b
         updates = _aligned(updates, schema)
         stored = _aligned(current, schema).select(F.struct("*").alias("_stored"))
         changed = updates.join(stored, F.struct(*updates.columns).eqNullSafe(F.col("_stored")), "left_anti")
-    bucket = _bucket(key, buckets)
-    touched = {row[0] for row in changed.select(bucket).distinct().collect()}
+        touched = {row[0] for row in changed.select(_bucket(key, buckets)).distinct().collect()}
+        before = _aligned(_read(spark, path, manifest, touched), schema)
+        rows = updates.filter(_bucket(key, buckets).isin(*touched)).unionByName(
+            before.join(updates.select(*key), key, "left_anti")
+        )
     if touched or manifest is None:
         version += 1
-        rows = updates.filter(bucket.isin(*touched))
-        if manifest is not None:
-            before = _aligned(_read(spark, path, manifest, touched), schema)
-            rows = rows.unionByName(before.join(updates.select(*key), key, "left_anti"))
-        rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{path}/version={version}"
-        )
+        folder = f"{path}/version={version}"
+        rows.withColumn("bucket", _bucket(key, buckets)).repartition("bucket").write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(folder)
+        touched = {name.removeprefix("bucket=") for name in storage.list_dirs(spark, folder) if name.startswith("bucket=")}
         storage.publish_text(spark, f"{path}/manifest-{version}.json", json.dumps({
             "version": version, "schema": schema.jsonValue(), "buckets": buckets,
             "folders": {**folders, **dict.fromkeys(sorted(touched), version)},
