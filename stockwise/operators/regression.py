@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwise.operators.series import lag_rolling_features
+from stockwise.operators.series import lag_rolling_features, series_split
 
 RECENT = ("lag_1", "lag_2", "lag_3", "lag_6", "lag_12", "lag_24", "mean_3", "mean_6", "mean_12", "mean_24")
 SEASONS = tuple(f"season_{m}" for m in range(1, 13))
@@ -61,15 +61,15 @@ def fit_regression(rows: DataFrame, penalty: float = PENALTY) -> Column:
     return F.greatest(forecast, F.lit(0.0))
 
 
-def regression_forecast(series: DataFrame, first: dt.date, train_end: dt.date) -> DataFrame:
+def regression_forecast(series: DataFrame, first: dt.date, holdout: int) -> DataFrame:
     """Forecast every item-month from ``first`` on, each from the months before it.
 
-    The model is fitted on the months through ``train_end``; later ones are
-    the holdout.  ``series`` is dense and not negative.
+    The model is fitted without the last ``holdout`` months of each item;
+    items without earlier ones are left out.  ``series`` is dense and not
+    negative.
     """
-    rows = regression_inputs(series).filter(F.col("month") >= F.lit(first))
-    train = F.col("month") <= F.lit(train_end)
+    rows = series_split(regression_inputs(series), holdout).filter(F.col("month") >= F.lit(first))
     return rows.select(
-        "item_id", "month", F.when(train, "train").otherwise("holdout").alias("part"),
-        F.col("qty").alias("actual"), fit_regression(rows.filter(train)).alias("forecast"),
+        "item_id", "month", F.when(F.col("is_train"), "train").otherwise("holdout").alias("part"),
+        F.col("qty").alias("actual"), fit_regression(rows.filter("is_train")).alias("forecast"),
     )

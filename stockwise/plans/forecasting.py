@@ -247,7 +247,7 @@ def future_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-month-ahead forecasts by one regression over all items, for the months after the first year."""
     r = plan_run(spark, data_dir)
-    return regression.regression_forecast(r.forecast_series, r.cfg.history_months[12], max(r.cfg.train_months))
+    return regression.regression_forecast(r.forecast_series, r.cfg.history_months[12], r.cfg.holdout)
 
 
 def segment_forecast_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def _series(spark, change=None):
 
 
 def _regression(spark, change=None):
-    found = regression.regression_forecast(_series(spark, change), MONTHS[12], max(DEFAULT.train_months))
+    found = regression.regression_forecast(_series(spark, change), MONTHS[12], DEFAULT.holdout)
     return {(r.item_id, r.month): r for r in found.collect()}
 
 
@@ -58,7 +58,7 @@ def test_regression_beats_the_mean_of_the_year_before(spark):
 
 def test_regression_without_rows(spark):
     empty = _series(spark).limit(0)
-    assert regression.regression_forecast(empty, MONTHS[12], MONTHS[20]).count() == 0
+    assert regression.regression_forecast(empty, MONTHS[12], 6).count() == 0
 
 
 def test_each_item_is_forecast_by_its_own_model(spark):
