@@ -9,7 +9,7 @@ from stockwise.functions import clean_key
 from stockwise.operators import evaluation as ev
 from stockwise.operators import forecast as fc
 from stockwise.operators import policy as pol
-from stockwise.operators import regression
+from stockwise.operators import regression, seasonal
 from stockwise.plans.run import plan_run
 from stockwise.plans.segmentation import segments_with_catalog
 from stockwise.sources.broadcast import bounded_broadcast
@@ -260,3 +260,10 @@ def replenishment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each forecast item runs short in the coming months, how much to buy and by which date to order."""
     r = plan_run(spark, data_dir)
     return pol.replenishment_forecast(future_demand_forecast(spark, data_dir), r.purchase_advice, r.cfg)
+
+
+def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, whether its seasonal pattern forecasts the holdout better than a flat forecast."""
+    r = plan_run(spark, data_dir)
+    categories = r.src.articles.select(clean_key("item_id").alias("item_id"), "category")
+    return seasonal.seasonal_backtest(r.forecast_series.join(categories, "item_id"), r.cfg)
