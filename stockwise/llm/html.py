@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 TRAINING_PAGES = 2_000
 TRAINING_CHARS = 200_000
 
+# A tag that is never closed reaches to the end of the page, as in browsers, so nothing is scanned twice.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?:!|\?)[^>]*+>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>",
+    r"|<(?:!|\?)[^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)(?:>|\Z)",
     re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -55,11 +56,19 @@ _BLOCK = frozenset({
 _FURNITURE = frozenset({
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
-    "menu", "menubar", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pagination",
-    "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "social",
-    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "menu", "menubar", "modal", "nav", "navbar", "navigation", "newsletter", "notification", "pagination",
+    "popup", "promo", "related", "replies", "sharing", "sidebar", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+})
+#: Words with other meanings too, and those that may stand beside them: share-links are furniture, a share-price is not.
+_EVERYDAY = frozenset({"notice", "promotion", "search", "share", "social"})
+_CONTAINERS = frozenset({
+    "area", "bar", "block", "box", "button", "buttons", "container", "content", "form", "group", "icon", "icons",
+    "inner", "item", "items", "link", "links", "list", "media", "page", "panel", "post", "section", "site", "tools",
+    "top", "wrap", "wrapper",
 })
 _ARTICLE = frozenset({"article", "main"})
+#: What a word in a marked article counts at least.
+LEAST_IN_ARTICLE = 0.1
 #: What the score of a region counts inside furniture that holds most of the words.
 DOUBT = 0.5
 
@@ -84,9 +93,10 @@ class _Part(NamedTuple):
 
 def _has_furniture_name(attributes: str) -> bool:
     for match in _NAMES.finditer(attributes):
-        value = (match[1] or match[2] or match[3] or "").lower()
-        if not _FURNITURE.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
+        for name in (match[1] or match[2] or match[3] or "").split():
+            words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+            if words & _FURNITURE or (words & _EVERYDAY and words <= _EVERYDAY | _CONTAINERS):
+                return True
     return False
 
 
@@ -221,15 +231,18 @@ its characters are link text.  Furniture that may hold the article is added to `
 
 
 def _best_region(blocks: Iterator[tuple[str, int, Counter, str, bool]], weights: Weights) -> tuple[float, list[str]]:
+    """The contiguous blocks with the highest total; those of a marked article always add to it."""
     texts: list[str] = []
     best = total = 0.0
     first, span = 0, (0, 0)
-    for i, (kind, words, tags, text, _) in enumerate(blocks):
+    for i, (kind, words, tags, text, in_article) in enumerate(blocks):
         texts.append(text)
-        total += sum(weights.get(f"<{tag}>", -0.1) * n for tag, n in tags.items()) if total > 0 else 0.0
+        if total > 0 and not in_article:
+            total += sum(weights.get(f"<{tag}>", -0.1) * n for tag, n in tags.items())
         if total <= 0:
             total, first = 0.0, i
-        total += words * weights.get(kind, -0.2 if kind.endswith(">a") else 1.0)
+        weight = weights.get(kind, -0.2 if kind.endswith(">a") else 1.0)
+        total += words * (max(weight, LEAST_IN_ARTICLE) if in_article else weight)
         if total > best:
             best, span = total, (first, i + 1)
     return best, texts[span[0]:span[1]]

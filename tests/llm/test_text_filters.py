@@ -3,7 +3,10 @@
 import base64
 import json
 import os
+import random
 import re
+import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +20,42 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 <section id="comments"><p>Nice post, thank you all</p></section><aside>More</aside><footer>&copy; us</footer></body></html>"""
 
 
+def test_all_of_a_marked_article_stays():
+    weights = {"p>a": -3.0, "<a>": -1.0, "<p>": -1.0}
+    linked = "<p><a href=/s>Source of it all</a></p>"
+    page = f"""<ul><li><a href=/>Home page</a></li></ul><article>{linked}<p>{'word ' * 20}</p>
+<div class="share-price">Shares fell 3 percent</div><div class="shareButtons">Tweet it</div>{linked}</article>"""
+    text = " ".join(["word"] * 20)
+    assert html.main_text(page, weights) == f"Source of it all\n{text}\nShares fell 3 percent\nSource of it all"
+
+
+def test_best_region_equals_brute_force():
+    rng = random.Random(5)
+    weights = {"p": 1.0, "li>a": -2.0, "li": -0.7, "<b>": -3.0}
+    for _ in range(200):
+        blocks = [
+            (rng.choice(["p", "li>a", "li"]), rng.randint(1, 5), Counter(b=rng.randint(0, 3)), str(n), False)
+            for n in range(rng.randint(1, 9))
+        ]
+
+        def score(first, last):
+            words = sum(weights[kind] * n for kind, n, *_ in blocks[first:last])
+            return words + sum(weights["<b>"] * tags["b"] for _, _, tags, *_ in blocks[first + 1:last])
+
+        best = max(score(i, j) for i in range(len(blocks)) for j in range(i + 1, len(blocks) + 1))
+        found, texts = html._best_region(iter(blocks), weights)
+        assert found == pytest.approx(max(best, 0.0))
+        assert not texts or score(int(texts[0]), int(texts[-1]) + 1) == pytest.approx(best)
+
+
+def test_broken_markup_takes_linear_time():
+    """Unclosed tags and quotes of made-up pages, a megabyte each."""
+    for piece in ("<a ", "<a b='", "<a '>'", "<!x", "<p x=\"'>a</p>", "</a "):
+        start = time.process_time()
+        html.main_text(piece * (1_000_000 // len(piece)), {})
+        assert time.process_time() - start < 20, piece
+
+
 def test_main_text_of_a_page():
     assert html.main_text(PAGE, {}) == "A &amp; B\nFirst bold text line\n1 < 2\nLast one"
     for empty in (None, "", "<p>", "<script>x", "<nav>only a menu</nav>"):
