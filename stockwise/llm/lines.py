@@ -1,8 +1,9 @@
 """Line deduplication across documents, near copies included.
 
-Two lines within ``edits`` edits of each other share at least one of the
-``edits + 1`` segments that one of them is divided into, at almost the same
-place.  An index of segments, keyed by line length and segment number, is
+Lines may differ by a share of their length: one edit for every
+``chars_per_edit`` characters of the shorter line, up to ``edits``.  Two lines
+within k edits of each other share at least one of the k + 1 segments that
+the shorter one is divided into, at almost the same place.  An index of segments, keyed by line length and segment number, is
 probed with the few substrings that can match; candidate pairs are then
 checked by their banded edit distance.
 """
@@ -15,37 +16,52 @@ from pyspark.sql import functions as F
 from stockwise.llm.tables import bind, written
 from stockwise.sources.broadcast import bounded_broadcast
 
-#: Edits within which lines count as copies, and the shortest line for which they do.
+#: Most edits within which lines count as copies, and the characters that each edit takes.
 EDITS = 2
-LEAST_CHARS = 30
+CHARS_PER_EDIT = 20
 #: Lines that may share a segment before their pairs are checked within the join.
 CROWD = 30
 
 
-def _places(edits: int) -> list[tuple[int, int, int]]:
-    """Where a line can share a segment with one up to ``edits`` shorter: by how much, which segment, its shift.
+def _allowed(length: Column, edits: int, chars_per_edit: int) -> Column:
+    """Edits within which a line counts as a copy of one with ``length`` characters."""
+    return F.least(F.lit(edits), F.floor(length / chars_per_edit).cast("int"))
 
-    With the i-th segment as the first that matches, at most i edits lie
-    before it and at most ``edits - i`` after it, which bounds its shift.
+
+def _is_near(a: str, b: str, edits: int, chars_per_edit: int) -> Column:
+    allowed = _allowed(F.least(F.length(a), F.length(b)), edits, chars_per_edit)
+    return F.levenshtein(a, b, edits).between(F.lit(0), allowed)
+
+
+def _places(edits: int) -> list[tuple[int, int, int, int]]:
+    """Where lines up to ``edits`` edits apart can share a segment.
+
+    Per number of edits k: by how much the other line is shorter, which of
+    its segments, and how far it is shifted.  With the i-th segment as the
+    first that matches, at most i edits lie before it and at most k - i after
+    it, which bounds its shift.
     """
     return [
-        (shorter, i, shift)
-        for shorter in range(edits + 1) for i in range(edits + 1)
-        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1)
+        (k, shorter, i, shift)
+        for k in range(1, edits + 1) for shorter in range(k + 1) for i in range(k + 1)
+        for shift in range(max(-i, shorter - (k - i)), min(i, shorter + (k - i)) + 1)
     ]
 
 
-def _segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
+def _segment_keys(
+    lines: DataFrame, places: list[tuple[int, int, int, int]], edits: int, chars_per_edit: int
+) -> DataFrame:
     """``id, line, key`` per line and place; the key hashes line length, segment number and characters."""
     sized = lines.select(
         "line", F.xxhash64("line").alias("id"), F.length("line").alias("n"), F.encode("line", "UTF-32").alias("wide")
     )
     numbered = sized.select("*", F.inline(F.array(*(
-        F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
-        for shorter, i, shift in places
+        F.struct(*(F.lit(value).alias(name) for name, value in zip(("k", "shorter", "i", "shift"), place)))
+        for place in places
     )))).withColumn("length", F.col("n") - F.col("shorter"))
-    first_longer = edits + 1 - F.col("length") % (edits + 1)  # from here on segments have one character more
-    size = F.expr(f"int(length div {edits + 1})")
+    numbered = numbered.filter(F.col("k") == _allowed(F.col("length"), edits, chars_per_edit))
+    first_longer = F.col("k") + 1 - F.col("length") % (F.col("k") + 1)  # from here on segments have one character more
+    size = F.expr("int(length div (k + 1))")
     start = F.col("i") * size + F.greatest(F.lit(0), F.col("i") - first_longer) + F.col("shift")
     size = size + F.when(F.col("i") >= first_longer, 1).otherwise(0)
     return (
@@ -54,41 +70,46 @@ def _segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], edits: i
     )
 
 
-def candidate_pairs(lines: DataFrame, edits: int, crowd: int = CROWD) -> DataFrame:
-    """Pairs ``a < b`` of line ids that share a segment closely enough to be within ``edits`` edits.
+def candidate_pairs(
+    lines: DataFrame, edits: int, chars_per_edit: int = CHARS_PER_EDIT, crowd: int = CROWD
+) -> DataFrame:
+    """Pairs ``a < b`` of line ids that share a segment closely enough to be near copies.
 
     Segments found more than ``crowd`` times, such as the common parts of a
-    template, bring the lines' text along, and only pairs within ``edits``
-    edits leave the join; other segments make at most ``crowd`` pairs per row.
+    template, bring the lines' text along, and only near copies
+    leave the join; other segments make at most ``crowd`` pairs per row.
     """
-    segments = [(0, i, 0) for i in range(edits + 1)]
+    segments = [(k, 0, i, 0) for k in range(1, edits + 1) for i in range(k + 1)]
     crowded = written(
-        _segment_keys(lines, segments, edits).groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > crowd)
+        _segment_keys(lines, segments, edits, chars_per_edit).groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > crowd)
         .select("key", F.lit(True).alias("crowded")),
         "crowded_segments",
     )
     distinct = lines.distinct()
 
-    def side(name: str, places: list[tuple[int, int, int]]) -> DataFrame:
-        return _segment_keys(distinct, places, edits).join(crowded, "key", "left").select(
+    def side(name: str, places: list[tuple[int, int, int, int]]) -> DataFrame:
+        return _segment_keys(distinct, places, edits, chars_per_edit).join(crowded, "key", "left").select(
             "key", F.col("id").alias(name), F.when(F.col("crowded"), F.col("line")).alias(f"line_{name}")
         )
 
-    close = F.col("line_a").isNull() | (F.levenshtein("line_a", "line_b", edits) >= 0)
+    close = F.col("line_a").isNull() | F.col("line_b").isNull() | _is_near("line_a", "line_b", edits, chars_per_edit)
     return (
         side("a", segments).join(side("b", _places(edits)), "key").filter((F.col("a") != F.col("b")) & close)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """Pairs ``a < b`` of line ids (``xxhash64`` of the line) whose lines differ by 1 to ``edits`` edits.
+def similar_lines(lines: DataFrame, edits: int = EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """Pairs ``a < b`` of line ids (``xxhash64`` of the line) whose lines are near copies.
 
-    ``lines`` has a ``line`` column and may repeat lines.  Those shorter than
-    ``least_chars`` have no near copies.
+    They differ by one edit for every ``chars_per_edit`` characters of the
+    shorter line and by ``edits`` at most.  ``lines`` has a ``line`` column
+    and may repeat lines.
     """
-    long_enough = lines.select("line").filter(F.length("line") >= max(least_chars, edits + 1))
-    candidates = written(candidate_pairs(long_enough, edits), "line_candidates")
+    if chars_per_edit < 2:
+        raise ValueError("a line needs more characters than edits: chars_per_edit must be 2 or more")
+    long_enough = lines.select("line").filter(F.length("line") >= chars_per_edit)  # others allow no edit
+    candidates = written(candidate_pairs(long_enough, edits, chars_per_edit), "line_candidates")
     ids = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = written(
         long_enough.withColumn("id", F.xxhash64("line")).join(bounded_broadcast(ids), "id").distinct(), "line_texts"
@@ -97,7 +118,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, least_chars: int = LEAST
         candidates
         .join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-        .filter(F.levenshtein("line_a", "line_b", edits) >= 0)
+        .filter(_is_near("line_a", "line_b", edits, chars_per_edit))
         .select("a", "b")
     )
 
@@ -114,17 +135,18 @@ def _lines(text: str) -> Column:
 
 
 def repeated_lines(
-    documents: DataFrame, text: str = "text", doc_id: str = "doc_id", edits: int = EDITS, least_chars: int = LEAST_CHARS
+    documents: DataFrame, text: str = "text", doc_id: str = "doc_id", edits: int = EDITS,
+    chars_per_edit: int = CHARS_PER_EDIT,
 ) -> DataFrame:
     """The lines every document should lose: ``doc_id``, ``copies`` and ``near_copies`` as arrays of line ids.
 
     Documents are read in order of their id, those with a null id last.  A
-    line is a copy if an earlier document has it, and a near copy if it is
-    within ``edits`` edits of a line that appeared earlier.  Documents that
+    line is a copy if an earlier document has it, and a near copy if
+    ``similar_lines`` pairs it with a line that appeared earlier.  Documents that
     lose nothing are left out.
     """
     split = documents.select(_place(doc_id).alias("_place"), _lines(text).alias("_lines"))
-    pairs = similar_lines(split.select(F.explode("_lines").alias("line")), edits, least_chars)
+    pairs = similar_lines(split.select(F.explode("_lines").alias("line")), edits, chars_per_edit)
     numbered = split.select("_place", F.explode(F.transform("_lines", lambda line: F.xxhash64(line))).alias("id"))
     firsts = written(
         numbered.groupBy("id").agg(F.min("_place").alias("first"), F.count("*").alias("n_documents")), "first_lines"

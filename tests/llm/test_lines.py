@@ -33,15 +33,15 @@ def edited(line, rng, edits):
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_similar_lines_equal_brute_force(spark, edits):
     rng = random.Random(edits)
-    lines = ["".join(rng.choice("abcdeé ") for _ in range(rng.randint(8, 22))) for _ in range(40)]
+    lines = ["".join(rng.choice("abcdeé ") for _ in range(rng.randint(3, 22))) for _ in range(40)]
     lines += [edited(rng.choice(lines), rng, rng.randint(1, edits + 1)) for _ in range(120)]
     lines = sorted(set(lines))
     table = spark.createDataFrame([(line,) for line in lines + lines[:5]], "line string")
     ids = {r.id: r.line for r in table.select("line", F.xxhash64("line").alias("id")).collect()}
-    found = {frozenset((ids[r.a], ids[r.b])) for r in similar_lines(table, edits, least_chars=8).collect()}
+    found = {frozenset((ids[r.a], ids[r.b])) for r in similar_lines(table, edits, chars_per_edit=5).collect()}
     wanted = {
         frozenset((a, b)) for i, a in enumerate(lines) for b in lines[i + 1:]
-        if len(a) >= 8 and len(b) >= 8 and edit_distance(a, b) <= edits
+        if edit_distance(a, b) <= min(edits, min(len(a), len(b)) // 5)
     }
     assert found == wanted and wanted
 
@@ -50,7 +50,19 @@ def test_crowded_segments_make_only_similar_pairs(spark):
     lines = [f"the common beginning of a template {n:04d}" for n in range(0, 400, 7)]
     table = spark.createDataFrame([(line,) for line in lines], "line string")
     wanted = sum(edit_distance(a[-4:], b[-4:]) <= 2 for i, a in enumerate(lines) for b in lines[i + 1:])
-    assert candidate_pairs(table, edits=2, crowd=5).count() == wanted
+    assert candidate_pairs(table, edits=2, chars_per_edit=10, crowd=5).count() == wanted
+
+
+def test_short_lines_differ_by_fewer_edits(spark):
+    """Figures in made-up report lines are no typing errors; one letter in a short line may be."""
+    lines = [
+        "Total revenue for the year 2023: 10", "Total revenue for the year 2024: 11",
+        "Read the whole article here", "Read the whole articel here", "Read the whole articl here",
+        "Chapter 1", "Chapter 2",
+    ]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    texts = [r.text for r in remove_lines(documents, repeated_lines(documents)).orderBy("doc_id").collect()]
+    assert texts == [*lines[:4], "", *lines[5:]]
 
 
 def test_earlier_lines_stay_and_copies_go(spark):
