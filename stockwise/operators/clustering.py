@@ -1,24 +1,31 @@
 """Demand segmentation: K-Means, quality indices, profiles and projection.
 
 K-Means runs k-means++ seeding and Lloyd iterations for all restarts at
-once, one distributed aggregation per step, and keeps the restart with
-the lowest within-cluster sum of squares.  Only centroids and per-cluster
-sums reach the driver.  PCA uses MLlib.
+once, one distributed pass per step, and keeps the restart with the lowest
+within-cluster sum of squares.  Tasks compute distances block by block as
+matrix products; only centroids and per-cluster sums reach the driver.  PCA uses MLlib.
 """
 
 from __future__ import annotations
 
 import json
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockwise.functions import first_match, rint_round
 
+# Functions of this module travel to executors with their code, so a cluster
+# needs no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sqdist(cols: list[str], center) -> F.Column:
     expr = None
@@ -74,103 +81,148 @@ def _lit_centres(centers: list[np.ndarray]) -> F.Column:
     return F.from_json(F.lit(text), "array<array<array<double>>>")
 
 
+def _sqdist_matrix(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows of ``x`` to all rows of ``y``.
+
+    One matrix product gives |x|^2 + |y|^2 - 2xy.  Pairs so close that
+    rounding would show are then computed from their differences, so equal
+    points are exactly 0 apart.
+    """
+    xx, yy = np.einsum("ij,ij->i", x, x), np.einsum("ij,ij->i", y, y)
+    ones = np.ones((len(x), 1)), np.ones((len(y), 1))
+    out = np.hstack([x, xx[:, None], ones[0]]) @ np.hstack([-2.0 * y, ones[1], yy[:, None]]).T
+    i, j = np.divmod(np.flatnonzero(out < 1e-6 * (xx.max(initial=0.0) + yy.max(initial=0.0))), max(1, len(y)))
+    if len(i):
+        diff = x[i] - y[j]
+        out[i, j] = np.einsum("ij,ij->i", diff, diff)
+    return out
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[np.ndarray]:
+    """The columns of Arrow batches as arrays small enough to stay in the processor's cache."""
+    for batch in batches:
+        values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        for start in range(0, len(values), rows):
+            yield values[start : start + rows]
+
+
+def _few_tasks(df: DataFrame) -> DataFrame:
+    """At most one partition per core, so that little comes back from each of many short passes."""
+    return df.coalesce(max(1, df.sparkSession.sparkContext.defaultParallelism))
+
+
+def _farthest_drawn(chosen: np.ndarray, d: int):
+    """Per task and restart, the row with the largest sampling key; ``chosen`` has the centres of each restart."""
+    restarts, step = chosen.shape[:2]
+
+    def draw(batches):
+        best, rows = np.full(restarts, -np.inf), np.zeros((restarts, d))
+        for block in _blocks(batches):
+            x, key = block[:, :d], block[:, d:]
+            if step:
+                d2 = _sqdist_matrix(x, chosen.reshape(-1, d)).reshape(len(x), restarts, step).min(axis=2)
+                key = np.divide(np.log(key), d2, out=np.full(d2.shape, -np.inf), where=d2 > 0)
+            top = key.argmax(axis=0)
+            high = key[top, np.arange(restarts)]
+            better = high > best
+            best[better], rows[better] = high[better], x[top[better]]
+        found = np.flatnonzero(best > -np.inf)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int32()), pa.array(best[found]), pa.array(rows[found].tolist(), pa.list_(pa.float64()))],
+            names=["r", "key", "x"],
+        )
+
+    return draw
+
+
 def _seed_plus_plus(df: DataFrame, cols: list[str], k: int, restarts: int, seed: int) -> list[np.ndarray]:
-    """k-means++ seeding for all restarts at once: one aggregation per centre.
+    """k-means++ seeding for all restarts at once: one pass per centre.
 
     The first centre is drawn uniformly and each next one with probability
     proportional to the squared distance to the nearest chosen centre,
     using the exponential-key form of weighted sampling (the row with the
-    largest ``log(u) / d2`` wins), so each step is one ``max_by`` per
-    restart over rows expanded by restart.
+    largest ``log(u) / d2`` wins), so each task returns one row per restart.
     """
-    base = df.select("item_id", _vec(cols).alias("x"))
-    chosen: list[list[np.ndarray]] = [[] for _ in range(restarts)]
+    chosen = np.empty((restarts, 0, len(cols)))
     for step in range(k):
-        keys = []
-        if step == 0:
-            for r in range(restarts):
-                keys.append(F.struct(F.lit(r).alias("r"), _uniform(seed, r, 0).alias("key")))
-            expanded = base.select("x", F.inline(F.array(*keys)))
-        else:
-            cents = _lit_centres([np.vstack(c) for c in chosen])
-            for r in range(restarts):
-                keys.append(F.struct(F.lit(r).alias("r"), _uniform(seed, r, step).alias("u")))
-            expanded = base.select("x", F.inline(F.array(*keys))).select(
-                "x", "r",
-                F.when(
-                    _nearest(F.col("x"), F.element_at(cents, F.col("r") + 1))["d2"] > 0,
-                    F.log("u") / _nearest(F.col("x"), F.element_at(cents, F.col("r") + 1))["d2"],
-                ).alias("key"),
-            )
-        picks = expanded.groupBy("r").agg(F.max_by("x", "key").alias("p")).collect()
-        got = {row["r"]: row["p"] for row in picks}
-        for r in range(restarts):
-            pick = got.get(r)
-            if pick is None:
-                # Every point coincides with a chosen centre: repeat the last one.
-                chosen[r].append(chosen[r][-1])
-            else:
-                chosen[r].append(np.array(list(pick), dtype=float))
-    return [np.vstack(c) for c in chosen]
-
-
-def _farthest(points: DataFrame, centers: np.ndarray, n: int) -> list[list[float]]:
+        draws = df.select(
+            *(F.col(c).cast("double") for c in cols), *(_uniform(seed, r, step).alias(f"_u{r}") for r in range(restarts))
+        )
+        picks = draws.mapInArrow(_farthest_drawn(chosen, len(cols)), "r int, key double, x array<double>").collect()
+        best = {row.r: row.x for row in sorted(picks, key=lambda row: (row.key, row.x))}
+        # A restart without a pick has a centre on every point: repeat its last one.
+        added = [best[r] if r in best else chosen[r, -1] for r in range(restarts)]
+        chosen = np.concatenate([chosen, np.array(added, dtype=float)[:, None]], axis=1)
+    return list(chosen)
+
+
+def _farthest(points: DataFrame, cols: list[str], centers: np.ndarray, n: int) -> list[list[float]]:
     """Up to ``n`` different points farthest from their nearest centre, none of which is a centre itself."""
-    far = points.select("x", _nearest(F.col("x"), _lit_centres([centers])[0])["d2"].alias("d2")).filter("d2 > 0")
+    x = _vec(cols).alias("x")
+    far = points.select(x).select("x", _nearest(F.col("x"), _lit_centres([centers])[0])["d2"].alias("d2")).filter("d2 > 0")
     return [list(row.x) for row in far.distinct().orderBy(F.desc("d2"), "x").limit(n).collect()]
 
 
+def _cluster_sums(centers: list[np.ndarray]):
+    """Per task: the number and sum of the rows nearest to each centre, and each run's sum of squared distances."""
+    every = np.vstack(centers)
+    d = every.shape[1]
+    starts = np.cumsum([0, *map(len, centers)])
+
+    def add_up(batches):
+        total, inertia = np.zeros((len(every), d + 1)), np.zeros(len(centers))
+        for x in _blocks(batches):
+            d2 = _sqdist_matrix(every, x)
+            member = np.empty(d2.shape, dtype=bool)
+            for run, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+                low = d2[a:b].min(axis=0)
+                inertia[run] += low.sum()
+                np.equal(d2[a:b], low, out=member[a:b])
+                if np.count_nonzero(member[a:b]) != len(x):  # equally near centres: the first one counts
+                    member[a:b] = np.arange(b - a)[:, None] == d2[a:b].argmin(axis=0)
+            total += member.astype(float) @ np.hstack([np.ones((len(x), 1)), x])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([total.tobytes()], pa.binary()), pa.array([inertia.tobytes()], pa.binary())], names=["sums", "inertia"]
+        )
+
+    return add_up
+
+
 def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_iter: int):
-    """Lloyd iterations for many runs together: one aggregation per iteration.
-
-    Rows are expanded by run with their nearest centre (array higher-order
-    functions keep the expression size independent of k and the number of
-    features), then summed per (run, cluster).  A run that has converged
-    is frozen and leaves the expansion, so late iterations only carry the
-    runs still moving.  A centre that lost all its points moves to a point far
-    from every centre, so no cluster stays empty unless points are too few.
+    """Lloyd iterations for many runs together: one pass over the points per iteration.
+
+    Each task adds up its points per run and cluster and returns only these
+    sums.  A run that has converged is frozen and leaves the passes, so late
+    iterations only carry the runs still moving.  A centre that lost all its
+    points moves to a point far from every centre, so no cluster stays empty
+    unless points are too few.
     """
     d = len(cols)
     centers = [c.copy() for c in centers]
     inertia: list[float | None] = [None] * len(centers)
     active = list(range(len(centers)))
-    base = df.select(_vec(cols).alias("x")).persist()
+    base = _few_tasks(df.select(*(F.col(c).cast("double") for c in cols))).persist()
     for _ in range(max_iter + 1):
         if not active:
             break
-        cents = _lit_centres([centers[i] for i in active])
-        best = F.transform(cents, lambda cr, r: F.struct(r.alias("r"), _nearest(F.col("x"), cr).alias("b")))
-        sums = (
-            base.select("x", F.inline(best))
-            .select("r", F.col("b.c").alias("c"), F.col("b.d2").alias("d2"), "x")
-            .groupBy("r", "c")
-            .agg(
-                F.count(F.lit(1)).alias("n"), F.sum("d2").alias("w"),
-                *[F.sum(F.col("x")[j]).alias(f"s{j}") for j in range(d)],
-            )
-            .collect()
-        )
-        moved = {i: centers[i].copy() for i in active}
-        w = {i: 0.0 for i in active}
-        filled: dict[int, set[int]] = {i: set() for i in active}
-        for row in sums:
-            i = active[row["r"]]
-            w[i] += row["w"]
-            moved[i][row["c"]] = [row[f"s{j}"] / row["n"] for j in range(d)]
-            filled[i].add(row["c"])
-        for i in active:
-            empty = sorted(set(range(len(centers[i]))) - filled[i])
-            if empty:
-                for c, point in zip(empty, _farthest(base, centers[i], len(empty))):
-                    moved[i][c] = point
-        still = []
-        for i in active:
-            inertia[i] = w[i]
+        parts = base.mapInArrow(_cluster_sums([centers[i] for i in active]), "sums binary, inertia binary").collect()
+        sums = np.sum([np.frombuffer(row.sums).reshape(-1, d + 1) for row in parts], axis=0)
+        within = np.sum([np.frombuffer(row.inertia) for row in parts], axis=0)
+        still, start = [], 0
+        for i, w in zip(active, within):
+            n, total = np.split(sums[start : start + len(centers[i])], [1], axis=1)
+            start += len(centers[i])
+            moved = np.where(n > 0, total / np.maximum(n, 1), centers[i])
+            empty = np.flatnonzero(n[:, 0] == 0)
+            if len(empty):
+                for c, point in zip(empty, _farthest(base, cols, centers[i], len(empty))):
+                    moved[c] = point
+            inertia[i] = float(w)
             # Sums may be combined in a different order between iterations, so
             # "unchanged" allows for the last bits of floating-point noise.
-            if float(np.max(np.abs(moved[i] - centers[i]))) > 1e-10:
+            if float(np.max(np.abs(moved - centers[i]))) > 1e-10:
                 still.append(i)
-            centers[i] = moved[i]
+            centers[i] = moved
         active = still
     base.unpersist()
     if active:
@@ -180,7 +232,7 @@ def _lloyd_all(df: DataFrame, cols: list[str], centers: list[np.ndarray], max_it
 
 def fit_kmeans_many(
     df: DataFrame, cols: list[str], ks: list[int], restarts: int = 10, seed: int = 42,
-    max_iter: int = 300,
+    max_iter: int = 3000,
 ) -> dict[int, np.ndarray]:
     """Best-of-``restarts`` K-Means centroids for several k at once.
 
@@ -188,7 +240,7 @@ def fit_kmeans_many(
     numbers that depend only on the restart and the step, so the seeds for
     a smaller k are a prefix of those for the largest k: one seeding pass
     serves every k.  All (k, restart) runs then advance together, one
-    distributed aggregation per Lloyd iteration, and MLlib's estimator
+    distributed pass per Lloyd iteration, and MLlib's estimator
     (one start per job sequence, no restarts) is not needed.  Results do
     not depend on partitioning or row order, and the same k and seed give
     the same centroids whether fitted alone or in a sweep.  Each winner is
@@ -197,10 +249,11 @@ def fit_kmeans_many(
     """
     if not ks:
         return {}
-    data = df.select("item_id", *cols)
+    data = _few_tasks(df.select("item_id", *cols)).persist()
     seeds = _seed_plus_plus(data, cols, max(ks), restarts, seed)
     runs = [(k, r) for k in ks for r in range(restarts)]
     centers, inertia = _lloyd_all(data, cols, [seeds[r][:k] for k, r in runs], max_iter)
+    data.unpersist()
     out = {}
     for k in ks:
         idx = [i for i, (kk, _) in enumerate(runs) if kk == k]
@@ -212,7 +265,7 @@ def fit_kmeans_many(
 
 def fit_kmeans(
     df: DataFrame, cols: list[str], k: int, restarts: int = 10, seed: int = 42,
-    max_iter: int = 300,
+    max_iter: int = 3000,
 ) -> np.ndarray:
     """Centroids of the best of ``restarts`` k-means++ / Lloyd runs for one k."""
     return fit_kmeans_many(df, cols, [k], restarts, seed, max_iter)[k]
@@ -252,72 +305,63 @@ def inertia_and_indices(labeled: DataFrame, cols: list[str], centers: np.ndarray
     return {"inertia": w, "calinski_harabasz": ch, "davies_bouldin": db, "n": n, "k": k}
 
 
-_SIL_SCHEMA = T.StructType(
-    [
-        T.StructField("item_id", T.StringType()),
-        T.StructField("other", T.IntegerType()),
-        T.StructField("dist_sum", T.DoubleType()),
-        T.StructField("members", T.LongType()),
-    ]
-)
+_SIL_SCHEMA = "item_id string, labels string, other int, dist_sum double, members long"
 
 
-def _tile_distances(cols: list[str]):
+def _tile_distances(cols: list[str], labels: list[str]):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]
         if left.empty or right.empty:
-            return pd.DataFrame(columns=["item_id", "other", "dist_sum", "members"])
-        rx = right[cols].to_numpy(dtype=float)
-        rl = right["cluster"].to_numpy()
-        labels = np.unique(rl)
-        onehot = (rl[:, None] == labels[None, :]).astype(float)
-        counts = onehot.sum(axis=0)
-        lx = left[cols].to_numpy(dtype=float)
-        out = []
-        # Exact differences (not the |a|^2 + |b|^2 - 2ab shortcut) keep
-        # self-distances at exactly 0; blocks bound the temporary array.
-        step = max(1, 4_000_000 // max(1, len(rx) * len(cols)))
-        for s in range(0, len(lx), step):
-            block = lx[s : s + step]
-            diff = block[:, None, :] - rx[None, :, :]
-            d = np.sqrt((diff * diff).sum(axis=2))
-            sums = d @ onehot
-            ids = left["item_id"].to_numpy()[s : s + step]
-            out.append(
-                pd.DataFrame(
-                    {
-                        "item_id": np.repeat(ids, len(labels)),
-                        "other": np.tile(labels, len(ids)).astype("int32"),
-                        "dist_sum": sums.reshape(-1),
-                        "members": np.tile(counts, len(ids)).astype("int64"),
-                    }
-                )
-            )
-        return pd.concat(out, ignore_index=True)
+            return pd.DataFrame(columns=["item_id", "labels", "other", "dist_sum", "members"])
+        found = [(name, other) for name in labels for other in np.unique(right[name])]
+        member = np.column_stack([right[name] == other for name, other in found]).astype(float)
+        lx, rx = left[cols].to_numpy(dtype=float), right[cols].to_numpy(dtype=float)
+        sums = np.zeros((len(lx), len(found)))
+        # Small blocks stay in the processor's cache.
+        for s in range(0, len(lx), 128):
+            for t in range(0, len(rx), 1024):
+                d = _sqdist_matrix(lx[s : s + 128], rx[t : t + 1024])
+                sums[s : s + 128] += np.sqrt(d, out=d) @ member[t : t + 1024]
+        return pd.DataFrame(
+            {
+                "item_id": np.repeat(left["item_id"].to_numpy(), len(found)),
+                "labels": np.tile([name for name, _ in found], len(lx)),
+                "other": np.tile([other for _, other in found], len(lx)).astype("int32"),
+                "dist_sum": sums.reshape(-1),
+                "members": np.tile(member.sum(axis=0), len(lx)).astype("int64"),
+            }
+        )
 
     return fn
 
 
 def silhouette(labeled: DataFrame, cols: list[str], sample: DataFrame | None = None,
-               tile_rows: int = 20_000) -> DataFrame:
-    """Mean Euclidean silhouette.
-
-    Distances are computed exactly, tile by tile: points are hashed into B
-    blocks, block pair (i, j) receives the "left" points of block i and
-    the "right" points of block j, and each tile emits per left point and
-    per right cluster only the sum of distances and the member count.
-    No pair is materialised as a row and no tile holds more than about
-    ``tile_rows`` points per side; a point is copied once per ``tile_rows``
-    others, so large tiles keep the shuffle small.  With ``sample`` the left side is a
-    subset of the items (an estimate); otherwise every item is scored.
+               tile_rows: int = 100_000) -> DataFrame:
+    """Mean Euclidean silhouette: ``s`` of every item, or of those in ``sample`` (an estimate)."""
+    return silhouettes(labeled, cols, ["cluster"], sample, tile_rows).select("item_id", "s")
+
+
+def silhouettes(labeled: DataFrame, cols: list[str], labels: list[str], sample: DataFrame | None = None,
+                tile_rows: int = 100_000) -> DataFrame:
+    """Euclidean silhouettes of the same points under several labellings, one column each.
+
+    Distances are computed exactly, tile by tile, and once for all
+    labellings: points are hashed into blocks, block pair (i, j) receives the
+    "left" points of block i and the "right" points of block j, and each tile
+    emits per left point and per right cluster only the sum of distances and
+    the member count.  No pair is materialised as a row and no tile holds more
+    than about ``tile_rows`` points per side.  Left blocks are smaller where
+    that gives every core some.  With ``sample`` the left side is a subset of
+    the items; otherwise every item is scored.
     """
-    base = labeled.select("item_id", "cluster", *cols)
+    base = labeled.select("item_id", *labels, *cols)
     left = base if sample is None else base.join(sample.select("item_id"), "item_id", "left_semi")
     n_right = base.count()
     n_left = n_right if sample is None else left.count()
     b_right = max(1, int(np.ceil(n_right / tile_rows)))
-    b_left = max(1, int(np.ceil(n_left / tile_rows)))
+    cores = labeled.sparkSession.sparkContext.defaultParallelism
+    b_left = max(1, int(np.ceil(n_left / tile_rows)), min(3 * cores, n_left // 500))
 
     def blk(nb):
         return F.pmod(F.xxhash64("item_id"), F.lit(nb)).cast("int")
@@ -329,15 +373,17 @@ def silhouette(labeled: DataFrame, cols: list[str], sample: DataFrame | None = N
     rcopies = base.select(
         "*", F.lit(1).alias("side"), blk(b_right).alias("bj"),
         F.explode(F.sequence(F.lit(0), F.lit(b_left - 1))).alias("bi"),
-    )
+    ).withColumn("item_id", F.lit(None).cast("string"))
     tiles = lcopies.unionByName(rcopies)
-    sums = tiles.groupBy("bi", "bj").applyInPandas(_tile_distances(cols), _SIL_SCHEMA)
-    per = sums.groupBy("item_id", "other").agg(
+    sums = tiles.groupBy("bi", "bj").applyInPandas(_tile_distances(cols, labels), _SIL_SCHEMA)
+    per = sums.groupBy("item_id", "labels", "other").agg(
         F.sum("dist_sum").alias("dist_sum"), F.sum("members").alias("members")
     )
-    own = left.select("item_id", F.col("cluster").alias("own"))
-    j = per.join(own, "item_id")
-    scored = j.groupBy("item_id").agg(
+    own = left.select(
+        "item_id", F.inline(F.array(*(F.struct(F.lit(c).alias("labels"), F.col(c).alias("own")) for c in labels)))
+    )
+    j = per.join(own, ["item_id", "labels"])
+    scored = j.groupBy("item_id", "labels").agg(
         F.max(
             F.when(
                 (F.col("other") == F.col("own")) & (F.col("members") > 1),
@@ -352,7 +398,7 @@ def silhouette(labeled: DataFrame, cols: list[str], sample: DataFrame | None = N
         .when((F.col("a") == 0) & (F.col("b") == 0), F.lit(0.0))
         .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b")))
     )
-    return scored.select("item_id", s.alias("s"))
+    return scored.select("item_id", "labels", s.alias("s"))
 
 
 def relative_profile(labeled: DataFrame, cols: list[str]) -> DataFrame:
