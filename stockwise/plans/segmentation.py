@@ -87,13 +87,20 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     r = plan_run(spark, data_dir)
     labels = r.store("snapshots", "kmeans_sweep_labels")
     snapshots.write_snapshot(kmeans_sweep_labels(spark, data_dir), labels, r.cfg.as_of)
+    labeled = r.scaled
+    for k, centers in r.sweep_centers.items():
+        labeled = cl.assign_nearest(labeled, COLS, centers).withColumnsRenamed(
+            {"cluster": f"cluster_{k}", "distance": f"distance_{k}"}
+        )
+    labeled = labeled.persist()
+    by_label = cl.silhouettes(labeled, COLS, [f"cluster_{k}" for k in r.sweep_centers]) if r.sweep_centers else None
+    means = {row.labels: row.s for row in by_label.groupBy("labels").agg(F.avg("s").alias("s")).collect()} if by_label else {}
     rows = []
     for k, centers in r.sweep_centers.items():
-        labeled = cl.assign_nearest(r.scaled, COLS, centers).persist()
-        idx = cl.inertia_and_indices(labeled, COLS, centers)
-        sil = cl.silhouette(labeled, COLS).agg(F.avg("s")).first()[0]
-        rows.append((k, idx["inertia"], sil, idx["calinski_harabasz"], idx["davies_bouldin"]))
-        labeled.unpersist()
+        one = labeled.select(*COLS, F.col(f"cluster_{k}").alias("cluster"), F.col(f"distance_{k}").alias("distance"))
+        idx = cl.inertia_and_indices(one, COLS, centers)
+        rows.append((k, idx["inertia"], means[f"cluster_{k}"], idx["calinski_harabasz"], idx["davies_bouldin"]))
+    labeled.unpersist()
     df = spark.createDataFrame(
         rows, "k int, inertia double, silhouette double, calinski_harabasz double, davies_bouldin double"
     )
