@@ -117,6 +117,13 @@ def sales_ledger(
     headers: DataFrame, lines: DataFrame, salespeople: DataFrame, cfg: PlanConfig
 ) -> DataFrame:
     """Signed sales ledger: one row per kept invoice or credit-note line."""
+    return sales_lines(headers, lines, salespeople, cfg).drop("doc_id")
+
+
+def sales_lines(
+    headers: DataFrame, lines: DataFrame, salespeople: DataFrame, cfg: PlanConfig
+) -> DataFrame:
+    """The sales ledger with ``doc_id``, by which its rows are already dealt out."""
     docs = sales_documents(headers, cfg).select(
         *DOC_KEY, "doc_date", "customer_id", "customer_name", "salesperson_id"
     )
@@ -128,6 +135,7 @@ def sales_ledger(
         .join(docs, DOC_KEY)
         .join(staff, "salesperson_id", "left")
         .select(
+            "doc_id",
             F.concat_ws("-", "doc_kind", F.col("doc_id").cast("string")).alias("doc_uid"),
             "line_no",
             clean_key("item_id").alias("item_id"),
@@ -169,13 +177,15 @@ def item_documents(ledger: DataFrame, party_cols: list[str]) -> DataFrame:
     """One row per item and document with the net quantity and line count.
 
     Document attributes are functionally dependent on ``doc_uid`` and are
-    carried as grouping keys.  This is the shared pre-aggregate behind all
-    per-item sales and purchase statistics.
+    carried as grouping keys.  Lines that come with their ``doc_id`` are
+    grouped where they are, without another shuffle.  This is the shared
+    pre-aggregate behind all per-item sales and purchase statistics.
     """
     keys = ["item_id", "doc_uid", "doc_kind", "doc_date", *party_cols]
-    return ledger.groupBy(*keys).agg(
+    dealt_by = [c for c in ledger.columns if c == "doc_id"]
+    return ledger.groupBy(*keys, *dealt_by).agg(
         F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines")
-    )
+    ).drop(*dealt_by)
 
 
 SALES_PARTIES = ["customer_id", "customer_name", "salesperson_id", "salesperson"]

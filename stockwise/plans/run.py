@@ -106,7 +106,10 @@ class PlanRun:
 
     @stage
     def sales_item_docs(self) -> DataFrame:
-        return self._keep(lg.item_documents(self.sales_ledger, lg.SALES_PARTIES), "sales_item_docs")
+        lines = lg.sales_lines(
+            self.src.billing_headers, self.src.billing_lines, self.src.salespeople, self.cfg
+        )
+        return self._keep(lg.item_documents(lines, lg.SALES_PARTIES), "sales_item_docs")
 
     @stage
     def purchase_ledger(self) -> DataFrame:
@@ -131,7 +134,7 @@ class PlanRun:
 
     @stage
     def top_salespeople(self) -> DataFrame:
-        return lg.top_salespeople(self.salesperson_ranking)
+        return self._keep(lg.top_salespeople(self.salesperson_ranking), "top_salespeople")
 
     @stage
     def customer_ranking(self) -> DataFrame:
@@ -139,7 +142,7 @@ class PlanRun:
 
     @stage
     def top_customers(self) -> DataFrame:
-        return lg.top_customers(self.customer_ranking)
+        return self._keep(lg.top_customers(self.customer_ranking), "top_customers")
 
     @stage
     def purchase_order_stats(self) -> DataFrame:
