@@ -134,7 +134,7 @@ class PlanRun:
 
     @stage
     def top_salespeople(self) -> DataFrame:
-        return self._keep(lg.top_salespeople(self.salesperson_ranking), "top_salespeople")
+        return lg.top_salespeople(self.salesperson_ranking)
 
     @stage
     def customer_ranking(self) -> DataFrame:
@@ -142,7 +142,7 @@ class PlanRun:
 
     @stage
     def top_customers(self) -> DataFrame:
-        return self._keep(lg.top_customers(self.customer_ranking), "top_customers")
+        return lg.top_customers(self.customer_ranking)
 
     @stage
     def purchase_order_stats(self) -> DataFrame:
@@ -173,11 +173,11 @@ class PlanRun:
                 self.active_stocked_items,
                 self.stock_rollup,
                 self.purchase_order_stats,
-                self.top_salespeople,
+                self._keep(self.top_salespeople, "top_salespeople"),
                 self.lead_time_stats,
                 self.sales_metrics,
                 self.purchase_metrics,
-                self.top_customers,
+                self._keep(self.top_customers, "top_customers"),
                 self.price_list_pivot,
             ),
             "item_master",
