@@ -34,7 +34,7 @@ from stockwise.operators import policy as pol
 from stockwise.operators import preprocessing as pre
 from stockwise.operators import series as ser
 from stockwise.sources import storage
-from stockwise.sources.tables import Sources
+from stockwise.sources.tables import SCHEMAS, Sources, table_path
 
 _LOCK = threading.Lock()
 _RUNS: dict[tuple, "PlanRun"] = {}
@@ -71,6 +71,11 @@ class PlanRun:
         digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
         return f"{path.rsplit('/', 1)[-1]}-{digest}"
 
+    @functools.cached_property
+    def extract_bytes(self) -> int:
+        """Size of the extract's source tables."""
+        return sum(storage.size(self.spark, table_path(self.data_dir, name)) for name in SCHEMAS)
+
     def store(self, *parts: str) -> str:
         """Location of a written table (snapshot, published version, export) of this extract."""
         return storage.work_path(self.spark, "extracts", self.extract_key, *parts)
@@ -82,7 +87,8 @@ class PlanRun:
                 self.spark, "runs", f"{self.cfg.as_of}-{uuid.uuid4().hex[:12]}"
             )
         path = f"{self._workdir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        with storage.small_tasks(self.spark, self.extract_bytes):
+            df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def discard(self) -> None:
