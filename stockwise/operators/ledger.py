@@ -19,6 +19,7 @@ from stockwise.sources.broadcast import bounded_broadcast
 
 DOC_KEY = ["doc_kind", "doc_id"]
 NO_SALESPERSON = "Sin vendedor"
+SALES_PARTIES = ["customer_id", "customer_name", "salesperson_id", "salesperson"]
 
 
 def row_fingerprint(df: DataFrame, cols: list[str] | None = None):
@@ -113,43 +114,58 @@ def reconcile_documents(headers: DataFrame, lines: DataFrame, cfg: PlanConfig) -
     return monthly.unionByName(orphans)
 
 
-def sales_ledger(
-    headers: DataFrame, lines: DataFrame, salespeople: DataFrame, cfg: PlanConfig
-) -> DataFrame:
-    """Signed sales ledger: one row per kept invoice or credit-note line."""
-    return sales_lines(headers, lines, salespeople, cfg).drop("doc_id")
+def _sold_documents(headers: DataFrame, salespeople: DataFrame, cfg: PlanConfig) -> DataFrame:
+    """Documents whose lines count, with what the ledger shows of them."""
+    staff = bounded_broadcast(
+        salespeople.select("salesperson_id", strip_ws("salesperson").alias("sp_name"))
+    )
+    return sales_documents(headers, cfg).join(staff, "salesperson_id", "left").select(
+        *DOC_KEY,
+        F.concat_ws("-", "doc_kind", F.col("doc_id").cast("string")).alias("doc_uid"),
+        "doc_date",
+        "customer_id",
+        "customer_name",
+        "salesperson_id",
+        F.coalesce("sp_name", F.lit(NO_SALESPERSON)).alias("salesperson"),
+    )
 
 
-def sales_lines(
+def sales_ledger(
     headers: DataFrame, lines: DataFrame, salespeople: DataFrame, cfg: PlanConfig
 ) -> DataFrame:
-    """The sales ledger with ``doc_id``, by which its rows are already dealt out."""
-    docs = sales_documents(headers, cfg).select(
-        *DOC_KEY, "doc_date", "customer_id", "customer_name", "salesperson_id"
-    )
-    staff = bounded_broadcast(
-        salespeople.select("salesperson_id", strip_ws("salesperson").alias("sp_name"))
-    )
+    """Signed sales ledger: one row per kept invoice or credit-note line."""
     return (
         distinct_lines(lines)
-        .join(docs, DOC_KEY)
-        .join(staff, "salesperson_id", "left")
+        .join(_sold_documents(headers, salespeople, cfg), DOC_KEY)
         .select(
-            "doc_id",
-            F.concat_ws("-", "doc_kind", F.col("doc_id").cast("string")).alias("doc_uid"),
+            "doc_uid",
             "line_no",
             clean_key("item_id").alias("item_id"),
             "doc_kind",
             "doc_date",
             signed_quantity().alias("qty"),
-            "customer_id",
-            "customer_name",
-            "salesperson_id",
-            F.coalesce("sp_name", F.lit(NO_SALESPERSON)).alias("salesperson"),
+            *SALES_PARTIES,
         )
     )
 
 
+def sales_item_documents(
+    headers: DataFrame, lines: DataFrame, salespeople: DataFrame, cfg: PlanConfig
+) -> DataFrame:
+    """``item_documents`` of the sales ledger.
+
+    Lines are added up per document and item before they meet the headers,
+    so names and dates are no part of the grouping and every step uses the
+    one shuffle by document.
+    """
+    per_item = distinct_lines(lines).groupBy(*DOC_KEY, clean_key("item_id").alias("item_id")).agg(
+        F.sum(signed_quantity()).alias("qty"), F.count(F.lit(1)).alias("lines")
+    )
+    return per_item.join(_sold_documents(headers, salespeople, cfg), DOC_KEY).select(
+        "item_id", "doc_uid", "doc_kind", "doc_date", *SALES_PARTIES, "qty", "lines"
+    )
+
+
 def purchase_ledger(headers: DataFrame, lines: DataFrame, cfg: PlanConfig) -> DataFrame:
     """Signed purchase ledger from supplier invoices and credit notes."""
     docs = headers.filter(
@@ -177,18 +193,15 @@ def item_documents(ledger: DataFrame, party_cols: list[str]) -> DataFrame:
     """One row per item and document with the net quantity and line count.
 
     Document attributes are functionally dependent on ``doc_uid`` and are
-    carried as grouping keys.  Lines that come with their ``doc_id`` are
-    grouped where they are, without another shuffle.  This is the shared
-    pre-aggregate behind all per-item sales and purchase statistics.
+    carried as grouping keys.  This is the shared pre-aggregate behind all
+    per-item sales and purchase statistics.
     """
     keys = ["item_id", "doc_uid", "doc_kind", "doc_date", *party_cols]
-    dealt_by = [c for c in ledger.columns if c == "doc_id"]
-    return ledger.groupBy(*keys, *dealt_by).agg(
+    return ledger.groupBy(*keys).agg(
         F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines")
-    ).drop(*dealt_by)
+    )
 
 
-SALES_PARTIES = ["customer_id", "customer_name", "salesperson_id", "salesperson"]
 PURCHASE_PARTIES = ["supplier_id", "supplier_name"]
 
 

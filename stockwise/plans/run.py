@@ -112,10 +112,10 @@ class PlanRun:
 
     @stage
     def sales_item_docs(self) -> DataFrame:
-        lines = lg.sales_lines(
+        docs = lg.sales_item_documents(
             self.src.billing_headers, self.src.billing_lines, self.src.salespeople, self.cfg
         )
-        return self._keep(lg.item_documents(lines, lg.SALES_PARTIES), "sales_item_docs")
+        return self._keep(docs, "sales_item_docs")
 
     @stage
     def purchase_ledger(self) -> DataFrame:
