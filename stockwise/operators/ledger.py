@@ -42,17 +42,16 @@ def header_state(headers: DataFrame, columns: list[str] | None = None) -> DataFr
     needs, so wide free-text columns are never scanned for it; rows are then
     compared on those fields only.
 
-    One shuffle on the document key with map-side partial aggregation; the
-    set of row fingerprints per document is bounded by its number of
-    revisions.
+    Rows are dealt out by document once, which serves both the removal of
+    repeats and the choice of the winner.
     """
     if columns is not None:
         headers = headers.select(*DOC_KEY, *columns)
     fp = row_fingerprint(headers)
     order = F.struct("updated_at", flag_is("cancelled", "Y").alias("is_cancelled"), fp.alias("fp"))
-    return headers.groupBy(*DOC_KEY).agg(
+    return headers.repartition(*DOC_KEY).dropDuplicates().groupBy(*DOC_KEY).agg(
         F.max_by(F.struct(*(c for c in headers.columns if c not in DOC_KEY)), order).alias("s"),
-        F.size(F.collect_set(fp)).cast("long").alias("versions"),
+        F.count(F.lit(1)).alias("versions"),
     ).select(*DOC_KEY, "s.*", "versions").withColumn("cancelled", flag_is("cancelled", "Y"))
 
 
