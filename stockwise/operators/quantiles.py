@@ -4,6 +4,10 @@ Equal values are counted first.  Approximate quantiles then cut each group's
 distinct values into ranges; how many rows lie below a range tells which
 range holds a rank, and a running count within it finds the value.  No task
 holds more than one range of one group.
+
+The cuts are taken once, for they depend on the order in which Spark merges
+partitions: ranges that are worked out again later must be the same ones.
+Only they reach the driver, one short row per group.
 """
 
 from __future__ import annotations
@@ -55,7 +59,7 @@ def with_neighbours(
     cuts = counts.groupBy(*by).agg(
         F.percentile_approx("v", [k / RANGES for k in range(1, RANGES)], 1000).alias("cuts"), F.sum("n").alias("total")
     )
-    cuts = _renamed(cuts, by)
+    cuts = F.broadcast(_renamed(rows.sparkSession.createDataFrame(cuts.collect(), cuts.schema), by))
     ranged = counts.join(cuts, _same(counts, cuts, by)).select(
         *by, "v", "n", "total", F.size(F.filter("cuts", lambda cut: cut < F.col("v"))).alias("range")
     )

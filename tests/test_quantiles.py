@@ -22,3 +22,28 @@ def test_percentiles_equal_numpy(spark):
             assert r["_p"] is None
         else:
             np.testing.assert_allclose(r["_p"], np.quantile(groups[r["name"]], QS), rtol=1e-12, atol=1e-15)
+
+
+def test_percentiles_do_not_depend_on_the_order_of_rows(spark):
+    def reordered(frames):
+        rng = np.random.default_rng()
+        for frame in frames:
+            yield frame.iloc[rng.permutation(len(frame))]
+
+    settings = {
+        "spark.sql.shuffle.partitions": 1, "spark.sql.exchange.reuse": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 200_000,
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    qs = [k / 40 for k in range(41)]
+    values = np.arange(150_000) ** 2 % 1_000_003
+    table = spark.range(len(values), numPartitions=1).selectExpr("'all' name", "double(id * id % 1000003) value")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = table.mapInPandas(reordered, table.schema)
+        found = with_percentiles(table.select("name").distinct(), rows, ["name"], qs).first()["_p"]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    np.testing.assert_allclose(np.array(found, float), np.quantile(values, qs), rtol=1e-12)
